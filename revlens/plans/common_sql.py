@@ -22,3 +22,13 @@ clean AS (
 
 # Training side of the md5 split.
 TRAIN_SQL = "(CAST('0x' || substr(md5('42:' || review_id), 1, 8) AS BIGINT) % 100 < 70)"
+
+# Columns of the review table, in table order.
+REVIEW_COLUMNS = (
+    "review_id", "marketplace", "customer_id", "product_id", "product_parent", "product_title",
+    "product_category", "star_rating", "helpful_votes", "total_votes", "vine", "verified_purchase",
+    "review_headline", "review_body", "review_date", "category", "file_id", "received_at",
+)
+
+# True when some review column is NULL.
+ANY_NULL_SQL = "(" + " OR ".join(f"{c} IS NULL" for c in REVIEW_COLUMNS) + ")"
