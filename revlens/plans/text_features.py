@@ -9,13 +9,14 @@ from revlens.functions.ratings import negative_label
 from revlens.functions.split import is_training
 from revlens.functions.text import cloud_words, text_length
 from revlens.operators import features, text_profile
-from revlens.operators.current import clean_reviews, current_reviews
+from revlens.operators.current import current_reviews
+from revlens.plans.inputs import category_rows, stops, training_rows
 from revlens.plans.common_sql import CLEAN_CTE, CURRENT_CTE, TRAIN_SQL
 from revlens.sources.tables import load
 
 
 def _stops(spark: SparkSession, tables_dir: str) -> list[str]:
-    return features.stop_word_list(load(spark, tables_dir, "stop_words"))
+    return stops(spark, tables_dir)
 
 
 def _bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,18 +24,6 @@ def _bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cur.where(F.col("review_body").isNotNull())
 
 
-def category_rows(spark: SparkSession, tables_dir: str, role: str, rated: bool = True) -> DataFrame:
-    """Cleaned reviews of the categories with ``role``, with their category cutoff."""
-    cats = load(spark, tables_dir, "categories").where(F.col("role") == role).select("category", "negative_max")
-    rows = clean_reviews(load(spark, tables_dir, "reviews")).join(cats, "category", "inner")
-    return rows.where(F.col("rating").isNotNull()) if rated else rows
-
-
-def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rated cleaned reviews of the training categories on the training side of the split."""
-    return category_rows(spark, tables_dir, "train").where(is_training("review_id"))
-
-
 def tokenize_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lower-case white-space tokens of every current review body."""
     return features.tokenizer("review_body", "tokens").transform(_bodies(spark, tables_dir)).select(
