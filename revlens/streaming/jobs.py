@@ -142,3 +142,14 @@ def streaming_daily_review_counts(spark: SparkSession, tables_dir: str, lateness
     _run(flat.writeStream.outputMode("append").format("parquet").option("path", out), spark, tables_dir,
          "daily_counts")
     return spark.read.parquet(out)
+
+
+# --- DuckDB reference statements -------------------------------------------------------------
+
+STREAMING_CATEGORY_RATING_STATS_SQL = """WITH cur AS (
+  SELECT * FROM reviews QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY received_at DESC) = 1),
+clean AS (SELECT *, CASE WHEN regexp_full_match(trim(star_rating, ' \t'), '[0-9]+')
+                    THEN TRY_CAST(trim(star_rating, ' \t') AS INTEGER) END AS rating
+          FROM cur WHERE COLUMNS(*) IS NOT NULL)
+SELECT category, count(*) AS reviews, count(rating) AS rated, avg(rating) AS avg_rating
+FROM clean GROUP BY category"""
