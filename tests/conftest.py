@@ -49,6 +49,11 @@ def mid_dir() -> str:
     return os.path.join(_data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return os.path.join(_data_root(), "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(os.path.dirname(_data_root().rstrip("/")), "odd") \
