@@ -100,19 +100,31 @@ def load_models(root: str, names: list[str]) -> dict[str, PipelineModel]:
         return dict(zip(names, pool.map(lambda n: load_model(f"{root}/{n}"), names)))
 
 
+def for_each_model(models: dict[str, PipelineModel], job) -> dict[str, object]:
+    """Runs ``job(name, model)`` for every model concurrently, one Spark job each.
+
+    Scoring disjoint row sets with different models as separate jobs keeps each
+    task's closure to the one model it applies; a union of all branches would
+    ship every model to every task.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(models))) as pool:
+        return dict(zip(models, pool.map(lambda kv: job(*kv), models.items())))
+
+
 def holdout_accuracy(models: dict[str, PipelineModel], staged: DataFrame) -> DataFrame:
-    """(model, dataset, accuracy): each model on its own category's holdout rows, in one job."""
-    parts = []
-    for cat, model in models.items():
+    """(model, dataset, accuracy): each model on its own category's holdout rows.
+
+    One aggregate job per model, run concurrently; the report holds their results.
+    """
+    def accuracy(cat: str, model: PipelineModel) -> float | None:
         rows = staged.where((F.col("category") == cat) & ~F.col("is_train")).select("review_body", "label")
-        scored = model.transform(rows)
-        parts.append(scored.select(F.lit(cat).alias("model"),
-                                   (F.col("prediction") == F.col("label")).cast("double").alias("hit")))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("model").agg(F.avg("hit").alias("accuracy")).select(
-        "model", F.col("model").alias("dataset"), "accuracy")
+        hit = (F.col("prediction") == F.col("label")).cast("double")
+        return model.transform(rows).agg(F.avg(hit)).first()[0]
+
+    results = for_each_model(models, accuracy)
+    spark = staged.sparkSession
+    return spark.createDataFrame([(c, c, results[c]) for c in models],
+                                 "model string, dataset string, accuracy double")
 
 
 def _same_params(a, b) -> bool:

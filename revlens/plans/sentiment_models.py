@@ -148,16 +148,18 @@ def classifier_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     classify.save_models(models, root)
     reloaded = classify.load_models(root, list(models))
     staged = spark.read.parquet(workspace(spark, tables_dir, "staging", "nb_train_rows"))
-    parts = []
-    for cat in models:
+    out_path = workspace(spark, tables_dir, "tables", "classifier_round_trip")
+
+    def compare(cat: str, model: PipelineModel) -> None:
         rows = staged.where((F.col("category") == cat) & ~F.col("is_train")).select("review_id", "review_body")
-        both = classify.score_members([(cat, models[cat]), (cat, reloaded[cat])], rows, "_p")
-        parts.append(both.select(F.lit(cat).alias("model"), "review_id",
-                                 F.col("_p1").alias("before"), F.col("_p2").alias("after")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        both = classify.score_members([(cat, model), (cat, reloaded[cat])], rows, "_p")
+        (both.select(F.lit(cat).alias("model"), "review_id", F.col("_p1").alias("before"),
+                     F.col("_p2").alias("after"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("model")
+         .parquet(out_path))
+
+    classify.for_each_model(models, compare)
+    return spark.read.parquet(out_path).select("model", "review_id", "before", "after")
 
 
 def score_new_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
