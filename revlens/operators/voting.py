@@ -88,10 +88,11 @@ def accuracy_by(df: DataFrame, keys: list[str], label: str = "label",
 def join_members(scores: DataFrame, members: list[str]) -> DataFrame:
     """Inner equi-join of the members' score rows on review_id, repeats multiplied out.
 
-    All branches come from one copy of the scores hash-partitioned on
-    review_id, so the seven joins reuse that one shuffle.
+    Each member's filter reaches the scan, so every score row is shuffled once,
+    by its own member's branch; the chain of joins keeps the review_id
+    partitioning of its left side, and small members are broadcast.
     """
-    base = scores.select("review_id", "member", "probability").repartition("review_id")
+    base = scores.select("review_id", "member", "probability")
     out = None
     for k, m in enumerate(members, start=1):
         side = base.where(F.col("member") == F.lit(m)).select(
