@@ -124,10 +124,11 @@ def lr_unseen_category_report(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def furniture_transfer_errors(spark: SparkSession, tables_dir: str,
-                              models: tuple[str, ...] = ("Apparel", "Automotive")) -> DataFrame:
-    """Stored naive Bayes models of other categories scored on every transfer-category review;
+                              models: tuple[str, ...] = ("Apparel", "Automotive"),
+                              algorithm: str = "nb") -> DataFrame:
+    """Stored models of other categories scored on every transfer-category review;
     the reviews each model gets wrong (label cutoff 3)."""
-    loaded = stored_models(spark, tables_dir, "nb", list(models))
+    loaded = stored_models(spark, tables_dir, algorithm, list(models))
     rows = labelled_rows(spark, tables_dir, "transfer", "nb", category_cutoff=False)
     base = rows.select("review_id", "product_id", "product_title", "review_body", "label")
     scored = classify.score_members([(m, loaded[m]) for m in models], base, "_p")
@@ -141,6 +142,11 @@ def furniture_transfer_errors(spark: SparkSession, tables_dir: str,
     return out.where(F.col("prediction") != F.col("label"))
 
 
+def lr_furniture_transfer_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The transfer error list for the stored Apparel and Automotive logistic regression models."""
+    return furniture_transfer_errors(spark, tables_dir, algorithm="lr")
+
+
 def classifier_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each naive Bayes model scores its holdout in memory and after a store-and-load round trip."""
     root = _model_dir(spark, tables_dir, "nb")

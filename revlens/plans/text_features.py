@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.ratings import negative_label
@@ -66,55 +66,60 @@ def tfidf_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
             .where(F.col("weight") != 0))
 
 
-def _word_idf(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(per-review word counts of training rows, per (category, word) df and idf)."""
-    train = training_rows(spark, tables_dir)
-    words = features.words_of(train.select("category", "review_id", "rating", "negative_max", "review_body"),
-                              _stops(spark, tables_dir))
-    per_review = (words.select("category", "review_id", "rating", "negative_max", F.explode("words").alias("word"))
-                  .groupBy("category", "review_id", "rating", "negative_max", "word")
-                  .agg(F.count(F.lit(1)).alias("tf")))
-    n_docs = train.groupBy("category").agg(F.count(F.lit(1)).alias("n_docs"))
-    df = per_review.groupBy("category", "word").agg(F.count(F.lit(1)).alias("df"))
-    idf = df.join(n_docs, "category").withColumn("idf", features.idf_weight(F.col("n_docs"), F.col("df")))
-    return per_review, idf
+def _word_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (category, word) over training rows: df, per-class term totals, N, n_c and idf.
+
+    Two grouped aggregates (per review and word, then per word) with map-side
+    partial steps; the per-category row counts are a tiny broadcast side.
+    """
+    train = training_rows(spark, tables_dir).select(
+        "category", "review_id", "review_body",
+        negative_label("rating", F.col("negative_max")).alias("label"))
+    words = features.words_of(train, _stops(spark, tables_dir))
+    per_review = (words.select("category", "review_id", "label", F.explode("words").alias("word"))
+                  .groupBy("category", "review_id", "label", "word").agg(F.count(F.lit(1)).alias("tf")))
+    per_word = per_review.groupBy("category", "word").agg(
+        F.count(F.lit(1)).alias("df"),
+        F.sum(F.when(F.col("label") == 0.0, F.col("tf")).otherwise(0)).alias("tf0"),
+        F.sum(F.when(F.col("label") == 1.0, F.col("tf")).otherwise(0)).alias("tf1"))
+    docs = train.groupBy("category").agg(
+        F.count(F.lit(1)).alias("n_docs"),
+        F.count_if(F.col("label") == 0.0).alias("n0"),
+        F.count_if(F.col("label") == 1.0).alias("n1"))
+    out = per_word.join(F.broadcast(docs), "category")
+    return out.withColumn("idf", features.idf_weight(F.col("n_docs"), F.col("df")))
 
 
 def idf_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Document frequency and IDF of every word in each training category's training rows."""
-    _, idf = _word_idf(spark, tables_dir)
-    return idf.select("category", "word", "df", "idf")
+    return _word_stats(spark, tables_dir).select("category", "word", "df", "idf")
 
 
 def naive_bayes_term_weights(spark: SparkSession, tables_dir: str, smoothing: float = 1.0) -> DataFrame:
     """Closed-form multinomial naive Bayes parameters per training category on word TF-IDF.
 
     log_prior = ln((n_c + a) / (N + 2a)); log_theta = ln((S_cj + a) / (sum_j S_cj + V a)),
-    with S_cj the class's summed TF-IDF weight of word j and V the category's
-    distinct words. Every step is a grouped aggregate; both classes are
-    reported for every word.
+    where S_cj, the class's summed TF-IDF weight of word j, is idf_j times the
+    class's count of word j, and V is the category's number of distinct words.
+    Class totals and V are window sums over each category's words; both
+    classes are reported for every word.
     """
-    per_review, idf = _word_idf(spark, tables_dir)
+    stats = _word_stats(spark, tables_dir)
     a = F.lit(float(smoothing))
-    x = (per_review.join(idf.select("category", "word", "idf"), ["category", "word"])
-         .select("category", "review_id", "word",
-                 negative_label("rating", F.col("negative_max")).alias("label"),
-                 (F.col("tf") * F.col("idf")).alias("x")))
-    s = x.groupBy("category", "label", "word").agg(F.sum("x").alias("s"))
-    train = training_rows(spark, tables_dir).select(
-        "category", negative_label("rating", F.col("negative_max")).alias("label"))
-    n_c = train.groupBy("category", "label").agg(F.count(F.lit(1)).alias("n_c"))
-    n = train.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
-    vocab = idf.select("category", "word")
-    v = vocab.groupBy("category").agg(F.count(F.lit(1)).alias("v"))
-    grid = vocab.select("category", "word", F.explode(F.array(F.lit(0.0), F.lit(1.0))).alias("label"))
-    full = grid.join(s, ["category", "label", "word"], "left").fillna(0.0, subset=["s"])
-    class_total = s.groupBy("category", "label").agg(F.sum("s").alias("s_total"))
-    out = (full.join(class_total, ["category", "label"], "left")
-           .join(n_c, ["category", "label"], "left").join(n, "category").join(v, "category"))
-    log_prior = F.log((F.coalesce(F.col("n_c"), F.lit(0)) + a) / (F.col("n") + F.lit(2.0) * a))
-    log_theta = F.log((F.col("s") + a) / (F.coalesce(F.col("s_total"), F.lit(0.0)) + F.col("v") * a))
-    return out.select("category", "label", "word", log_prior.alias("log_prior"), log_theta.alias("log_theta"))
+    per_cat = Window.partitionBy("category")
+    wide = stats.select(
+        "category", "word", "n_docs", "n0", "n1",
+        (F.col("idf") * F.col("tf0")).alias("s0"), (F.col("idf") * F.col("tf1")).alias("s1"),
+    ).withColumn("t0", F.sum("s0").over(per_cat)).withColumn("t1", F.sum("s1").over(per_cat)) \
+        .withColumn("v", F.count(F.lit(1)).over(per_cat))
+    classes = F.array(
+        F.struct(F.lit(0.0).alias("label"), F.col("n0").alias("n_c"), F.col("s0").alias("s"), F.col("t0").alias("t")),
+        F.struct(F.lit(1.0).alias("label"), F.col("n1").alias("n_c"), F.col("s1").alias("s"), F.col("t1").alias("t")))
+    long = wide.select("category", "word", "n_docs", "v", F.explode(classes).alias("c"))
+    log_prior = F.log((F.col("c.n_c") + a) / (F.col("n_docs") + F.lit(2.0) * a))
+    log_theta = F.log((F.col("c.s") + a) / (F.col("c.t") + F.col("v") * a))
+    return long.select("category", F.col("c.label").alias("label"), "word",
+                       log_prior.alias("log_prior"), log_theta.alias("log_theta"))
 
 
 def vocabulary_by_count(spark: SparkSession, tables_dir: str, size: int = features.NUM_FEATURES) -> DataFrame:

@@ -56,9 +56,11 @@ def test_round_trip_scores_agree(spark, mid_dir):
     assert got.count() == got.select("model", "review_id").distinct().count()
 
 
-def test_transfer_errors_laws(spark, mid_dir):
-    got = sm.furniture_transfer_errors(spark, mid_dir).collect()
+@pytest.mark.parametrize("job", [sm.furniture_transfer_errors, sm.lr_furniture_transfer_errors])
+def test_transfer_errors_laws(spark, mid_dir, job):
+    got = job(spark, mid_dir).collect()
     assert got
+    assert len(got) == len({(r.model, r.review_id) for r in got})
     for r in got:
         assert r.prediction != r.label
         assert r.prediction == (1.0 if r.probability > 0.5 else 0.0)
