@@ -25,9 +25,11 @@ def storage_root(spark: SparkSession) -> str:
     driver's disk is invisible to executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
     if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root.rstrip("/") + "/checkpoints")
         return root.rstrip("/")
-    sc = spark.sparkContext
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
