@@ -122,25 +122,32 @@ def streaming_member_vote(spark: SparkSession, tables_dir: str) -> DataFrame:
                       voting.label_for(F.col("algorithm"), F.col("negative_max")).alias("label"))
 
 
-def streaming_daily_review_counts(spark: SparkSession, tables_dir: str, lateness: str = "30 days") -> DataFrame:
-    """Reviews per category and review day, each day closed once the watermark passes it.
-
-    The event time is the review date; rows whose date lies further behind the
-    newest date seen than ``lateness`` are dropped, and a review resent within
-    the allowance counts once.
+def daily_counts(reviews: DataFrame, lateness: str = "30 days") -> DataFrame:
+    """Reviews per category and review day of a review stream, closed by an event-time watermark.
+
+    The event time is the review date (YYYY-MM-DD, or YYYY/MM/DD); rows whose
+    date lies further behind the newest date seen than ``lateness`` are
+    dropped, and a review resent within the allowance counts once. In append
+    mode a day is emitted once the watermark passes its end. As in any
+    Structured Streaming aggregate, a batch drops rows behind the watermark
+    reached by the batch before it.
     """
-    out = workspace(spark, tables_dir, "tables", "daily_review_counts")
-    stream = _stream(spark, tables_dir, "reviews", "received_at", "daily_counts")
     day = F.coalesce(F.try_to_timestamp(F.col("review_date"), F.lit("yyyy-MM-dd")),
                      F.try_to_timestamp(F.col("review_date"), F.lit("yyyy/MM/dd")))
-    events = (stream.withColumn("event_time", day).where(F.col("event_time").isNotNull())
+    events = (reviews.withColumn("event_time", day).where(F.col("event_time").isNotNull())
               .withWatermark("event_time", lateness)
               .dropDuplicatesWithinWatermark(["review_id"]))
     counts = (events.groupBy(F.window("event_time", "1 day"), "category")
               .agg(F.count(F.lit(1)).alias("reviews")))
-    flat = counts.select("category", F.to_date(F.col("window.start")).alias("review_day"), "reviews")
-    _run(flat.writeStream.outputMode("append").format("parquet").option("path", out), spark, tables_dir,
-         "daily_counts")
+    return counts.select("category", F.to_date(F.col("window.start")).alias("review_day"), "reviews")
+
+
+def streaming_daily_review_counts(spark: SparkSession, tables_dir: str, lateness: str = "30 days") -> DataFrame:
+    """Reviews per category and review day as rows stream in by arrival, days closed after ``lateness``."""
+    out = workspace(spark, tables_dir, "tables", "daily_review_counts")
+    stream = _stream(spark, tables_dir, "reviews", "received_at", "daily_counts")
+    writer = daily_counts(stream, lateness).writeStream.outputMode("append").format("parquet").option("path", out)
+    _run(writer, spark, tables_dir, "daily_counts")
     return spark.read.parquet(out)
 
 

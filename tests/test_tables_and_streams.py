@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from revlens.plans import member_votes as mv
@@ -50,3 +52,25 @@ def test_daily_counts_are_positive(spark, odd_dir):
     out = jobs.streaming_daily_review_counts(spark, odd_dir).collect()
     assert all(r.reviews > 0 for r in out)
     assert len({(r.category, r.review_day) for r in out}) == len(out)
+
+
+def test_daily_counts_drop_late_rows(spark, tmp_path):
+    """Made-up arrivals: a third file brings a day far behind the watermark, which is dropped."""
+    schema = "review_id string, category string, review_date string"
+    src = str(tmp_path / "in")
+    first = [("a", "Toys", "2017-03-01"), ("b", "Toys", "2017-03-01"), ("a", "Toys", "2017-03-01"),
+             ("c", "Toys", "2017-03-20"), ("d", "Toys", "2017/03/20")]
+    second = [("f", "Toys", "2017-06-01")]
+    third = [("e", "Toys", "2016-11-02"), ("g", "Toys", "2017-09-01")]
+    for rows in (first, second, third):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(src, mode="append")
+        time.sleep(1.1)  # distinct file times keep the arrival order
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+    q = (jobs.daily_counts(stream, "30 days").writeStream.outputMode("append").format("memory")
+         .queryName("daily_test").option("checkpointLocation", str(tmp_path / "ck"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = {(str(r.review_day), r.reviews) for r in spark.table("daily_test").collect()}
+    assert ("2017-03-01", 2) in got
+    assert ("2017-03-20", 2) in got
+    assert not any(day.startswith("2016-11") for day, _ in got)
