@@ -74,3 +74,11 @@ def test_daily_counts_drop_late_rows(spark, tmp_path):
     assert ("2017-03-01", 2) in got
     assert ("2017-03-20", 2) in got
     assert not any(day.startswith("2016-11") for day, _ in got)
+
+
+def test_stored_table_dedupes_without_shuffle(spark, odd_dir):
+    from revlens.operators.current import current_reviews
+    stored = rt.build_review_table(spark, odd_dir)
+    plan = current_reviews(stored)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    assert current_reviews(stored).count() == stored.select("review_id").distinct().count()
