@@ -56,24 +56,32 @@ def stage_rows(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def check_both_classes(train: DataFrame, categories: list[str]) -> None:
-    """Fails clearly when a category's training rows hold fewer than two classes."""
+# Training rows per task when fitting: about 100-200 MB of review text.
+ROWS_PER_TASK = 200_000
+
+
+def check_both_classes(train: DataFrame, categories: list[str]) -> dict[str, int]:
+    """Training rows per category; fails clearly when a category holds fewer than two classes."""
     counts = train.groupBy("category").agg(F.count_if(F.col("label") == 1.0).alias("neg"),
                                            F.count_if(F.col("label") == 0.0).alias("pos")).collect()
     seen = {r.category: (r.neg, r.pos) for r in counts}
     bad = [c for c in categories if min(seen.get(c, (0, 0))) == 0]
     if bad:
         raise ValueError(f"training rows of {bad} hold only one class; a classifier needs both")
+    return {c: sum(seen[c]) for c in categories}
 
 
 def fit_per_category(staged: DataFrame, categories: list[str], algorithm: str, stops: list[str],
                      num_features: int = features.NUM_FEATURES) -> dict[str, PipelineModel]:
     """One fitted pipeline per category, trained on its training rows (``is_train``)."""
     train = staged.where(F.col("is_train"))
-    check_both_classes(train, categories)
+    sizes = check_both_classes(train, categories)
 
     def fit(cat: str) -> tuple[str, PipelineModel]:
-        rows = train.where(F.col("category") == cat).select("review_body", "label")
+        # Small categories are fitted in few tasks: every task of an iterative fit
+        # carries dense buffers as wide as the feature space.
+        tasks = max(1, -(-sizes[cat] // ROWS_PER_TASK))
+        rows = train.where(F.col("category") == cat).select("review_body", "label").coalesce(tasks)
         return cat, sentiment_pipeline(algorithm, stops, num_features).fit(rows)
 
     with ThreadPoolExecutor(max_workers=max(1, len(categories))) as pool:
