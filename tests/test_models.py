@@ -9,6 +9,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IDF, CountVectorizerModel
 from pyspark.sql import functions as F
 
+from revlens.functions.scores import class_probability
 from revlens.operators import classify, features, topics
 from revlens.plans import sentiment_models as sm
 from revlens.plans import text_features as tf
@@ -141,3 +142,20 @@ def test_unknown_words_give_no_topic(spark, mid_dir):
     topic, share = topics.dominant_topic()
     got = model.transform(docs).select("review_id", topic.alias("t"), share.alias("s")).collect()
     assert all(r.t is None and r.s is None for r in got)
+
+
+def test_chained_members_equal_separate_scoring(spark):
+    """Chaining members on one DataFrame gives each member's own probabilities."""
+    # Made-up short reviews with a planted sentiment word.
+    data = [(f"r{i}", ("great fine item" if i % 3 else "awful broke item") + f" w{i % 5}",
+             0.0 if i % 3 else 1.0) for i in range(60)]
+    df = spark.createDataFrame(data, "review_id string, review_body string, label double")
+    a = classify.sentiment_pipeline("nb", ["item"], 1024).fit(df)
+    b = classify.sentiment_pipeline("lr", ["fine"], 1024).fit(df)
+    c = classify.sentiment_pipeline("nb", ["item"], 1024).fit(df.where("review_id <> 'r1'"))
+    chained = classify.score_members([("a", a), ("b", b), ("c", c)], df, "_p").orderBy("review_id").collect()
+    for k, model in enumerate([a, b, c], start=1):
+        alone = (model.transform(df).select("review_id", class_probability("probability").alias("p"))
+                 .orderBy("review_id").collect())
+        assert [round(r[f"_p{k}"], 12) for r in chained] == [round(r.p, 12) for r in alone]
+    assert set(chained[0].asDict()) == {"review_id", "review_body", "label", "_p1", "_p2", "_p3"}
