@@ -1,6 +1,6 @@
-"""Shared pieces of the DuckDB reference SQL that the tests compare jobs with.
+"""Shared pieces of the DuckDB statements of the expected results that the tests compare jobs with.
 
-Each reference statement is a constant beside its job; these are the common
+Each statement is a constant beside its job; these are the common
 table expressions they start from.
 """
 

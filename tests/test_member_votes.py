@@ -1,4 +1,4 @@
-"""Votes over stored member scores against DuckDB reference SQL."""
+"""Votes over stored member scores against DuckDB statements of the expected results."""
 
 from __future__ import annotations
 
@@ -22,6 +22,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_duckdb(spark, request, which, job, sql):
     tables_dir = request.getfixturevalue(which)
     assert_same(job(spark, tables_dir), duck(tables_dir), sql)

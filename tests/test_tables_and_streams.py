@@ -21,7 +21,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, odd_dir, job, sql):
+def test_matches_duckdb(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), duck(odd_dir), sql)
 
 

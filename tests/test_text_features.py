@@ -1,4 +1,4 @@
-"""Text jobs against DuckDB reference SQL and MLlib's own hashing."""
+"""Text jobs against DuckDB statements of the expected results and MLlib's own hashing."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_duckdb(spark, request, which, job, sql):
     tables_dir = request.getfixturevalue(which)
     assert_same(job(spark, tables_dir), duck(tables_dir), sql)
 
