@@ -10,7 +10,7 @@ from revlens.plans.common_sql import ANY_NULL_SQL, CURRENT_CTE
 from revlens.sources.catalog import write_table
 from revlens.sources.tables import load
 
-# DuckDB pieces shared by the reference statements below.
+# DuckDB pieces shared by the statements of expected results below.
 _BAD_RATING_SQL = ("coalesce(NOT (CASE WHEN regexp_full_match(trim(star_rating, ' \t'), '[0-9]+') "
                    "THEN TRY_CAST(trim(star_rating, ' \t') AS INTEGER) END BETWEEN 1 AND 5), true)")
 _BLANK_SQL = "regexp_full_match(review_body, '[ \\t\\n\\r\\f\\x0B]*')"
