@@ -109,7 +109,7 @@ def member_transfer_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return acc.select("algorithm", "member", "dataset", "accuracy", "scored")
 
 
-# --- DuckDB statements of the expected results -------------------------------------------------------------
+# --- DuckDB statements of the expected results ---
 
 _LATEST = """latest AS (
   SELECT * FROM member_scores

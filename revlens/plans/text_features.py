@@ -157,7 +157,7 @@ def review_length_histogram(spark: SparkSession, tables_dir: str, bins: int = 10
     return text_profile.equal_width_histogram(lengths, "len", bins)
 
 
-# --- DuckDB statements of the expected results -------------------------------------------------------------
+# --- DuckDB statements of the expected results ---
 
 _WS = "[ \\t\\n\\r\\f\\x0B]"
 _STRIPPED = f"regexp_replace(lower(review_body), '{_WS}+$', '')"

@@ -151,7 +151,7 @@ def streaming_daily_review_counts(spark: SparkSession, tables_dir: str, lateness
     return spark.read.parquet(out)
 
 
-# --- DuckDB statements of the expected results -------------------------------------------------------------
+# --- DuckDB statements of the expected results ---
 
 STREAMING_CATEGORY_RATING_STATS_SQL = """WITH cur AS (
   SELECT * FROM reviews QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY received_at DESC) = 1),
