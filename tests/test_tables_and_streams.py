@@ -82,3 +82,10 @@ def test_stored_table_dedupes_without_shuffle(spark, odd_dir):
     plan = current_reviews(stored)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert current_reviews(stored).count() == stored.select("review_id").distinct().count()
+
+
+def test_stream_rerun_changes_nothing(spark, odd_dir):
+    first = jobs.streaming_review_ingest(spark, odd_dir)
+    a = rows(first.toPandas(), ["review_id", "received_at", "file_id"])
+    b = rows(jobs.streaming_review_ingest(spark, odd_dir).toPandas(), ["review_id", "received_at", "file_id"])
+    assert a == b

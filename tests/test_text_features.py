@@ -76,3 +76,59 @@ def test_collocations_find_planted_phrase(spark):
     pairs = {(r.word1, r.word2) for r in got}
     assert ("ice", "cream") in pairs
     assert all(r.score > 30 for r in got)
+
+
+def _brute_force_collocations(docs, stops, threshold):
+    import math
+    import re
+    stopset = {s.lower() for s in stops}
+    unigrams, pairs, totals = {}, {}, {}
+    for cat, text in docs:
+        if text is None:
+            continue
+        toks = []
+        for w in re.findall(r"[\w']+", text.lower()):
+            w = w.replace("_", "")
+            if not w or w.isdigit():
+                continue
+            w = re.sub(r"'s$", "", w)
+            if w:
+                toks.append(w)
+        for w in toks:
+            if w not in stopset:
+                unigrams[(cat, w)] = unigrams.get((cat, w), 0) + 1
+                totals[cat] = totals.get(cat, 0) + 1
+        for a, b in zip(toks, toks[1:]):
+            if a not in stopset and b not in stopset:
+                pairs[(cat, a, b)] = pairs.get((cat, a, b), 0) + 1
+
+    def ll(k, n, x):
+        return k * math.log(max(x, 1e-10)) + (n - k) * math.log(max(1 - x, 1e-10))
+
+    out = {}
+    for (cat, a, b), c12 in pairs.items():
+        c1, c2, n = unigrams[(cat, a)], unigrams[(cat, b)], totals[cat]
+        p, p1, p2 = c2 / n, c12 / c1, (c2 - c12) / (n - c1)
+        score = -2 * (ll(c12, c1, p) + ll(c2 - c12, n - c1, p) - ll(c12, c1, p1) - ll(c2 - c12, n - c1, p2))
+        if score > threshold:
+            out[(cat, a, b)] = score
+    return out
+
+
+def test_collocations_match_brute_force(spark):
+    from revlens.functions.text import cloud_words
+    # Made-up reviews, with odd rows: NULL and empty text, digits, possessives, upper case.
+    docs = [("Toys", "The ice cream truck's bell rang. ICE CREAM again!"),
+            ("Toys", None), ("Toys", ""), ("Toys", "123 456 ice cream 789"),
+            ("Music", "Vinyl crackle, vinyl crackle and the vinyl crackle again; vinyl crackle.")]
+    docs += [("Toys", f"ice cream and filler{i} toy{i} block{i}") for i in range(25)]
+    docs += [("Music", f"vinyl crackle song{i} beat{i}") for i in range(25)]
+    stops = ["the", "and", "again"]
+    df = spark.createDataFrame(docs, "category string, review_body string")
+    toks = df.where("review_body IS NOT NULL").select("category", cloud_words("review_body").alias("tokens"))
+    got = {(r.category, r.word1, r.word2): r.score
+           for r in text_profile.collocations(toks, "tokens", stops, threshold=5.0).collect()}
+    want = _brute_force_collocations(docs, stops, 5.0)
+    assert set(got) == set(want) and want
+    for k in want:
+        assert abs(got[k] - want[k]) < 1e-9 * max(1.0, abs(want[k]))
