@@ -9,7 +9,6 @@ row per task before the shuffle.
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.ml.feature import HashingTF, StopWordsRemover, Tokenizer
 from pyspark.sql import Column, DataFrame, Window
@@ -70,17 +69,6 @@ def sparse_entries(vector: str | Column) -> Column:
     return F.arrays_zip(parts["indices"].alias("bucket"), parts["values"].alias("value"))
 
 
-def nonzeros(vector: str | Column) -> Column:
-    """Number of non-zero entries of a vector column."""
-
-    def count_of(v: pd.DataFrame) -> pd.Series:
-        # Sparse and dense vectors both keep their stored entries in values.
-        return v["values"].map(lambda xs: int((np.asarray(xs) != 0).sum())).astype("int32")
-
-    udf = pandas_udf(count_of, "int")
-    return udf(F.col(vector) if isinstance(vector, str) else vector)
-
-
 def hashed_counts(df: DataFrame, key: str = "review_id", words: str = "words",
                   num_features: int = NUM_FEATURES) -> DataFrame:
     """One row per (key, bucket) with the bucket's term count; no shuffle."""
