@@ -71,6 +71,27 @@ def check_both_classes(train: DataFrame, categories: list[str]) -> dict[str, int
     return {c: sum(seen[c]) for c in categories}
 
 
+def fit_slots(spark, algorithm: str) -> int:
+    """How many categories to fit at once.
+
+    Every concurrent fit holds feature-wide arrays on the driver (an iterative
+    fit several of them per pass), so concurrency follows the driver's heap:
+    about one logistic-regression fit per 512 MB, naive Bayes twice as many.
+    """
+    heap_mb = _size_mb(spark.conf.get("spark.driver.memory", "1g"))
+    per_fit_mb = 512 if algorithm == "lr" else 256
+    return max(1, int(heap_mb // per_fit_mb))
+
+
+def _size_mb(text: str) -> float:
+    """Megabytes in a JVM size setting such as '16g', '512m' or '1024k'."""
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    text = text.strip().lower().rstrip("b")
+    if text and text[-1] in units:
+        return float(text[:-1]) * units[text[-1]]
+    return float(text) / (1024 * 1024)
+
+
 def fit_per_category(staged: DataFrame, categories: list[str], algorithm: str, stops: list[str],
                      num_features: int = features.NUM_FEATURES) -> dict[str, PipelineModel]:
     """One fitted pipeline per category, trained on its training rows (``is_train``)."""
@@ -84,7 +105,8 @@ def fit_per_category(staged: DataFrame, categories: list[str], algorithm: str, s
         rows = train.where(F.col("category") == cat).select("review_body", "label").coalesce(tasks)
         return cat, sentiment_pipeline(algorithm, stops, num_features).fit(rows)
 
-    with ThreadPoolExecutor(max_workers=max(1, len(categories))) as pool:
+    slots = min(len(categories), fit_slots(staged.sparkSession, algorithm))
+    with ThreadPoolExecutor(max_workers=max(1, slots)) as pool:
         return dict(pool.map(fit, categories))
 
 
