@@ -38,11 +38,12 @@ def default_buckets(spark: SparkSession) -> int:
 def merge_latest(batch: DataFrame, path: str, keys: list[str], order: str, buckets: int | None = None) -> None:
     """Upserts ``batch`` into the table at ``path``: one row per key, the greatest ``order`` wins.
 
-    The bucket count is fixed when the table is first written; later merges
-    read it back from the stored table.
+    The bucket count is fixed when the table is first written (``buckets``,
+    else the session's shuffle partitions); later merges read it back from
+    the stored table.
     """
     spark = batch.sparkSession
-    buckets = buckets or stored_buckets(spark, path) or default_buckets(spark)
+    buckets = stored_buckets(spark, path) or buckets or default_buckets(spark)
     incoming = latest_per_key(batch, keys, order).withColumn(BUCKET, bucket_of(keys, buckets))
     stored = read_or_none(spark, path)
     if stored is not None:
