@@ -109,6 +109,23 @@ def member_transfer_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return acc.select("algorithm", "member", "dataset", "accuracy", "scored")
 
 
+def soft_vote_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Does the three-member vote beat each category's own model? Per algorithm and training category.
+
+    vote_accuracy is the stored three-member vote's accuracy on the category,
+    own_accuracy that of the category's own stored model on the same
+    category, and gain their difference; both use the naive Bayes category
+    cutoff or 3 for logistic regression.
+    """
+    vote = member_ensemble_accuracy(spark, tables_dir).select(
+        "algorithm", "dataset", F.col("accuracy").alias("vote_accuracy"), F.col("scored").alias("vote_scored"))
+    own = member_accuracy_report(spark, tables_dir).select(
+        "algorithm", "dataset", F.col("accuracy").alias("own_accuracy"), F.col("scored").alias("own_scored"))
+    out = vote.join(own, ["algorithm", "dataset"], "inner")
+    return out.select("algorithm", "dataset", "vote_accuracy", "own_accuracy",
+                      (F.col("vote_accuracy") - F.col("own_accuracy")).alias("gain"), "vote_scored", "own_scored")
+
+
 # --- DuckDB statements of the expected results ---
 
 _LATEST = """latest AS (
@@ -188,3 +205,8 @@ FROM s WHERE member = category GROUP BY algorithm, member"""
 MEMBER_TRANSFER_MATRIX_SQL = f"""WITH {_single_sql("3")}
 SELECT algorithm, member, category AS dataset, {_ACC}
 FROM s GROUP BY algorithm, member, category"""
+
+SOFT_VOTE_GAIN_SQL = f"""WITH v AS ({MEMBER_ENSEMBLE_ACCURACY_SQL}), o AS ({MEMBER_ACCURACY_REPORT_SQL})
+SELECT v.algorithm, v.dataset, v.accuracy AS vote_accuracy, o.accuracy AS own_accuracy,
+       v.accuracy - o.accuracy AS gain, v.scored AS vote_scored, o.scored AS own_scored
+FROM v JOIN o ON o.algorithm = v.algorithm AND o.dataset = v.dataset"""

@@ -17,6 +17,7 @@ CASES = [
     (mv.member_ensemble_accuracy, mv.MEMBER_ENSEMBLE_ACCURACY_SQL),
     (mv.member_unseen_accuracy, mv.MEMBER_UNSEEN_ACCURACY_SQL),
     (mv.member_transfer_matrix, mv.MEMBER_TRANSFER_MATRIX_SQL),
+    (mv.soft_vote_gain, mv.SOFT_VOTE_GAIN_SQL),
 ]
 
 
