@@ -15,10 +15,19 @@ from revlens.functions.ratings import parse_rating
 from revlens.operators import voting
 from revlens.operators.current import latest_per_key
 from revlens.operators.quality import any_null
-from revlens.session import workspace
+from revlens.session import table_name, workspace
 from revlens.sources.tables import load
 from revlens.streaming.replay import replay_files
-from revlens.streaming.upsert import BUCKET, bucket_of, merge_latest, read_or_none, stored_buckets
+from revlens.streaming.upsert import (
+    BUCKET,
+    append_versions,
+    bucket_of,
+    compact,
+    default_buckets,
+    merge_latest,
+    read_or_none,
+    stored_buckets,
+)
 
 REVIEW_KEY = ["review_id"]
 
@@ -36,12 +45,22 @@ def _run(stream_writer, spark: SparkSession, tables_dir: str, name: str) -> None
 
 
 def streaming_review_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upserts streamed review rows into a stored table holding one current version per review."""
-    path = workspace(spark, tables_dir, "tables", "current_reviews_stream")
+    """Streams review rows into a stored table holding one current version per review.
+
+    Merge-on-read: each batch is appended to a table bucketed on review_id,
+    so a batch costs only its own rows; current versions are read with a
+    shuffle-free bucketed dedupe, and the table is compacted to one row per
+    review when the available input is done.
+    """
+    name = table_name(tables_dir, "review_versions")
+    path = workspace(spark, tables_dir, "tables", "review_versions")
+    buckets = default_buckets(spark)
     stream = _stream(spark, tables_dir, "reviews", "received_at", "review_ingest")
-    writer = stream.writeStream.foreachBatch(lambda b, _: merge_latest(b, path, REVIEW_KEY, "received_at"))
+    writer = stream.writeStream.foreachBatch(
+        lambda b, _: append_versions(b, name, path, REVIEW_KEY, buckets))
     _run(writer, spark, tables_dir, "review_ingest")
-    return spark.read.parquet(path).drop(BUCKET).select(*load(spark, tables_dir, "reviews").columns)
+    schema = load(spark, tables_dir, "reviews").schema
+    return compact(spark, name, path, REVIEW_KEY, "received_at", buckets, schema).select(*schema.names)
 
 
 def _contribution(df: DataFrame, sign: int) -> DataFrame:

@@ -65,3 +65,54 @@ def stored_buckets(spark: SparkSession, path: str) -> int | None:
 def record_buckets(spark: SparkSession, path: str, buckets: int) -> None:
     if stored_buckets(spark, path) is None:
         spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(path + "_buckets")
+
+
+def ensure_version_table(spark: SparkSession, name: str, path: str, schema, keys: list[str],
+                         buckets: int) -> int:
+    """Declares the bucketed version table over ``path`` if the catalog lacks it; returns its bucket count.
+
+    The bucket count is recorded beside the files when they are first
+    written, so a later session reads them with the same buckets.
+    """
+    n = stored_buckets(spark, path) or buckets
+    record_buckets(spark, path, n)
+    if not spark.catalog.tableExists(name):
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        keys_sql = ", ".join(f"`{k}`" for k in keys)
+        spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet CLUSTERED BY ({keys_sql}) "
+                  f"INTO {n} BUCKETS LOCATION '{path}'")
+    return n
+
+
+def append_versions(batch: DataFrame, name: str, path: str, keys: list[str], buckets: int) -> None:
+    """Appends a batch of versions to catalog table ``name``, bucketed on ``keys``.
+
+    Merge-on-read: a batch costs a write of its own rows only. Rows are
+    hash-partitioned into the buckets first, so each task writes one bucket
+    file. Replaying a batch only adds identical copies, which the current
+    view drops.
+    """
+    spark = batch.sparkSession
+    n = ensure_version_table(spark, name, path, batch.schema, keys, buckets)
+    batch.repartition(n, *keys).write.insertInto(name)
+
+
+def current_versions(spark: SparkSession, name: str, keys: list[str], order: str) -> DataFrame:
+    """The latest version per key of a bucketed version table; the bucketed scan needs no shuffle."""
+    spark.catalog.refreshTable(name)
+    return latest_per_key(spark.table(name), keys, order)
+
+
+def compact(spark: SparkSession, name: str, path: str, keys: list[str], order: str, buckets: int,
+            schema) -> DataFrame:
+    """Rewrites a version table to its current versions only and returns it.
+
+    The current versions are checkpointed first, since a table cannot be
+    overwritten while it is being read.
+    """
+    n = ensure_version_table(spark, name, path, schema, keys, buckets)
+    latest = current_versions(spark, name, keys, order).checkpoint(eager=True)
+    (latest.repartition(n, *keys).write.mode("overwrite").format("parquet").option("path", path)
+     .bucketBy(n, *keys).saveAsTable(name))
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
