@@ -42,14 +42,27 @@ def storage_root(spark: SparkSession) -> str:
     return _LOCAL_ROOTS[key]
 
 
+# Version of the stored layout; artefacts of an older layout are never read.
+LAYOUT = "v2"
+
+
 def dataset_key(tables_dir: str) -> str:
-    """Short stable name for an input folder, so stored artefacts of different inputs never mix."""
-    return hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]
+    """Short stable name for an input folder, so stored artefacts of different inputs never mix.
+
+    For a local folder the name also covers the size and modification time of
+    each table, so replaced input data never meets artefacts of the old data.
+    """
+    digest = hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8"))
+    if os.path.isdir(tables_dir):
+        for name in sorted(os.listdir(tables_dir)):
+            st = os.stat(os.path.join(tables_dir, name))
+            digest.update(f"{name}:{st.st_size}:{st.st_mtime_ns}".encode("utf-8"))
+    return digest.hexdigest()[:12]
 
 
 def workspace(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     """Path below the storage root for artefacts derived from ``tables_dir``."""
-    return "/".join([storage_root(spark), "revlens", dataset_key(tables_dir), *parts])
+    return "/".join([storage_root(spark), "revlens", LAYOUT, dataset_key(tables_dir), *parts])
 
 
 def table_name(tables_dir: str, name: str) -> str:
