@@ -209,3 +209,32 @@ def soft_vote(members: list[tuple[str, PipelineModel]], df: DataFrame) -> DataFr
     out = scored.withColumn("avg_probability", avg).withColumn(
         "predicted_label", threshold_label("avg_probability", 0.5, digits=12))
     return out.drop(*[f"_vote_p{k}" for k in range(1, len(members) + 1)])
+
+
+def soft_vote_staged(members: list[tuple[str, PipelineModel]], df: DataFrame, keys: list[str],
+                     path: str) -> DataFrame:
+    """The soft vote of ``members`` on ``df``, one scoring job per member.
+
+    Each member scores the rows in its own job, so a task carries one model
+    instead of all of them, and writes (keys, member, probability) to
+    ``path``, partitioned by member. The vote is then one grouped aggregate of
+    those narrow rows: ``avg_probability`` and ``predicted_label`` per key,
+    for keys every member scored.
+    """
+    spark = df.sparkSession
+
+    def score(name: str, model: PipelineModel) -> None:
+        one = score_members([(name, model)], df, "_p")
+        (one.select(*keys, F.lit(name).alias("member"), F.col("_p1").alias("probability"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("member")
+         .parquet(path))
+
+    slots = max(1, fit_slots(spark, "nb"))
+    with ThreadPoolExecutor(max_workers=min(len(members), slots)) as pool:
+        list(pool.map(lambda m: score(*m), members))
+    names = [n for n, _ in members]
+    scored = spark.read.parquet(path).where(F.col("member").isin(names))
+    votes = scored.groupBy(*keys).agg(F.avg("probability").alias("avg_probability"),
+                                      F.count_distinct("member").alias("_members"))
+    votes = votes.where(F.col("_members") == len(names)).drop("_members")
+    return votes.withColumn("predicted_label", threshold_label("avg_probability", 0.5, digits=12))

@@ -23,7 +23,8 @@ from revlens.plans.inputs import category_rows, stops
 from revlens.session import workspace
 from revlens.sources.tables import load
 
-# Models trained in this process, by (model folder, algorithm): the in-memory side of a round trip.
+# Naive Bayes models trained in this process, by (model folder, algorithm): the in-memory side of
+# a round trip.
 _TRAINED: dict[tuple[str, str], dict[str, PipelineModel]] = {}
 
 
@@ -58,7 +59,8 @@ def train_category_models(spark: SparkSession, tables_dir: str, algorithm: str)
     models = classify.fit_per_category(staged, categories, algorithm, stops(spark, tables_dir))
     root = _model_dir(spark, tables_dir, algorithm)
     classify.save_models(models, root)
-    _TRAINED[(root, algorithm)] = models
+    if algorithm == "nb":
+        _TRAINED[(root, algorithm)] = models
     return models
 
 
@@ -181,12 +183,17 @@ def score_new_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
         landed = landed.join(done, "file_id", "left_anti")
     except AnalysisException:
         pass
-    names = _training_categories(spark, tables_dir)
-    models = stored_models(spark, tables_dir, "nb", names)
-    voted = classify.soft_vote([(n, models[n]) for n in names],
-                               landed.select("file_id", "line_no", "review_id", "review_body"))
-    scores = voted.select("file_id", "line_no", "review_id", "avg_probability", "predicted_label")
-    (scores.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_id").parquet(path))
+    new_files = [r.file_id for r in landed.select("file_id").distinct().collect()]
+    if new_files:
+        names = _training_categories(spark, tables_dir)
+        models = stored_models(spark, tables_dir, "nb", names)
+        rows = landed.select("file_id", "line_no", "review_id", "review_body")
+        member_path = workspace(spark, tables_dir, "staging", "new_review_member_scores")
+        voted = classify.soft_vote_staged([(n, models[n]) for n in names], rows,
+                                          ["file_id", "line_no", "review_id"], member_path)
+        scores = (voted.where(F.col("file_id").isin(new_files))
+                  .select("file_id", "line_no", "review_id", "avg_probability", "predicted_label"))
+        (scores.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("file_id").parquet(path))
     return spark.read.parquet(path).select("file_id", "line_no", "review_id", "avg_probability",
                                            "predicted_label")
