@@ -38,9 +38,21 @@ def _stream(spark: SparkSession, tables_dir: str, table: str, order: str, name:
     return spark.readStream.schema(src.schema).option("maxFilesPerTrigger", 1).parquet(folder)
 
 
-def _run(stream_writer, spark: SparkSession, tables_dir: str, name: str) -> None:
-    q = (stream_writer.option("checkpointLocation", workspace(spark, tables_dir, "streams", name, "checkpoint"))
-         .trigger(availableNow=True).start())
+def _run(stream_writer, spark: SparkSession, tables_dir: str, name: str, state_partitions: int | None = None) -> None:
+    """Runs a stream to the end of the available input from its checkpoint.
+
+    ``state_partitions`` sets the stateful operators' partition count, which
+    Structured Streaming fixes at a query's first start and keeps in its
+    checkpoint; the session setting is restored once the query has started.
+    """
+    location = workspace(spark, tables_dir, "streams", name, "checkpoint")
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        q = stream_writer.option("checkpointLocation", location).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     q.awaitTermination()
 
 
@@ -166,7 +178,11 @@ def streaming_daily_review_counts(spark: SparkSession, tables_dir: str, lateness
     out = workspace(spark, tables_dir, "tables", "daily_review_counts")
     stream = _stream(spark, tables_dir, "reviews", "received_at", "daily_counts")
     writer = daily_counts(stream, lateness).writeStream.outputMode("append").format("parquet").option("path", out)
-    _run(writer, spark, tables_dir, "daily_counts")
+    # State grows with the reviews inside the lateness allowance: size its
+    # partitions like the input, at most the session's shuffle partitions.
+    splits = load(spark, tables_dir, "reviews").rdd.getNumPartitions()
+    state = min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(1, 4 * splits))
+    _run(writer, spark, tables_dir, "daily_counts", state_partitions=state)
     return spark.read.parquet(out)
 
 
