@@ -56,5 +56,5 @@ def large_dir() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return os.path.join(os.path.dirname(_data_root().rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(_data_root(), "odd")) else os.path.join(_data_root(), "odd")
+    """Small tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(_data_root(), "odd")
