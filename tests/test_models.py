@@ -79,6 +79,7 @@ def test_scored_new_reviews(spark, mid_dir):
 
 
 def test_one_class_training_fails_clearly(spark):
+    # Made-up training rows, all of one class.
     df = spark.createDataFrame([("Toys", "good", 0.0, True)] * 3,
                                "category string, review_body string, label double, is_train boolean")
     with pytest.raises(ValueError, match="one class"):
