@@ -160,3 +160,15 @@ def test_chained_members_equal_separate_scoring(spark):
                  .orderBy("review_id").collect())
         assert [round(r[f"_p{k}"], 12) for r in chained] == [round(r.p, 12) for r in alone]
     assert set(chained[0].asDict()) == {"review_id", "review_body", "label", "_p1", "_p2", "_p3"}
+
+
+def test_accuracy_matches_mllib_evaluator(spark, mid_dir):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    report = {r.model: r.accuracy for r in sm.nb_category_models(spark, mid_dir).collect()}
+    models = sm.stored_models(spark, mid_dir, "nb", ["Beauty"])
+    rows = sm.labelled_rows(spark, mid_dir, "train", "nb").where(
+        (F.col("category") == "Beauty") & ~F.col("is_train"))
+    scored = models["Beauty"].transform(rows.select("review_body", "label"))
+    evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
+                                                  metricName="accuracy")
+    assert abs(evaluator.evaluate(scored) - report["Beauty"]) < 1e-12
