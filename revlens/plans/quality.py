@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revlens.operators import quality
 from revlens.operators.current import current_reviews
@@ -24,10 +27,15 @@ _BAD_VOTES_SQL = ("coalesce(NOT (regexp_full_match(helpful_votes, '[0-9]+') "
 def review_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category: volume, repeats, resent versions, missing and malformed fields.
 
-    The report is stored as a table on every run and returned as read back.
+    Every run appends its report to a stored table partitioned by load (the
+    time of the run), so earlier loads' reports stay for comparison; the
+    run's own report is returned as read back.
     """
     report = quality.quality_report(load(spark, tables_dir, "reviews"))
-    return write_table(report, tables_dir, "review_quality_report")
+    load_id = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    stored = write_table(report.withColumn("load_id", F.lit(load_id)), tables_dir, "review_quality_report",
+                         partition_by=["load_id"], mode="append")
+    return stored.where(F.col("load_id") == load_id).drop("load_id")
 
 
 REVIEW_QUALITY_REPORT_SQL = f"""

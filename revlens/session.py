@@ -43,7 +43,7 @@ def storage_root(spark: SparkSession) -> str:
 
 
 # Version of the stored layout; artefacts of an older layout are never read.
-LAYOUT = "v2"
+LAYOUT = "v3"
 
 
 def dataset_key(tables_dir: str) -> str:
