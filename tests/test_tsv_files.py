@@ -36,3 +36,24 @@ def test_files_match_line_reader(spark, mid_dir, landed_files, skip_long):
     job = lp.read_review_tsv_skip_long if skip_long else lp.read_review_tsv
     want = job(spark, mid_dir).toPandas()
     assert rows(got, COLS) == rows(want, COLS)
+
+
+def test_gzipped_file_reads_like_plain(spark, landed_files, tmp_path):
+    import gzip
+    path, category = next(iter(landed_files.items()))
+    gz = tmp_path / "file.tsv.gz"
+    with open(path, "rb") as src, gzip.open(gz, "wb") as dst:
+        dst.write(src.read())
+    plain = read_review_files(spark, {path: category}).drop("source_path").toPandas()
+    packed = read_review_files(spark, {str(gz): category}).drop("source_path").toPandas()
+    assert rows(plain, COLS) == rows(packed, COLS)
+
+
+def test_extract_table_keeps_matching_rows(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from revlens.sources.catalog import extract_table
+    from revlens.sources.tables import load
+    reviews = load(spark, odd_dir, "reviews")
+    kept = extract_table(reviews, F.col("vine") == "Y", odd_dir, "vine_rows", partition_by=["category"])
+    assert kept.count() == reviews.where(F.col("vine") == "Y").count()
