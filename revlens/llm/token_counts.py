@@ -40,6 +40,43 @@ def _lengths(model: SentencePieceProcessor, units: list[str]) -> np.ndarray:
     return np.fromiter(map(len, model.encode(units, num_threads=1)), dtype=np.int64, count=len(units))
 
 
+@lru_cache(maxsize=2)
+def _pieces(model: SentencePieceProcessor) -> tuple[frozenset[str], int]:
+    """Pieces that stand for text, and the length of the longest."""
+    found = frozenset(model.id_to_piece(i) for i in range(model.get_piece_size())
+                      if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i) or model.is_unused(i)))
+    return found, max(map(len, found))
+
+
+@lru_cache(maxsize=200_000)
+def _stay_apart(model: SentencePieceProcessor, left: str, right: str) -> bool:
+    """Whether two neighbouring pieces are left as they are when their text is encoded."""
+    # The line break keeps the library's own first space away from the pieces.
+    return model.encode("\n" + left + right, out_type=str)[2:] == [p for p in (left, right) if p]
+
+
+def word_prefix_counts(model: SentencePieceProcessor, word: str) -> list[int]:
+    """Tokens of every prefix of a word, the empty one first.
+
+    The encoding of a prefix is that of a shorter prefix and one more piece,
+    the only piece that stays apart from the last piece of the shorter one.
+    """
+    vocabulary, longest = _pieces(model)
+    word = word.replace(" ", SPACE)
+    last, counts = [""], [0]
+    for end in range(1, len(word) + 1):
+        for start in range(max(0, end - longest), end):
+            piece = word[start:end]
+            if piece in vocabulary and last[start] is not None and _stay_apart(model, last[start], piece):
+                last.append(piece)
+                counts.append(counts[start] + 1)
+                break
+        else:  # a character without a piece is written as its bytes, and joins with nothing
+            last.append("")
+            counts.append(counts[-1] + len(word[end - 1].encode()))
+    return counts
+
+
 class PrefixCounts:
     """Token counts at all prefixes of one text: running sums at word ends, and each word's own prefixes on demand."""
 
@@ -48,30 +85,25 @@ class PrefixCounts:
         # The library puts one space before a text; each unit loses one, which the library adds again.
         self.units = _UNIT.findall(" " + text.replace(SPACE, " ")) if text else []
         self.ends = np.cumsum([0, *map(len, self.units)]) - 1  # in the text itself
-        self.totals = np.concatenate([[0], np.cumsum(self._count(self.units))])
-
-    def _count(self, units: list[str]) -> np.ndarray:
-        counts = _lengths(self.model, [unit[1:] for unit in units])
-        counts[[unit == " " for unit in units]] = 1  # the library reads an empty text as no tokens
-        return counts
-
-    def at(self, length: int) -> int:
-        """Tokens of the first ``length`` characters."""
-        if length <= 0:
-            return 0
-        k = int(np.searchsorted(self.ends, length, side="right")) - 1
-        rest = length - int(self.ends[k])
-        return int(self.totals[k]) + (int(self._count([self.units[k][:rest]])[0]) if rest else 0)
+        counts = _lengths(model, [unit[1:] for unit in self.units])
+        counts[[unit == " " for unit in self.units]] = 1  # the library reads an empty text as no tokens
+        self.totals = np.concatenate([[0], np.cumsum(counts)])
+
+    def every(self) -> list[int]:
+        """The count at each prefix, from the empty one to the whole text."""
+        out = [0]
+        for k, unit in enumerate(self.units):
+            own = word_prefix_counts(self.model, unit)[1 + (k == 0):]  # the library's first space is no character
+            out += [int(self.totals[k]) + n for n in own]
+        return out
 
     def longest(self, budget: int) -> int:
         """The most characters that a prefix of at most ``budget`` tokens can have."""
         k = int(np.searchsorted(self.totals, budget, side="right")) - 1
         best = max(0, int(self.ends[k]))
         if k < len(self.units):  # the next word doesn't fit, but its first characters may
-            prefixes = [self.units[k][:j] for j in range(1, len(self.units[k]) + 1)]
-            fits = np.flatnonzero(self.totals[k] + self._count(prefixes) <= budget)
-            if len(fits):
-                best = int(self.ends[k]) + int(fits[-1]) + 1
+            own = np.array(word_prefix_counts(self.model, self.units[k]))
+            best = max(best, int(self.ends[k]) + int(np.flatnonzero(self.totals[k] + own <= budget)[-1]))
         return best
 
 
@@ -116,14 +148,7 @@ def prefix_counts(docs: DataFrame, model_path: str) -> DataFrame:
     """Per document the token count of every prefix, from the empty one to the whole text, as an array."""
 
     def every(batch: pa.RecordBatch) -> dict:
-        model, out = load_model(model_path), []
-        for text in batch["text"].to_pylist():
-            found = PrefixCounts(model, text)
-            row = [0]
-            for k, unit in enumerate(found.units):
-                own = found._count([unit[:j] for j in range(1, len(unit) + 1)]) + found.totals[k]
-                row.extend(own[1:] if k == 0 else own)  # the library's own first space is no character of the text
-            out.append(row)
+        out = [PrefixCounts(load_model(model_path), text).every() for text in batch["text"].to_pylist()]
         return {"prefix_tokens": pa.array(out, pa.list_(pa.int64()))}
 
     rows = texts(docs)
