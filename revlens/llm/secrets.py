@@ -31,12 +31,13 @@ CODES = 128  # the models cover ASCII
 
 
 def identifier_samples(docs: DataFrame, rows: int = 20_000) -> DataFrame:
-    """Labelled samples (``sample``, ``is_random``) for the two models, from at most ``rows`` documents.
+    """Labelled samples (``sample``, ``is_random``) for the two models, from about ``rows`` documents.
 
     Ordinary samples are long words of the documents; random ones are digests
     of their ids, written in hexadecimal and in base 64.
     """
-    some = texts(docs).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    share = min(1.0, rows / max(1, docs.count()))
+    some = texts(docs).where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < int(share * (1 << 40)))
     digest = F.sha2(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), 256)
     random = some.select(F.explode(F.array(digest, F.base64(F.unhex(digest)))).alias("sample"), F.lit(True).alias("is_random"))
     words = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9_-])[A-Za-z_-]{8,}(?![A-Za-z0-9_-])"), F.lit(0))
