@@ -16,6 +16,7 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from revlens.llm.batches import map_slices, saved, texts
 
 CAPACITY = 2048
 END_ID = 0
+TOGETHER = 512
 # Two white-space characters around or before a cut at a space would be read differently apart.
 _ENTANGLED = r"[\t-\r \x{85}\p{Z}] ([\t-\r \x{85}\p{Z}]|$)|<\|endoftext\|>"
 
@@ -39,8 +41,37 @@ def load_tokenizer(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
-def _encode(tokenizer: Tokenizer, parts: list[str]) -> list[list[int]]:
-    return [e.ids for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+@lru_cache(maxsize=2)
+def _opens_word(tokenizer: Tokenizer) -> np.ndarray:
+    """Which ids begin with a space, written \u0120 in the vocabulary."""
+    opens = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+    opens[[i for token, i in tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
+    return opens
+
+
+def _encode(tokenizer: Tokenizer, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all parts end to end, and their number for each part."""
+    found = [e.ids for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+    size = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+    return np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(size.sum())), size
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of each word with a space before it, and their number.
+
+    Words are encoded ``TOGETHER`` at a time and told apart by their spaces. Those that
+    begin with white space, which could join with a word's end, go alone.
+    """
+    alone = pc.match_substring_regex(words, r"^([\t-\r \x{85}\p{Z}]|$)").to_numpy(zero_copy_only=False)
+    size = np.zeros(len(words), dtype=np.int64)
+    plain = words.filter(pa.array(~alone)).to_pylist()
+    ids, _ = _encode(tokenizer, [" " + " ".join(plain[i: i + TOGETHER]) for i in range(0, len(plain), TOGETHER)])
+    size[~alone] = np.diff(np.append(np.flatnonzero(_opens_word(tokenizer)[ids]), len(ids)))
+    own, size[alone] = _encode(tokenizer, [" " + w for w in words.filter(pa.array(alone)).to_pylist()])
+    out = np.empty(len(ids) + len(own), dtype=np.uint32)
+    rare = np.repeat(alone, size)
+    out[rare], out[~rare] = own, ids
+    return out, size
 
 
 def token_ids(text: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
@@ -54,14 +85,15 @@ def token_ids(text: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndar
     ends = words.offsets.to_numpy().astype(np.int64)
     coded = words.flatten().dictionary_encode()
     codes = coded.indices.to_numpy().astype(np.int64)
-    distinct = coded.dictionary.to_pylist()
+    distinct = coded.dictionary
     plain = ~pc.match_substring_regex(text, _ENTANGLED).to_numpy(zero_copy_only=False)
     first = ends[:-1]
     # The first word of a text has no space before it; an entangled text is one unit.
-    own = [text[i].as_py() if not plain[i] else distinct[codes[first[i]]] for i in range(n)]
-    encoded = _encode(tokenizer, [" " + w for w in distinct]) + _encode(tokenizer, own) + [[END_ID]]
-    size = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))
-    flat = np.fromiter((i for ids in encoded for i in ids), dtype=np.uint32, count=int(size.sum()))
+    own = [text[i].as_py() if not plain[i] else distinct[codes[first[i]]].as_py() for i in range(n)]
+    word_ids, word_size = _encode_words(tokenizer, distinct)
+    own_ids, own_size = _encode(tokenizer, own)
+    flat = np.concatenate([word_ids, own_ids, [END_ID]]).astype(np.uint32)
+    size = np.concatenate([word_size, own_size, [1]])
     at = np.cumsum(size) - size
     units = codes.copy()
     units[first] = len(distinct) + np.arange(n)
@@ -69,7 +101,7 @@ def token_ids(text: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndar
     keep = plain[text_of]
     keep[first] = True
     units, text_of = units[keep], text_of[keep]
-    units = np.insert(units, np.searchsorted(text_of, np.arange(n), side="right"), len(encoded) - 1)
+    units = np.insert(units, np.searchsorted(text_of, np.arange(n), side="right"), len(size) - 1)
     text_of = np.sort(np.concatenate([text_of, np.arange(n)]))
     lengths = size[units]
     stops = np.cumsum(lengths)
@@ -154,7 +186,7 @@ def best_fit(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int
     return runs
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY, shares: int = 64) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = CAPACITY, shares: int = 16) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to pieces that have ``doc_id``, ``piece`` and ``length``.
 
     Pieces of one length are ranked in ``shares`` parts, so that no length,
