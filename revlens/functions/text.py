@@ -30,7 +30,7 @@ def cloud_words(c: str | Column, stop_words: list[str] = ()) -> Column:
     only of digits and stop words (compared lower-cased) are dropped, then a
     final "'s" is removed. NULL text gives NULL.
     """
-    runs = F.regexp_extract_all(F.lower(_col(c)), F.lit(r"([\p{L}\p{N}']+)"), 1)
+    runs = F.transform(F.regexp_extract_all(_col(c), F.lit(r"([\p{L}\p{N}']+)"), 1), F.lower)
     stops = sorted({w.lower() for w in stop_words})
 
     def keep(w: Column) -> Column:

@@ -207,7 +207,7 @@ def soft_vote(members: list[tuple[str, PipelineModel]], df: DataFrame) -> DataFr
     scored = score_members(members, df, "_vote_p")
     avg = mean_of([f"_vote_p{k}" for k in range(1, len(members) + 1)])
     out = scored.withColumn("avg_probability", avg).withColumn(
-        "predicted_label", threshold_label("avg_probability", 0.5, digits=12))
+        "predicted_label", threshold_label("avg_probability", 0.5))
     return out.drop(*[f"_vote_p{k}" for k in range(1, len(members) + 1)])
 
 
@@ -234,7 +234,8 @@ def soft_vote_staged(members: list[tuple[str, PipelineModel]], df: DataFrame, ke
         list(pool.map(lambda m: score(*m), members))
     names = [n for n, _ in members]
     scored = spark.read.parquet(path).where(F.col("member").isin(names))
-    votes = scored.groupBy(*keys).agg(F.avg("probability").alias("avg_probability"),
-                                      F.count_distinct("member").alias("_members"))
-    votes = votes.where(F.col("_members") == len(names)).drop("_members")
-    return votes.withColumn("predicted_label", threshold_label("avg_probability", 0.5, digits=12))
+    # Added up in the members' order, so that a mean at the threshold is the same on every run.
+    own = [F.max(F.when(F.col("member") == n, F.col("probability"))).alias(f"_p{k}") for k, n in enumerate(names)]
+    votes = scored.groupBy(*keys).agg(*own).dropna(subset=[f"_p{k}" for k in range(len(names))])
+    votes = votes.select(*keys, mean_of([f"_p{k}" for k in range(len(names))]).alias("avg_probability"))
+    return votes.withColumn("predicted_label", threshold_label("avg_probability", 0.5))

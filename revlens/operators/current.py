@@ -7,6 +7,9 @@ greatest ``received_at``; rows tied there are identical copies.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +43,10 @@ def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame
 def clean_reviews(reviews: DataFrame) -> DataFrame:
     """Current, complete reviews with an integer ``rating`` column added.
 
-    The starting point of every report and model.
+    The starting point of every report and model. Whether a row is complete is
+    worked out before the versions of a review meet, so only that flag and the
+    columns a job reads are shuffled, not whole reviews.
     """
-    return drop_incomplete(current_reviews(reviews)).withColumn("rating", parse_rating("star_rating"))
+    complete = reduce(and_, (F.col(c).isNotNull() for c in reviews.columns))
+    latest = current_reviews(reviews.withColumn("_complete", complete)).where("_complete").drop("_complete")
+    return latest.withColumn("rating", parse_rating("star_rating"))

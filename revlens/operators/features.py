@@ -9,30 +9,21 @@ row per task before the shuffle.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.ml.feature import HashingTF, StopWordsRemover, Tokenizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 NUM_FEATURES = 262144
 
-# Largest stop list accepted; the list is a model parameter held on the driver.
-MAX_STOP_WORDS = 100_000
-
 
 def stop_word_list(stop_words: DataFrame, list_name: str | None = None) -> list[str]:
     """Distinct trimmed stop words, lower-cased, sorted.
 
-    A stop list is a fixed dictionary, not data that grows with the reviews;
-    its size is checked before it is brought to the driver.
+    A stop list is a fixed dictionary, not data that grows with the reviews.
     """
     df = stop_words if list_name is None else stop_words.where(F.col("list_name") == list_name)
     words = df.select(F.lower(F.trim("word")).alias("w")).where(F.col("w") != "").distinct()
-    rows = words.limit(MAX_STOP_WORDS + 1).collect()
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"stop list longer than {MAX_STOP_WORDS} words")
-    return sorted(r.w for r in rows)
+    return sorted(r.w for r in words.collect())
 
 
 def tokenizer(input_col: str = "review_body", output_col: str = "tokens") -> Tokenizer:
@@ -59,13 +50,7 @@ def words_of(df: DataFrame, stops: list[str], text: str = "review_body", output_
 
 def sparse_entries(vector: str | Column) -> Column:
     """(index, value) structs of a sparse vector column, as an array to explode."""
-
-    def parts_of(v: pd.DataFrame) -> pd.DataFrame:
-        # Vectors arrive in their stored form: type, size, indices, values.
-        return pd.DataFrame({"indices": v["indices"], "values": v["values"]})
-
-    udf = pandas_udf(parts_of, "struct<indices: array<int>, values: array<double>>")
-    parts = udf(F.col(vector) if isinstance(vector, str) else vector)
+    parts = F.unwrap_udt(vector)  # the stored form: type, size, indices, values
     return F.arrays_zip(parts["indices"].alias("bucket"), parts["values"].alias("value"))
 
 
@@ -87,15 +72,19 @@ def idf_weight(n_docs: Column, df: Column) -> Column:
     return F.log((n_docs + F.lit(1.0)) / (df + F.lit(1.0)))
 
 
+def word_totals(words: DataFrame, doc: str = "review_id", col: str = "words") -> DataFrame:
+    """Every word with its count (``total``) and the number of documents that have it (``docs``)."""
+    per_doc = (words.select(doc, F.explode(col).alias("word"))
+               .groupBy(doc, "word").agg(F.count(F.lit(1)).alias("n")))
+    return per_doc.groupBy("word").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("docs"))
+
+
 def vocabulary(words: DataFrame, doc: str = "review_id", col: str = "words",
                size: int = NUM_FEATURES) -> DataFrame:
     """The ``size`` most frequent words: (index, word, total, docs), ties by word.
 
     The limit is a top-k, so only ``size`` rows ever meet in one task.
     """
-    per_doc = (words.select(doc, F.explode(col).alias("word"))
-               .groupBy(doc, "word").agg(F.count(F.lit(1)).alias("n")))
-    stats = per_doc.groupBy("word").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("docs"))
-    top = stats.orderBy(F.col("total").desc(), F.col("word")).limit(size)
+    top = word_totals(words, doc, col).orderBy(F.col("total").desc(), F.col("word")).limit(size)
     w = Window.orderBy(F.col("total").desc(), F.col("word"))
     return top.select((F.row_number().over(w) - 1).cast("int").alias("index"), "word", "total", "docs")

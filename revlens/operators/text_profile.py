@@ -41,7 +41,7 @@ def log_likelihood_ratio(c12: Column, c1: Column, c2: Column, n: Column) -> Colu
     c12, c1, c2, n = (x.cast("double") for x in (c12, c1, c2, n))
     p = c2 / n
     p1 = c12 / c1
-    p2 = (c2 - c12) / (n - c1)
+    p2 = F.coalesce(F.try_divide(c2 - c12, n - c1), F.lit(0.0))  # word 1 may be the only word there is
     ll = (_binomial_ll(c12, c1, p) + _binomial_ll(c2 - c12, n - c1, p)
           - _binomial_ll(c12, c1, p1) - _binomial_ll(c2 - c12, n - c1, p2))
     return F.lit(-2.0) * ll

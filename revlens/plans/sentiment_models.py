@@ -12,7 +12,6 @@ from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from py4j.protocol import Py4JJavaError
 
 from revlens.functions.ratings import negative_label
 from revlens.functions.split import is_training
@@ -20,7 +19,7 @@ from revlens.operators import classify
 from revlens.operators.voting import members_by_order
 from revlens.plans import landing as landing_jobs
 from revlens.plans.inputs import category_rows, stops
-from revlens.session import workspace
+from revlens.session import stored_paths, workspace
 from revlens.sources.tables import load
 
 # Naive Bayes models trained in this process, by (model folder, algorithm): the in-memory side of
@@ -72,11 +71,9 @@ def stored_models(spark: SparkSession, tables_dir: str, algorithm: str,
     """
     names = names or _training_categories(spark, tables_dir)
     root = _model_dir(spark, tables_dir, algorithm)
-    try:
-        return classify.load_models(root, names)
-    except (Py4JJavaError, AnalysisException, OSError):
+    if not all(stored_paths(spark, f"{root}/{name}/metadata") for name in names):
         train_category_models(spark, tables_dir, algorithm)
-        return classify.load_models(root, names)
+    return classify.load_models(root, names)
 
 
 def _category_report(spark: SparkSession, tables_dir: str, algorithm: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -43,21 +44,26 @@ def storage_root(spark: SparkSession) -> str:
 
 
 # Version of the stored layout; artefacts of an older layout are never read.
-LAYOUT = "v3"
+LAYOUT = "v4"
 
 
 def dataset_key(tables_dir: str) -> str:
     """Short stable name for an input folder, so stored artefacts of different inputs never mix.
 
-    For a local folder the name also covers the size and modification time of
-    each table, so replaced input data never meets artefacts of the old data.
+    It depends on the folder's full address alone: new deliveries in a folder
+    find the tables, models and stream state made from the earlier ones.
     """
-    digest = hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8"))
-    if os.path.isdir(tables_dir):
-        for name in sorted(os.listdir(tables_dir)):
-            st = os.stat(os.path.join(tables_dir, name))
-            digest.update(f"{name}:{st.st_size}:{st.st_mtime_ns}".encode("utf-8"))
-    return digest.hexdigest()[:12]
+    address = re.sub("^file:/+", "/", tables_dir)
+    if ":/" not in address:
+        address = os.path.abspath(address)
+    return hashlib.sha1(address.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def stored_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a path pattern on any storage Spark reads, sorted."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().toString() for f in found or [])
 
 
 def workspace(spark: SparkSession, tables_dir: str, *parts: str) -> str:

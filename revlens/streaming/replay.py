@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.session import storage_root, stored_paths
+
 
 def replay_files(df: DataFrame, order: str, folder: str, slices: int = 4) -> str:
     """Writes ``df`` into ``folder`` as ``slices`` consecutive ranges of ``order``, oldest first.
 
     Each range is its own write, so file times follow the order and a file
-    stream source reads the ranges in sequence. An existing replay folder is
-    kept as it is, so a restarted stream sees no new files.
+    stream source reads the ranges in sequence. Rows that the folder already
+    holds are not written again: a stopped replay goes on with the rest, and
+    rows that arrived since the last one follow.
     """
     spark = df.sparkSession
-    try:
-        spark.read.parquet(folder).limit(1).collect()
-        return folder
-    except AnalysisException:
-        pass
+    if stored_paths(spark, f"{folder}/*.parquet"):
+        storage_root(spark)
+        df = df.exceptAll(spark.read.schema(df.schema).parquet(folder)).checkpoint()
+        if df.isEmpty():
+            return folder
     key = F.col(order).cast("double")
     probs = [i / slices for i in range(1, slices)]
     cuts = df.select(F.percentile_approx(key, probs, 10000).alias("q")).first()["q"] or []

@@ -10,11 +10,14 @@ batches in another order, gives the same table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators.current import latest_per_key
+from revlens.session import stored_paths
 
 BUCKET = "_bucket"
 
@@ -52,7 +55,8 @@ def merge_latest(batch: DataFrame, path: str, keys: list[str], order: str, bucke
         incoming = latest_per_key(old.unionByName(incoming), keys, order)
     record_buckets(spark, path, buckets)
     staged = incoming.checkpoint(eager=True)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # One file per bucket: each bucket's rows are brought to one task first.
+    (staged.repartition(buckets, BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
 
 
@@ -67,15 +71,27 @@ def record_buckets(spark: SparkSession, path: str, buckets: int) -> None:
         spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(path + "_buckets")
 
 
+def latest_generation(spark: SparkSession, name: str, path: str) -> tuple[str, str]:
+    """Catalog name and folder of a version table's last complete generation.
+
+    Each compaction writes a generation of its own, which counts once its
+    write has committed; one that was stopped is never read.
+    """
+    done = stored_paths(spark, f"{path}/g*/_SUCCESS")
+    folder = done[-1].rsplit("/", 2)[1] if done else "g0000"
+    return f"{name}_{folder}", f"{path}/{folder}"
+
+
 def ensure_version_table(spark: SparkSession, name: str, path: str, schema, keys: list[str],
                          buckets: int) -> int:
-    """Declares the bucketed version table over ``path`` if the catalog lacks it; returns its bucket count.
+    """Declares the last generation of a version table if the catalog lacks it; returns its bucket count.
 
     The bucket count is recorded beside the files when they are first
     written, so a later session reads them with the same buckets.
     """
     n = stored_buckets(spark, path) or buckets
     record_buckets(spark, path, n)
+    name, path = latest_generation(spark, name, path)
     if not spark.catalog.tableExists(name):
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         keys_sql = ", ".join(f"`{k}`" for k in keys)
@@ -94,25 +110,30 @@ def append_versions(batch: DataFrame, name: str, path: str, keys: list[str], buc
     """
     spark = batch.sparkSession
     n = ensure_version_table(spark, name, path, batch.schema, keys, buckets)
-    batch.repartition(n, *keys).write.insertInto(name)
+    batch.repartition(n, *keys).write.insertInto(latest_generation(spark, name, path)[0])
 
 
-def current_versions(spark: SparkSession, name: str, keys: list[str], order: str) -> DataFrame:
+def current_versions(spark: SparkSession, name: str, path: str, keys: list[str], order: str) -> DataFrame:
     """The latest version per key of a bucketed version table; the bucketed scan needs no shuffle."""
+    name, _ = latest_generation(spark, name, path)
     spark.catalog.refreshTable(name)
     return latest_per_key(spark.table(name), keys, order)
 
 
 def compact(spark: SparkSession, name: str, path: str, keys: list[str], order: str, buckets: int,
             schema) -> DataFrame:
-    """Rewrites a version table to its current versions only and returns it.
+    """Reduces a version table to its current versions, if it holds others, and returns it.
 
-    The current versions are checkpointed first, since a table cannot be
-    overwritten while it is being read.
+    They are written to a new folder, and the table moves there only when that
+    write has committed; a stop before leaves the table as it was.
     """
     n = ensure_version_table(spark, name, path, schema, keys, buckets)
-    latest = current_versions(spark, name, keys, order).checkpoint(eager=True)
-    (latest.repartition(n, *keys).write.mode("overwrite").format("parquet").option("path", path)
-     .bucketBy(n, *keys).saveAsTable(name))
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    latest = current_versions(spark, name, path, keys, order)
+    table, folder = latest_generation(spark, name, path)
+    if latest.count() < spark.table(table).count():
+        new = f"g{int(folder.rsplit('/g', 1)[1][:4]) + 1:04d}_{uuid.uuid4().hex[:8]}"
+        (latest.repartition(n, *keys).write.format("parquet").option("path", f"{path}/{new}")
+         .bucketBy(n, *keys).saveAsTable(f"{name}_{new}"))
+        table, _ = latest_generation(spark, name, path)
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
