@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,42 +34,16 @@ def quantiles(df: DataFrame, by: str, col: str, probs: tuple[float, ...] = (0.5,
         by, F.col("_pq.p").alias("p"), F.col("_pq.v").cast("int").alias("chars"))
 
 
-def _misra_gries(col: str, k: int):
-    """Per-partition Misra-Gries summary of at most k counters, plus the partition's row count.
-
-    Each counter underestimates its key by at most n_part / (k + 1); summing
-    the summaries of all partitions keeps the total error below n / (k + 1).
-    """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            values = batch[col].dropna()
-            rows += len(batch)
-            counters = counters.add(values.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        out = pd.DataFrame({col: counters.index.astype(object), "estimate": counters.values.astype("int64"),
-                            "rows": 0})
-        yield pd.concat([out, pd.DataFrame({col: [None], "estimate": [0], "rows": [rows]})],
-                        ignore_index=True)
-
-    return run
-
-
-def heavy_hitters(df: DataFrame, col: str, share: float = 0.01, k: int = 2000) -> DataFrame:
+def heavy_hitters(df: DataFrame, col: str, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Keys holding at least ``share`` of all rows, with estimated counts, in one pass.
 
-    Misra-Gries summaries per partition (bounded by k counters each) are summed
-    per key; the estimate is below the truth by at most n / (k + 1). Keys are
-    reported when the estimate reaches three quarters of the threshold, so
+    A frequent-items sketch of at most ``tracked`` keys is kept per task and
+    merged; its counts are off by less than 3.5 / ``tracked`` of the rows. Keys
+    are reported when the estimate reaches three quarters of the threshold, so
     every key at the threshold is found and none under half of it is.
     """
-    schema = f"{col} string, estimate bigint, rows bigint"
-    summaries = df.select(col).mapInPandas(_misra_gries(col, k), schema)
-    n = summaries.select(F.sum("rows")).scalar()
-    counts = summaries.where(F.col(col).isNotNull()).groupBy(col).agg(F.sum("estimate").alias("reviews"))
-    return counts.where(F.col("reviews") >= F.lit(0.75 * share) * n)
+    least = 0.75 * share
+    top = df.agg(F.expr(f"approx_top_k(`{col}`, {math.ceil(1 / least) + 1}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    return (top.select("n", F.explode("top").alias("t"))
+            .where(F.col("t.item").isNotNull() & (F.col("t.count") >= F.lit(least) * F.col("n")))
+            .select(F.col("t.item").alias(col), F.col("t.count").alias("reviews")))

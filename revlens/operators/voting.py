@@ -8,7 +8,9 @@ scores shuffle once on review_id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import combinations
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.ratings import negative_label, parse_rating
@@ -99,3 +101,21 @@ def join_members(scores: DataFrame, members: list[str]) -> DataFrame:
             "review_id", F.col("probability").alias(f"probability_{k}"))
         out = side if out is None else out.join(side, "review_id", "inner")
     return out
+
+
+def rank_member_sets(rows: DataFrame, n: int) -> DataFrame:
+    """Accuracy of the vote of every non-empty set of ``n`` members, and its rank on the training role.
+
+    ``rows`` hold ``algorithm``, ``role``, ``label`` and ``p``, the members'
+    probabilities in vote order. Each row votes once per set, and the hits are
+    added up before anything is shuffled: a row per algorithm, set and task.
+    """
+    sets = [s for size in range(1, n + 1) for s in combinations(range(1, n + 1), size)]
+    votes = F.array(*(F.struct(F.lit("".join(map(str, s))).alias("members"),
+                               mean_of([F.element_at("p", k) for k in s]).alias("mean")) for s in sets))
+    each = rows.select("algorithm", "role", "label", F.explode(votes).alias("v"))
+    hit = (threshold_label("v.mean", 0.5, digits=12) == F.col("label")).cast("double")
+    sums = each.groupBy("algorithm", F.col("v.members").alias("members")).agg(
+        *(F.avg(F.when(F.col("role") == role, hit)).alias(f"{role}_accuracy") for role in ("train", "unseen")))
+    best_first = Window.partitionBy("algorithm").orderBy(F.col("train_accuracy").desc_nulls_last())
+    return sums.withColumn("rank", F.when(F.col("train_accuracy").isNotNull(), F.rank().over(best_first)))

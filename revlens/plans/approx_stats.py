@@ -23,8 +23,9 @@ def approx_distinct_customers_by_category(spark: SparkSession, tables_dir: str)
 
 def approx_review_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of body length per category."""
-    cur = _current(spark, tables_dir).where(F.col("review_body").isNotNull())
-    return approx.quantiles(cur.select("category", text_length("review_body").alias("len")), "category", "len")
+    lengths = load(spark, tables_dir, "reviews").withColumn("len", text_length("review_body"))
+    cur = current_reviews(lengths).where(F.col("len").isNotNull())
+    return approx.quantiles(cur.select("category", "len"), "category", "len")
 
 
 def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:

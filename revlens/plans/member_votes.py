@@ -126,6 +126,25 @@ def soft_vote_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
                       (F.col("vote_accuracy") - F.col("own_accuracy")).alias("gain"), "vote_scored", "own_scored")
 
 
+def vote_member_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every set of voters among the eight stored members, ranked on the training categories.
+
+    All sets are judged on the same reviews, those that every member scored;
+    the accuracy on unseen categories shows whether the choice carries over.
+    """
+    cats = load(spark, tables_dir, "categories")
+    members = voting.members_by_order(cats, EIGHT)
+    probabilities = [f"probability_{k}" for k in EIGHT]
+    latest = voting.latest_scores(load(spark, tables_dir, "member_scores"))
+    scored = voting.pivot_members(latest, members, ["algorithm", "review_id"]).dropna(subset=probabilities)
+    labels = voting.review_labels(load(spark, tables_dir, "reviews"), cats).where(F.col("role").isin("train", "unseen"))
+    cutoff = F.when(F.col("role") == "train", F.col("negative_max")).otherwise(3)
+    rows = (scored.join(labels, "review_id")
+            .select("algorithm", "role", voting.label_for(F.col("algorithm"), cutoff).alias("label"),
+                    F.array(*probabilities).alias("p")).where(F.col("label").isNotNull()))
+    return voting.rank_member_sets(rows, len(members))
+
+
 # --- DuckDB statements of the expected results ---
 
 _LATEST = """latest AS (
@@ -210,3 +229,21 @@ SOFT_VOTE_GAIN_SQL = f"""WITH v AS ({MEMBER_ENSEMBLE_ACCURACY_SQL}), o AS ({MEMB
 SELECT v.algorithm, v.dataset, v.accuracy AS vote_accuracy, o.accuracy AS own_accuracy,
        v.accuracy - o.accuracy AS gain, v.scored AS vote_scored, o.scored AS own_scored
 FROM v JOIN o ON o.algorithm = v.algorithm AND o.dataset = v.dataset"""
+
+VOTE_MEMBER_SELECTION_SQL = f"""WITH {_LATEST}, {_LABELS},
+p AS (SELECT algorithm, review_id, list(probability ORDER BY vote_order) AS p
+      FROM latest JOIN categories c ON c.category = latest.member
+      WHERE vote_order BETWEEN 1 AND 8 GROUP BY ALL HAVING count(probability) = 8),
+r AS (SELECT algorithm, role, p,
+             rating <= CASE WHEN algorithm = 'nb' AND role = 'train' THEN negative_max ELSE 3 END AS negative
+      FROM p JOIN labels USING (review_id) WHERE rating IS NOT NULL AND role IN ('train', 'unseen')),
+v AS (SELECT algorithm, role, s.range AS s,
+             ((round(list_avg(list_filter(p, lambda x, i: ((s.range >> (i - 1)) & 1) = 1)), 12) > 0.5) = negative)::INT AS hit
+      FROM r, range(1, 256) s),
+a AS (SELECT algorithm, array_to_string(list_filter(range(1, 9), lambda k: ((s >> (k - 1)) & 1) = 1), '') AS members,
+             avg(hit) FILTER (WHERE role = 'train') AS train_accuracy,
+             avg(hit) FILTER (WHERE role = 'unseen') AS unseen_accuracy
+      FROM v GROUP BY algorithm, s)
+SELECT algorithm, members, train_accuracy, unseen_accuracy,
+       CASE WHEN train_accuracy IS NOT NULL THEN rank() OVER (
+         PARTITION BY algorithm ORDER BY train_accuracy DESC NULLS LAST) END::INTEGER AS rank FROM a"""

@@ -273,8 +273,8 @@ FROM clean LEFT JOIN categories c USING (category) WHERE rating IS NOT NULL
 
 def review_text_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Length of every current review body in code points."""
-    cur = current_reviews(load(spark, tables_dir, "reviews"))
-    return cur.select("review_id", text_length("review_body").alias("chars"))
+    lengths = load(spark, tables_dir, "reviews").withColumn("chars", text_length("review_body"))
+    return current_reviews(lengths).select("review_id", "chars")
 
 
 REVIEW_TEXT_LENGTHS_SQL = f"""

@@ -180,16 +180,14 @@ def score_new_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
         landed = landed.join(done, "file_id", "left_anti")
     except AnalysisException:
         pass
-    new_files = [r.file_id for r in landed.select("file_id").distinct().collect()]
-    if new_files:
+    if not landed.isEmpty():
         names = _training_categories(spark, tables_dir)
         models = stored_models(spark, tables_dir, "nb", names)
         rows = landed.select("file_id", "line_no", "review_id", "review_body")
         member_path = workspace(spark, tables_dir, "staging", "new_review_member_scores")
         voted = classify.soft_vote_staged([(n, models[n]) for n in names], rows,
                                           ["file_id", "line_no", "review_id"], member_path)
-        scores = (voted.where(F.col("file_id").isin(new_files))
-                  .select("file_id", "line_no", "review_id", "avg_probability", "predicted_label"))
+        scores = voted.select("file_id", "line_no", "review_id", "avg_probability", "predicted_label")
         (scores.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("file_id").parquet(path))
     return spark.read.parquet(path).select("file_id", "line_no", "review_id", "avg_probability",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions.ratings import negative_label
@@ -101,17 +101,17 @@ def naive_bayes_term_weights(spark: SparkSession, tables_dir: str, smoothing: fl
     log_prior = ln((n_c + a) / (N + 2a)); log_theta = ln((S_cj + a) / (sum_j S_cj + V a)),
     where S_cj, the class's summed TF-IDF weight of word j, is idf_j times the
     class's count of word j, and V is the category's number of distinct words.
-    Class totals and V are window sums over each category's words; both
+    Class totals and V are one row per category, joined back to its words; both
     classes are reported for every word.
     """
     stats = _word_stats(spark, tables_dir)
     a = F.lit(float(smoothing))
-    per_cat = Window.partitionBy("category")
     wide = stats.select(
         "category", "word", "n_docs", "n0", "n1",
         (F.col("idf") * F.col("tf0")).alias("s0"), (F.col("idf") * F.col("tf1")).alias("s1"),
-    ).withColumn("t0", F.sum("s0").over(per_cat)).withColumn("t1", F.sum("s1").over(per_cat)) \
-        .withColumn("v", F.count(F.lit(1)).over(per_cat))
+    )
+    totals = wide.groupBy("category").agg(F.sum("s0").alias("t0"), F.sum("s1").alias("t1"), F.count(F.lit(1)).alias("v"))
+    wide = wide.join(F.broadcast(totals), "category")
     classes = F.array(
         F.struct(F.lit(0.0).alias("label"), F.col("n0").alias("n_c"), F.col("s0").alias("s"), F.col("t0").alias("t")),
         F.struct(F.lit(1.0).alias("label"), F.col("n1").alias("n_c"), F.col("s1").alias("s"), F.col("t1").alias("t")))
@@ -153,7 +153,8 @@ def word_pair_collocations(spark: SparkSession, tables_dir: str, threshold: floa
 
 def review_length_histogram(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
     """Ten equal-width bins of current review body length, empty bins included."""
-    lengths = current_reviews(load(spark, tables_dir, "reviews")).select(text_length("review_body").alias("len"))
+    lengths = load(spark, tables_dir, "reviews").withColumn("len", text_length("review_body"))
+    lengths = current_reviews(lengths).select("len")
     return text_profile.equal_width_histogram(lengths, "len", bins)
 
 

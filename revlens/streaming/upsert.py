@@ -82,6 +82,11 @@ def latest_generation(spark: SparkSession, name: str, path: str) -> tuple[str, s
     return f"{name}_{folder}", f"{path}/{folder}"
 
 
+def next_generation(folder: str) -> str:
+    """Name for the generation that follows the one in ``folder``."""
+    return f"g{int(folder.rsplit('/g', 1)[1][:4]) + 1:04d}_{uuid.uuid4().hex[:8]}"
+
+
 def ensure_version_table(spark: SparkSession, name: str, path: str, schema, keys: list[str],
                          buckets: int) -> int:
     """Declares the last generation of a version table if the catalog lacks it; returns its bucket count.
@@ -131,7 +136,7 @@ def compact(spark: SparkSession, name: str, path: str, keys: list[str], order: s
     latest = current_versions(spark, name, path, keys, order)
     table, folder = latest_generation(spark, name, path)
     if latest.count() < spark.table(table).count():
-        new = f"g{int(folder.rsplit('/g', 1)[1][:4]) + 1:04d}_{uuid.uuid4().hex[:8]}"
+        new = next_generation(folder)
         (latest.repartition(n, *keys).write.format("parquet").option("path", f"{path}/{new}")
          .bucketBy(n, *keys).saveAsTable(f"{name}_{new}"))
         table, _ = latest_generation(spark, name, path)

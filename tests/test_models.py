@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from revlens.functions.scores import class_probability
 from revlens.operators import classify, features, topics
+from revlens.operators.voting import members_by_order
 from revlens.plans import sentiment_models as sm
 from revlens.plans import text_features as tf
 from revlens.plans import topic_models as tm
 from revlens.plans.inputs import stops as stop_list
 from revlens.plans.inputs import training_rows
+from revlens.sources.tables import load
 
 
 def _majority(spark, tables_dir, algorithm):
@@ -172,3 +174,27 @@ def test_accuracy_matches_mllib_evaluator(spark, mid_dir):
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
                                                   metricName="accuracy")
     assert abs(evaluator.evaluate(scored) - report["Beauty"]) < 1e-12
+
+
+@pytest.mark.parametrize("job,algorithm,role,orders", [(sm.nb_ensemble_holdout_report, "nb", "train", [3, 4, 5]),
+                                                       (sm.lr_unseen_category_report, "lr", "unseen", list(range(1, 9)))])
+def test_vote_reports_equal_votes_of_members_scored_alone(spark, mid_dir, job, algorithm, role, orders):
+    names = members_by_order(load(spark, mid_dir, "categories"), orders)
+    models = sm.stored_models(spark, mid_dir, algorithm, names)
+    held = sm.labelled_rows(spark, mid_dir, role, algorithm, role == "train").where(~F.col("is_train"))
+    held = held.select("review_id", "category", "label", "review_body").toPandas().set_index("review_id")
+    rows = spark.createDataFrame(held[["review_body"]].reset_index())
+    alone = [models[n].transform(rows).select("review_id", class_probability("probability").alias("p"))
+             .toPandas().set_index("review_id").p for n in names]
+    held["hit"] = (sum(alone) / len(alone) > 0.5).astype(float) == held.label
+    got = {r.dataset: r.accuracy for r in job(spark, mid_dir).collect()}
+    assert got == pytest.approx(held.groupby("category").hit.mean().to_dict())
+
+
+def test_topic_ratings(spark, mid_dir):
+    got = tm.music_topic_ratings(spark, mid_dir).toPandas()
+    assert len(got) == 10 * got.category.nunique() == 20
+    assert got.groupby("topic").terms.agg(lambda t: len(set(map(tuple, t)))).eq(1).all()
+    inferred = tm.digital_music_topic_inference(spark, mid_dir).where("topic IS NOT NULL").count()
+    assert inferred in got.groupby("category").reviews.sum().tolist()
+    assert got[got.rated == 0].avg_rating.isna().all() and got.negative_share.dropna().between(0, 1).all()

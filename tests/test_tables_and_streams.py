@@ -6,6 +6,7 @@ import time
 
 import pytest
 
+from revlens.plans import landing
 from revlens.plans import member_votes as mv
 from revlens.plans import review_stats as rs
 from revlens.plans import review_tables as rt
@@ -17,6 +18,7 @@ CASES = [
     (rt.merge_review_deliveries, rt.MERGE_REVIEW_DELIVERIES_SQL),
     (rt.extract_training_reviews, rt.EXTRACT_TRAINING_REVIEWS_SQL),
     (jobs.streaming_review_ingest, rt.MERGE_REVIEW_DELIVERIES_SQL),
+    (rt.update_review_table, rt.UPDATE_REVIEW_TABLE_SQL),
 ]
 
 
@@ -33,6 +35,14 @@ def test_reruns_change_nothing(spark, odd_dir):
     assert a == b and m1 == m2
 
 
+def test_landed_reviews_enter_the_review_table_once(spark, mid_dir):
+    landed = {r.review_id for r in landing.ingest_review_files(spark, mid_dir).collect() if r.review_id is not None}
+    first = rt.update_review_table(spark, mid_dir).toPandas()
+    assert landed and landed <= set(first.review_id) and first.review_id.is_unique
+    again = rt.update_review_table(spark, mid_dir).toPandas()
+    assert rows(first, list(first.columns)) == rows(again, list(again.columns))
+
+
 def test_streaming_stats_equal_batch(spark, odd_dir):
     got = jobs.streaming_category_rating_stats(spark, odd_dir).toPandas()
     cur = duck(odd_dir).execute(rs.CATEGORY_AVG_RATING_SQL).df()

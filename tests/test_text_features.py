@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+from functools import cache
+
 import pytest
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
-from revlens.operators import text_profile
+from revlens.functions.split import is_training
+from revlens.operators import features, text_profile
 from revlens.plans import text_features as tf
+from revlens.plans.inputs import category_rows
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -79,7 +85,6 @@ def test_collocations_find_planted_phrase(spark):
 
 
 def _brute_force_collocations(docs, stops, threshold):
-    import math
     import re
     stopset = {s.lower() for s in stops}
     unigrams, pairs, totals = {}, {}, {}
@@ -132,3 +137,17 @@ def test_collocations_match_brute_force(spark):
     assert set(got) == set(want) and want
     for k in want:
         assert abs(got[k] - want[k]) < 1e-9 * max(1.0, abs(want[k]))
+
+
+def test_tfidf_weights_computed_by_hand(spark, odd_dir):
+    words = {r.review_id: r.words for r in tf.remove_review_stop_words(spark, odd_dir).collect()}
+    reviews = category_rows(spark, odd_dir, "train").select("category", "review_id", is_training("review_id").alias("t")).collect()
+    bucket = cache(features.hashing_tf("words", "tf").indexOf)
+    counts = {(r.category, r.review_id): Counter(map(bucket, words[r.review_id])) for r in reviews}
+    n_docs = Counter(r.category for r in reviews if r.t)
+    df = Counter((r.category, b) for r in reviews if r.t for b in counts[r.category, r.review_id])
+    want = {(c, i, b): n * math.log((n_docs[c] + 1) / (df[c, b] + 1)) for (c, i), own in counts.items() if n_docs[c]
+            for b, n in own.items()}
+    got = {(r.category, r.review_id, r.bucket): r.weight for r in tf.tfidf_vectors(spark, odd_dir).collect()}
+    assert got and set(got) == {k for k, w in want.items() if w}
+    assert all(math.isclose(w, want[k], abs_tol=1e-9) for k, w in got.items())
