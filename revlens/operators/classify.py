@@ -157,6 +157,17 @@ def holdout_accuracy(models: dict[str, PipelineModel], staged: DataFrame) -> Dat
                                  "model string, dataset string, accuracy double")
 
 
+def accuracy_by_category(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """(dataset, reviews, majority, accuracy) of one model on the rows of each category.
+
+    ``majority`` is the share of the more frequent label, which a model has to beat.
+    """
+    negative, n = F.count_if(F.col("label") == 1.0), F.count("*")
+    return model.transform(rows).groupBy(F.col("category").alias("dataset")).agg(
+        n.alias("reviews"), (F.greatest(negative, n - negative) / n).alias("majority"),
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
+
+
 def _same_params(a, b) -> bool:
     def params(stage):
         return {p.name: stage.getOrDefault(p) for p in stage.params if stage.isDefined(p)}

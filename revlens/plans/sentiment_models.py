@@ -8,6 +8,8 @@ category and algorithm, and later jobs load them instead of refitting.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -92,6 +94,26 @@ def lr_category_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _category_report(spark, tables_dir, "lr")
 
 
+def pooled_sentiment_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One model per algorithm, trained on all training categories together; its accuracy on every category's holdout.
+
+    Shows whether separate category models and their vote are worth keeping.
+    Unseen categories are scored, never trained on. The label cutoff is 3 for
+    both algorithms, so both are judged on the same labels. The models are
+    stored with their feature stages.
+    """
+    train = labelled_rows(spark, tables_dir, "train", "lr")
+    unseen = labelled_rows(spark, tables_dir, "unseen", "lr").where(~F.col("is_train"))
+    rows = train.union(unseen).select("category", "review_body", "label", "is_train")
+    staged = classify.stage_rows(rows, workspace(spark, tables_dir, "staging", "pooled_rows"))
+    corpus, words = staged.where("is_train").select("review_body", "label"), stops(spark, tables_dir)
+    models = {a: classify.sentiment_pipeline(a, words).fit(corpus) for a in classify.ALGORITHMS}
+    classify.save_models(models, _model_dir(spark, tables_dir, "pooled"))
+    reports = [classify.accuracy_by_category(m, staged.where("NOT is_train")).select(F.lit(a).alias("algorithm"), "*")
+               for a, m in models.items()]
+    return reduce(DataFrame.union, reports)
+
+
 def _vote_report(spark: SparkSession, tables_dir: str, algorithm: str, orders: list[int], role: str,
                  category_cutoff: bool) -> DataFrame:
     names = members_by_order(load(spark, tables_dir, "categories"), orders)

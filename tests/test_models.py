@@ -43,6 +43,25 @@ def test_category_models_beat_majority(spark, large_dir, mid_dir, algorithm):
         assert r.accuracy > base[r.dataset], (r.dataset, r.accuracy, base[r.dataset])
 
 
+def test_pooled_models_against_stored_copy(spark, mid_dir):
+    got = {(r.algorithm, r.dataset): r for r in sm.pooled_sentiment_models(spark, mid_dir).collect()}
+    holdout = sm.labelled_rows(spark, mid_dir, "train", "lr").union(sm.labelled_rows(spark, mid_dir, "unseen", "lr"))
+    holdout = holdout.where(~F.col("is_train"))
+    stored = classify.load_models(sm._model_dir(spark, mid_dir, "pooled"), ["nb", "lr"])
+    for algorithm, model in stored.items():
+        scored = model.transform(holdout).select("category", "label", "prediction").toPandas()
+        assert {d for a, d in got if a == algorithm} == set(scored["category"])
+        for category, rows in scored.groupby("category"):
+            r = got[algorithm, category]
+            assert r.reviews == len(rows)
+            assert r.majority == pytest.approx(rows["label"].value_counts().max() / len(rows))
+            assert r.accuracy == pytest.approx((rows["label"] == rows["prediction"]).mean())
+    # Over all categories together there are enough rows to beat the more frequent label.
+    for algorithm in stored:
+        own = [r for (a, _), r in got.items() if a == algorithm]
+        assert sum(r.accuracy * r.reviews for r in own) > sum(r.majority * r.reviews for r in own)
+
+
 def test_vote_reports(spark, mid_dir):
     for job, n in [(sm.nb_ensemble_holdout_report, 8), (sm.nb_unseen_category_report, 2),
                    (sm.lr_ensemble_holdout_report, 8), (sm.lr_unseen_category_report, 2)]:
