@@ -25,7 +25,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document, the one with the smallest id, of each group of near duplicates."""
+    """Keeps one document, the one with the smallest id, of each group of near duplicates.
+
+    Rows that share the kept id all stay, and so do rows without an id.
+    """
     groups = simhash.near_duplicates(docs)
     copies = groups.where("component_id <> doc_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
