@@ -6,7 +6,7 @@ decoding is Viterbi over a padded batch of sequences.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 
@@ -25,7 +25,7 @@ class ChainModel:
         self.weights = np.zeros((len(self.index), len(self.labels)))
         self.steps = np.zeros((len(self.labels), len(self.labels)))
 
-    def scores(self, tokens: Sequence[Sequence[str]]) -> np.ndarray:
+    def scores(self, tokens: Iterable[Sequence[str]]) -> np.ndarray:
         """Score of each label for each token alone; unknown features say nothing."""
         return np.array([self.weights[[self.index[f] for f in token if f in self.index]].sum(axis=0) for token in tokens])
 
@@ -59,14 +59,15 @@ class ChainModel:
             self.steps += rate * grad_s / np.sqrt(seen_s)
         return self
 
-    def decode(self, sequences: list[list[list[str]]]) -> list[list[str]]:
+    def decode(self, sequences: Sequence[Iterable[Sequence[str]]]) -> list[list[str]]:
         """The most likely labels of each sequence, all sequences at once."""
         if not sequences:
             return []
-        size = np.array([len(s) for s in sequences])
+        alone = [self.scores(tokens) for tokens in sequences]
+        size = np.array([len(s) for s in alone])
         own = np.zeros((len(sequences), size.max(), len(self.labels)))
-        for k, tokens in enumerate(sequences):
-            own[k, : len(tokens)] = self.scores(tokens)
+        for k, scores in enumerate(alone):
+            own[k, : len(scores)] = scores
         best, came = own[:, 0], np.zeros(own.shape, dtype=np.int64)
         for t in range(1, own.shape[1]):
             ways = best[:, :, None] + self.steps

@@ -3,15 +3,18 @@
 Patterns find e-mail addresses, IP addresses, card numbers and international
 phone numbers. A conditional random field over word shapes, trained from the
 small labelled table below, adds what is written otherwise (phone numbers
-without a country code, spelled-out addresses) where no pattern matched.
+without a country code, spelled-out addresses) where no pattern matched. It
+reads every word of each line with enough digits for a phone number or with an
+at sign in any of its spellings; no other line can hold a span it may report.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +43,22 @@ write to [email jane.roe(at)example.org] soon
 mail [email sam_poe[at]example.com] for details
 send it to [email kim@localhost] please
 email [email lee(at)mail.example.net] or call
+call [phone (555) 010 - 4482] for a table
+my number is [phone 555 - 010 - 6613] now
+ring [phone 555 - 0172] before ten
+reach her on [phone ( 212 ) 555 0163] today
+numbers are [phone 555-0121] or [phone 555-0190] here
+mail [email tom (at) example.org] for details
+write to [email ann [AT] example.com] soon
+send it to [email bob_lee (at) mail (dot) example (dot) net] please
+email [email eve @ example.com] or call
+write to [email ida at example dot com] soon
+my address is [email max dot roe at example dot org] now
+contact [email uma AT mail DOT example DOT net] with questions
+reach him under [email lia at example.org] today
+[email ben at example dot net] is my address
+[email sue at example dot com]
+or try [email gus at example.net] instead
 the years 1998 and 2004 were dry
 in 2013 we sold 12,500 units
 page 112 of volume 3
@@ -65,6 +84,17 @@ born 04/05/1981 in spring
 lines 100-250 were cut
 model 555-x is new
 row 12 34 56 78 of the table
+open 1998 - 2004 and 2010 - 2013 only
+pages 100 - 250 and 300 - 420 were cut
+the score was 21 - 14 and then 35 - 28 at half time
+look at the dot on the map
+she stared at a dot in the sky
+he aimed at one dot after another
+read more at example.com every day
+find us at www.example.org or in town
+the files are at example.net for now
+we met at noon.Then it rained
+sold @ 20 euros each
 """.strip().splitlines()
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -72,8 +102,21 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_TOKEN = re.compile(r"[^ \t-\r]+")
-_SIGN = re.compile(r"[0-9@]|[(\[]at[)\]]")
+_OPEN, _CLOSE = r"[(\[{<][ \t]*", r"[ \t]*[)\]}>]"
+# Every address has one of these: an at sign, the word in brackets, or the bare word before a name with a dot.
+_AT = rf"@|{_OPEN}at{_CLOSE}"
+_AT_NAME = rf"\bat[ \t]+[^\s.(\[{{<]+(?:\.|[ \t]+(?:\.|dot)[ \t]+|[ \t]*{_OPEN}dot{_CLOSE}[ \t]*)[^\s.]"
+_SIGN = rf"(?i)[0-9]|{_AT}|{_AT_NAME}"
+_SIGNS = re.compile(_SIGN)
+_ADDRESS = re.compile(rf"(?i){_AT}|{_AT_NAME}")
+_WHOLE_ADDRESS = re.compile(rf"(?i)\w[ \t]*(?:{_AT})[ \t]*\w|\w[ \t]+{_AT_NAME}")
+# Words between white space. Marks that stand alone in a number belong to it, as do spaces within brackets.
+_WORD = re.compile(rf"(?i)(?:{_OPEN}(?:at|dot){_CLOSE}|\([ \t]+(?=[0-9])|(?<=[0-9])[ \t]+\)"
+                   r"|(?<=[0-9)])[ \t]+[-‐-―−./]+[ \t]+(?=[0-9(])|[^ \t-\r])+")
+_ROLES = {"@": "@", "at": "at", "(at)": "(at)", "dot": "dot", ".": "dot", "(dot)": "(dot)"}
+_ROUND = str.maketrans("[{<]}>", "((()))")
+PHONE_DIGITS = range(7, 16)
+BLOCK_CHARS = 1 << 19  # text whose words the model labels at once
 
 
 def passes_luhn(digits: str) -> bool:
@@ -116,35 +159,26 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def shape(word: str) -> str:
-    """A word's shape: digits as their number, letters as x, other characters as they are."""
+    """A word's shape: digits as their number, letters as x, dashes as one kind, other characters as they are."""
     out = re.sub(r"[0-9]+", lambda m: f"<{min(len(m[0]), 9)}>", word)
-    return re.sub(r"[^\W0-9_]+", "x", out)
+    return re.sub(r"[‐-―−]", "-", re.sub(r"[^\W0-9_]+", "x", out))
 
 
-def features(words: list[str], i: int) -> list[str]:
-    """What the model sees of a word: its shape, those beside it, and the word before."""
-    word = words[i].strip(",;:!?\"'")
-    digits = sum(map(str.isdigit, word))
-    before = words[i - 1].strip(",;:!?\"'").lower() if i else "^"
-    after = shape(words[i + 1]) if i + 1 < len(words) else "$"
-    return ["bias", "shape=" + shape(word), "before=" + (before if before.isalpha() else shape(before)), "after=" + after,
-            f"digits={min(digits, 12)}", f"marks={''.join(sorted(set(word) & set('@.()[]-+/:$%')))}"]
+def _plain(word: str) -> str:
+    """A word in lower case with round brackets only, without spaces inside and punctuation around it."""
+    word = re.sub(r"[ \t]+", "", word).lower().translate(_ROUND)
+    return word if word in _ROLES else word.lstrip(",;:!?\"'").rstrip(".,;:!?\"'")
 
 
-def _signed(word: str) -> bool:
-    return bool(_SIGN.search(word))
-
-
-def _runs(words: list[str]) -> list[tuple[int, int]]:
-    """Stretches of words with a digit or an at sign. Only those can be personal data here, so each is decoded alone."""
-    out, start = [], None
-    for i, word in enumerate([*words, ""]):
-        if _signed(word):
-            start = i if start is None else start
-        elif start is not None:
-            out.append((start, i))
-            start = None
-    return out
+def features(words: list[str]) -> Iterator[list[str]]:
+    """What the model sees of each word: itself, its shape, and the words around it."""
+    plain = [_plain(word) for word in words]
+    roles = ["^"] * 3 + [_ROLES.get(word) or shape(word) for word in plain] + ["$"] * 3
+    for i, word in enumerate(plain):
+        before = plain[i - 1] if i else "^"
+        yield ["bias", f"word={word if word.isalpha() else ''}", f"before={before if before.isalpha() else roles[i + 2]}",
+               f"digits={min(sum(map(str.isdigit, word)), 12)}", f"marks={''.join(sorted(set(word) & set('@.()[]-+/:$%')))}",
+               *(f"{k - 3}={roles[i + k]}" for k in range(7))]
 
 
 @lru_cache(maxsize=4)
@@ -152,59 +186,67 @@ def train(examples: tuple[str, ...] = tuple(EXAMPLES)) -> ChainModel:
     """Fits the model to examples with marked personal data."""
     sequences = []
     for line in examples:
-        words, labels, kind = [], [], "other"
-        for part in line.split():
-            opened = re.fullmatch(r"\[(email|phone|ip|card)", part)
-            if opened:
-                kind = opened[1]
-                continue
-            closes = kind != "other" and part.endswith("]") and part.count("]") > part.count("[")
-            words.append(part[:-1] if closes else part)
-            labels.append(kind)
-            kind = "other" if closes else kind
-        sequences += [([features(words, i) for i in range(a, b)], labels[a:b]) for a, b in _runs(words)]
+        text, marked, done = "", [], 0
+        for m in re.finditer(r"\[(email|phone) ((?:\[[^]]*\]|[^]])*)\]", line):
+            text += line[done: m.start()]
+            marked.append((len(text), m[1]))
+            text, done = text + m[2], m.end()
+            marked.append((len(text), "other"))
+        text += line[done:]
+        words = list(_WORD.finditer(text))
+        labels = [next((kind for at, kind in reversed(marked) if at <= m.start()), "other") for m in words]
+        sequences.append((list(features([m[0] for m in words])), labels))
     names = {f for tokens, _ in sequences for token in tokens for f in token}
     return ChainModel(["other", "email", "phone"], names).fit(sequences)
 
 
 def _plausible(kind: str, span: str) -> bool:
-    digits = sum(map(str.isdigit, span))
-    return 7 <= digits <= 15 if kind == "phone" else bool(re.search(r"\w(@|[(\[]at[)\]])\w", span))
+    return sum(map(str.isdigit, span)) in PHONE_DIGITS if kind == "phone" else bool(_WHOLE_ADDRESS.search(span))
+
+
+def _lines(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each line that can hold a plausible span."""
+    end = 0
+    for sign in _SIGNS.finditer(text):
+        if sign.start() < end:
+            continue
+        start = text.rfind("\n", end, sign.start()) + 1 or end
+        end = text.find("\n", sign.start())
+        end = len(text) if end < 0 else end
+        if sum(map(str.isdigit, text[start:end])) >= PHONE_DIGITS[0] or _ADDRESS.search(text, start, end):
+            yield start, end
+
+
+def _labelled_spans(text: str, words: list[tuple[int, int]], labels: list[str],
+                    known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
+    """Plausible spans of equally labelled words, apart from the known ones. Numbers in a row that are too long for one count singly."""
+    known = [(s, e) for s, _, e in known if s < words[-1][1] and e > words[0][0]]
+    labels = ["other" if any(s < b and e > a for s, e in known) else label for (a, b), label in zip(words, labels)]
+    for label, group in groupby(range(len(words)), key=labels.__getitem__):
+        if label == "other":
+            continue
+        own = [words[i] for i in group]
+        whole = (own[0][0], own[-1][1])
+        for start, end in [whole] if _plausible(label, text[slice(*whole)]) else own:
+            end = start + len(text[start:end].rstrip(".,;:!?\"'"))
+            if _plausible(label, text[start:end]):
+                yield start, KINDS.index(label), end
 
 
 def personal_spans(text: list[str], model: ChainModel) -> list[list[tuple[int, int, int]]]:
     """Spans (start, kind, end) of each text: the patterns' and, apart from those, the model's."""
-    out, runs, where = [], [], []
-    for k, own in enumerate(text):
-        found = pattern_spans(own) if _SIGN.search(own) else []
-        out.append(found)
-        last = -1
-        for sign in _SIGN.finditer(own):
-            if sign.start() < last:
-                continue
-            # The line's words around the sign: enough context for the features.
-            lo = own.rfind("\n", max(0, last), sign.start()) + 1 or max(0, last)
-            hi = own.find("\n", sign.start())
-            last = len(own) if hi < 0 else hi
-            tokens = [(m.start(), m.end()) for m in _TOKEN.finditer(own, lo, last)]
-            words = [own[a:b] for a, b in tokens]
-            for a, b in _runs(words):
-                runs.append([features(words, i) for i in range(a, b)])
-                where.append((k, tokens[a:b]))
-    for (k, tokens), labels in zip(where, model.decode(runs)):
-        i = 0
-        while i < len(labels):
-            j = i + 1
-            while j < len(labels) and labels[j] == labels[i]:
-                j += 1
-            start, end = tokens[i][0], tokens[j - 1][1]
-            while end > start and text[k][end - 1] in ".,;:!?\"'":
-                end -= 1
-            if labels[i] != "other" and _plausible(labels[i], text[k][start:end]) and not any(
-                    s < end and e > start for s, _, e in out[k]):
-                out[k].append((start, KINDS.index(labels[i]), end))
-            i = j
-    return [sorted(x) for x in out]
+    exact = [pattern_spans(own) for own in text]
+    out = [list(found) for found in exact]
+    # Lines of like length go together, as the model pads them to the longest.
+    lines = sorted(((b - a, k, a, b) for k, own in enumerate(text) for a, b in _lines(own)), reverse=True)
+    while lines:
+        n = max(1, BLOCK_CHARS // lines[0][0])
+        block, lines = lines[:n], lines[n:]
+        words = [[m.span() for m in _WORD.finditer(text[k], a, b)] for _, k, a, b in block]
+        labels = model.decode([features([text[k][a:b] for a, b in own]) for (_, k, _, _), own in zip(block, words)])
+        for (_, k, _, _), own, found in zip(block, words, labels):
+            out[k] += _labelled_spans(text[k], own, found, exact[k])
+    return [sorted(found) for found in out]
 
 
 def span_list(spans: list[tuple[int, int, int]]) -> str:
@@ -213,8 +255,8 @@ def span_list(spans: list[tuple[int, int, int]]) -> str:
 
 
 def _by_text(batch: pa.RecordBatch) -> tuple[list[int], list[str]]:
-    """The few texts that can hold personal data at all: those with a digit or an at sign."""
-    there = pc.match_substring_regex(batch["text"], r"[0-9@]|[(\[]at[)\]]").to_numpy(zero_copy_only=False)
+    """The few texts that can hold personal data at all: those with a digit or an at sign in any spelling."""
+    there = pc.match_substring_regex(batch["text"], _SIGN).to_numpy(zero_copy_only=False)
     rows = np.flatnonzero(there)
     return rows.tolist(), batch["text"].take(pa.array(rows)).to_pylist()
 
