@@ -1,8 +1,9 @@
 """Secrets in texts: known forms by pattern, unknown ones by character statistics.
 
 Two Markov models of neighbouring characters, one of random strings and one of
-ordinary identifiers, are compared by their log-likelihood ratio; a long token
-that reads like a random string is reported. Everything runs as DataFrame
+ordinary identifiers, are compared by their log-likelihood ratio; a token that
+reads like a random string is reported, whatever characters it is made of. The
+ratio adds up along the token, so short ones need clearer signs. Everything runs as DataFrame
 expressions: matches are cut out with regular expressions, and their places
 follow from the lengths of the text between them by a running sum.
 """
@@ -23,25 +24,32 @@ PATTERNS = {
     "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
-    "random": (r"[A-Za-z0-9+/_=-]{20,}", 0, 20),
+    "random": (r"[A-Za-z0-9+/_=-]{8,}", 0, 8),  # below that, too few pairs to tell a random string from a word
 }
 KINDS = list(PATTERNS)
 BASE_KINDS = KINDS[:-1]
 CODES = 128  # the models cover ASCII
+# Passes nearly all random strings of 12 characters and more, and no ordinary word of the sample documents.
+THRESHOLD = 12.0
 
 
 def identifier_samples(docs: DataFrame, rows: int = 20_000) -> DataFrame:
     """Labelled samples (``sample``, ``is_random``) for the two models, from about ``rows`` documents.
 
-    Ordinary samples are long words of the documents; random ones are digests
-    of their ids, written in hexadecimal and in base 64.
+    Ordinary samples are all long words of these documents, with numbers in them set
+    apart by punctuation, and plain numbers; random ones are digests of the
+    documents' ids, written in hexadecimal and in base 64.
     """
     share = min(1.0, rows / max(1, docs.count()))
     some = texts(docs).where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < int(share * (1 << 40)))
     digest = F.sha2(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), 256)
     random = some.select(F.explode(F.array(digest, F.base64(F.unhex(digest)))).alias("sample"), F.lit(True).alias("is_random"))
-    words = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9_-])[A-Za-z_-]{8,}(?![A-Za-z0-9_-])"), F.lit(0))
-    return some.select(F.explode(F.slice(words, 1, 50)).alias("sample"), F.lit(False).alias("is_random")).union(random)
+    part = "(?:[A-Za-z]++|[0-9]++)"
+    words = F.regexp_extract_all("text", F.lit(f"(?<![A-Za-z0-9+/_=-]){part}(?:[+/_=-]++{part})*+(?![A-Za-z0-9+/_=-])"), F.lit(0))
+    words = F.filter(words, lambda w: F.length(w) >= PATTERNS["random"][2])
+    number = F.abs(F.xxhash64("doc_id")).cast("string")
+    ordinary = some.select(F.explode(F.concat(words, F.array(number))).alias("sample"), F.lit(False).alias("is_random"))
+    return ordinary.union(random)
 
 
 def train_markov(samples: DataFrame, smoothing: float = 0.5) -> np.ndarray:
@@ -61,42 +69,49 @@ def train_markov(samples: DataFrame, smoothing: float = 0.5) -> np.ndarray:
 
 
 def likelihood_ratio(token: Column, ratios: np.ndarray) -> Column:
-    """Mean log-likelihood ratio per character pair of an ASCII token; above 0 it reads like a random string."""
+    """Log-likelihood ratio of an ASCII token: the further above 0, the surer it is a random string."""
     table = F.lit(ratios)
     codes = F.transform(F.split(token, "(?!^)"), F.ascii)
-    steps = F.zip_with(F.slice(codes, F.lit(1), F.size(codes) - 1), F.slice(codes, F.lit(2), F.size(codes) - 1),
-                       lambda a, b: F.element_at(table, a * CODES + b + 1))
-    return F.aggregate(steps, F.lit(0.0), lambda total, x: total + x) / (F.length(token) - 1)
+    start = F.struct(F.lit(0.0).alias("total"), F.lit(None).cast("int").alias("last"))
+    return F.aggregate(codes, start, lambda x, b: F.struct(
+        (x["total"] + F.coalesce(F.element_at(table, x["last"] * CODES + b + 1), F.lit(0.0))).alias("total"), b.alias("last")),
+        lambda x: x["total"])
 
 
-def _matches(kind: str, ratios: np.ndarray, threshold: float) -> Column:
+def _random_tokens(ratios: np.ndarray, threshold: float) -> Column:
+    """A pattern for just those tokens of a text that read like random strings; null if there are none."""
+    tokens = F.array_distinct(F.regexp_extract_all("text", F.lit(PATTERNS["random"][0]), F.lit(0)))
+    found = F.filter(tokens, lambda x: likelihood_ratio(x, ratios) > threshold)
+    return F.concat(F.lit(r"(?<![A-Za-z0-9+/_=-])(?:\Q"), F.array_join(F.nullif(found, F.array().cast("array<string>")), r"\E|\Q"),
+                    F.lit(r"\E)(?![A-Za-z0-9+/_=-])"))
+
+
+def _matches(kind: str) -> Column:
     """All matches of a pattern in order: text length before each, its own length, and whether it counts."""
     pattern, group, least = PATTERNS[kind]
+    pattern = F.col("random_tokens") if kind == "random" else F.lit(pattern)
     text = F.col("text")
     found = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
-                         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
-                         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
+                         F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
+                         F.regexp_extract_all(text, pattern, F.lit(group)).alias("value"))
 
     def row(x: Column, i: Column) -> Column:
-        counts = F.length(x["value"]) >= least
-        if kind == "random":
-            counts = x["match"].rlike("[0-9]") & (likelihood_ratio(x["match"], ratios) > threshold)
         return F.struct(F.lit(KINDS.index(kind)).alias("kind"), i.alias("i"), F.length(x["gap"]).alias("gap"),
-                        F.length(x["match"]).alias("size"), counts.alias("counts"))
+                        F.length(x["match"]).alias("size"), (F.length(x["value"]) >= least).alias("counts"))
 
     rows = F.filter(F.transform(found, row), lambda x: x["size"].isNotNull())
-    return F.when(text.rlike(pattern), rows).otherwise(F.array())
+    return F.when(F.regexp_like(text, pattern), rows).otherwise(F.array())
 
 
-def secret_spans(docs: DataFrame, ratios: np.ndarray, threshold: float = 0.5) -> DataFrame:
+def secret_spans(docs: DataFrame, ratios: np.ndarray, threshold: float = THRESHOLD) -> DataFrame:
     """One row per document with its spans: (``start``, ``kind``, ``end``) in characters, the end excluded.
 
     Spans are ordered by start, then kind. A random token that overlaps a span
     of a known form is left out. A missing text counts as empty; repeated rows
     and rows without an id each get a row of their own.
     """
-    found = F.concat(*(_matches(kind, ratios, threshold) for kind in KINDS))
-    rows = texts(docs).withColumn("row", F.monotonically_increasing_id())
+    found = F.concat(*map(_matches, KINDS))
+    rows = texts(docs).withColumn("row", F.monotonically_increasing_id()).withColumn("random_tokens", _random_tokens(ratios, threshold))
     rows = rows.select("doc_id", "row", F.explode_outer(found).alias("m")).select("doc_id", "row", "m.*").repartition("row")
     place = Window.partitionBy("row", "kind").orderBy("i")
     rows = rows.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(place)).withColumn("start", F.col("end") - F.col("size"))
@@ -117,7 +132,7 @@ def span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["start"], s["end"])), ",")
 
 
-def secret_report(docs: DataFrame, ratios: np.ndarray, threshold: float = 0.5) -> DataFrame:
+def secret_report(docs: DataFrame, ratios: np.ndarray, threshold: float = THRESHOLD) -> DataFrame:
     """Per document the number of spans of each known form, a digest of those, and all spans as text."""
     found = secret_spans(docs, ratios, threshold)
     known = F.filter("spans", lambda s: s["kind"] < len(BASE_KINDS))
