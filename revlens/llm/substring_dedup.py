@@ -9,7 +9,10 @@ by deep-shallow sorting, and common prefixes of neighbours tell which strings
 of ``LENGTH`` bytes are equal.
 
 Documents are dealt to parts of bounded size; what parts exchange are anchors
-and, once per part however often it stands there, the text around them.
+and, once per part however often it stands there, the text around them. The
+text around one anchor is sorted in one task. An anchor that stands in very
+many places has too much of it, so there each string of ``LENGTH`` bytes is
+matched on its own, by a 128-bit digest that also says which task matches it.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ LENGTH = 200
 ANCHOR = 32
 PART_BYTES = 8 << 20
 CHUNK_BYTES = 1 << 20
+COMMON = 2_000  # places of an anchor beyond which its strings are matched singly
 
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93)]
 _LOW = np.uint64(0xFFFFFFFF)
@@ -91,6 +95,43 @@ def _context_key(data: np.ndarray, place: int, first: int, last: int, length: in
     return xxhash.xxh64_intdigest(around, place - first), around
 
 
+def _totals(codes: list[np.ndarray], times: list[np.ndarray]) -> list[np.ndarray]:
+    """How often each code stands in all arrays together."""
+    _, same = np.unique(np.concatenate(codes), return_inverse=True)
+    return np.split(np.bincount(same, np.concatenate(times))[same], np.cumsum([len(c) for c in codes])[:-1])
+
+
+def _dealt(codes: np.ndarray, times: np.ndarray, buckets: np.ndarray, part: int) -> dict[str, pa.Array]:
+    """Codes of a part and how often they stand there, packed into one row for each bucket."""
+    order = np.argsort(buckets, kind="stable")
+    groups = [g for g in np.split(order, np.flatnonzero(np.diff(buckets[order])) + 1) if len(g)]
+    times = np.minimum(times, np.iinfo(np.uint16).max).astype(np.uint16)
+    return {"bucket": pa.array([buckets[g[0]] for g in groups], pa.int64()), "part": pa.array([part] * len(groups), pa.int64()),
+            "codes": pa.array([codes[g].tobytes() for g in groups], pa.binary()),
+            "code_times": pa.array([times[g].tobytes() for g in groups], pa.binary())}
+
+
+def _filled(table: pa.Table, schema: pa.Schema) -> pa.Table:
+    """The table with all columns of the schema; those it lacks are null."""
+    return pa.table([table[f.name].cast(f.type) if f.name in table.column_names else pa.nulls(len(table), f.type) for f in schema],
+                    schema=schema)
+
+
+def _unpacked(column: pa.ChunkedArray, kind: str) -> list[np.ndarray]:
+    return [np.frombuffer(x, dtype=kind) for x in column.to_pylist()]
+
+
+def _digests(around: bytes, length: int) -> bytes:
+    """Digests of all strings of ``length`` bytes in the text around an anchor, end to end."""
+    return b"".join(xxhash.xxh3_128_digest(around[i: i + length]) for i in range(len(around) - length + 1))
+
+
+def _among(digests: bytes, known: np.ndarray) -> np.ndarray:
+    """Which digests are among the known ones, which are sorted."""
+    own = np.frombuffer(digests, dtype="V16")
+    return known[np.minimum(np.searchsorted(known, own), len(known) - 1)] == own if len(known) else np.zeros(len(own), dtype=bool)
+
+
 def repeated_strings(before: list[bytes], after: list[bytes], times: np.ndarray, length: int) -> list[np.ndarray]:
     """Which strings around each anchor occur twice or more.
 
@@ -139,6 +180,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, keep_bytes: bool = Fal
     rows = texts(docs)
     parts = -(-(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // PART_BYTES)
     kind = dict(rows.dtypes)["doc_id"]
+    common = COMMON
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,57 +195,83 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, keep_bytes: bool = Fal
     def list_anchors(table: pa.Table) -> pa.Table:
         found = np.concatenate([anchor_runs(data, ends, length)[0] for data, ends, _ in _chunks(table)])
         found, times = np.unique(found, return_counts=True)
-        bucket = (found % np.uint64(parts)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
-        cuts = np.flatnonzero(np.diff(bucket[order])) + 1
-        groups = [g for g in np.split(order, cuts) if len(g)]
-        return pa.table({"bucket": pa.array([bucket[g[0]] for g in groups], pa.int64()),
-                         "part": pa.array([table["part"][0].as_py()] * len(groups), pa.int64()),
-                         "anchors": pa.array([found[g].tobytes() for g in groups], pa.binary()),
-                         "twice": pa.array([np.packbits(times[g] > 1).tobytes() for g in groups], pa.binary())})
+        return pa.table(_dealt(found, times, (found % np.uint64(parts)).astype(np.int64), table["part"][0].as_py()))
 
     def match_anchors(table: pa.Table) -> pa.Table:
-        own = [np.frombuffer(a, dtype=np.uint64) for a in table["anchors"].to_pylist()]
-        twice = [np.unpackbits(np.frombuffer(t, dtype=np.uint8), count=len(a)) for a, t in zip(own, table["twice"].to_pylist())]
-        _, same = np.unique(np.concatenate(own), return_inverse=True)
-        again = np.bincount(same, 1 + np.concatenate(twice))[same] > 1
-        kept = [a[x] for a, x in zip(own, np.split(again, np.cumsum([len(a) for a in own])[:-1]))]
-        return pa.table({"part": table["part"], "anchors": pa.array([k.tobytes() for k in kept], pa.binary())})
+        own = _unpacked(table["codes"], "u8")
+        totals = _totals(own, _unpacked(table["code_times"], "u2"))
+        return pa.table({"part": table["part"],
+                         "anchors": pa.array([a[(t > 1) & (t <= common)].tobytes() for a, t in zip(own, totals)], pa.binary()),
+                         "common": pa.array([a[t > common].tobytes() for a, t in zip(own, totals)], pa.binary())})
 
     def cut_contexts(table: pa.Table, wanted: pa.Table) -> pa.Table:
-        repeated = np.frombuffer(b"".join(wanted["anchors"].to_pylist()), dtype=np.uint64)
+        repeated, often = (np.frombuffer(b"".join(wanted[c].to_pylist()), dtype=np.uint64) for c in ("anchors", "common"))
+        singly = set(often.tolist())
+        either = np.concatenate([repeated, often])
         found: dict[int, list] = {}
-        for data, ends, _ in _chunks(table) if len(repeated) else ():
+        for data, ends, _ in _chunks(table) if len(either) else ():
             anchors, place, first, last = anchor_runs(data, ends, length)
-            own = np.flatnonzero(np.isin(anchors, repeated))
+            own = np.flatnonzero(np.isin(anchors, either))
             for anchor, p, a, b in zip(*(x[own].tolist() for x in (anchors, place, first, last))):
                 key, around = _context_key(data, p, a, b, length)
                 if key in found:
                     found[key][-1] = 2
                 else:
-                    found[key] = [anchor % parts, around[: p - a], around[p - a:], 1]
+                    found[key] = [anchor, around[: p - a], around[p - a:], 1]
+        strings, string_times = [b""], [np.zeros(0, dtype=np.int64)]
+        for key in [k for k, context in found.items() if context[0] in singly]:
+            _, before, after, times = found.pop(key)
+            strings.append(_digests(before + after, length))
+            string_times.append(np.full(len(strings[-1]) // 16, times))
         columns = list(zip(*found.values())) or [[]] * 4
         part = table["part"][0].as_py() if len(table) else 0
-        return pa.table({"bucket": pa.array(columns[0], pa.int64()), "part": pa.array([part] * len(found), pa.int64()),
-                         "context": pa.array(np.array(list(found), dtype=np.uint64).view(np.int64)),
-                         "before": pa.array(columns[1], pa.binary()), "after": pa.array(columns[2], pa.binary()),
-                         "times": pa.array(columns[3], pa.int32())})
+        contexts = pa.table({"bucket": pa.array([anchor % parts for anchor in columns[0]], pa.int64()),
+                             "part": pa.array([part] * len(found), pa.int64()),
+                             "context": pa.array(np.array(list(found), dtype=np.uint64).view(np.int64)),
+                             "before": pa.array(columns[1], pa.binary()), "after": pa.array(columns[2], pa.binary()),
+                             "times": pa.array(columns[3], pa.int32())})
+        digests, same = np.unique(np.frombuffer(b"".join(strings), dtype="V16"), return_inverse=True)
+        buckets = (digests.view("u8")[::2] % np.uint64(parts)).astype(np.int64)
+        single = _dealt(digests, np.bincount(same, np.concatenate(string_times)), buckets, part)
+        # The part gets its common anchors back with the strings repeated there.
+        back = {"bucket": [part], "part": [part], "common": [often.tobytes()]} if len(digests) else {}
+        schema = pa.schema([*contexts.schema, ("codes", pa.binary()), ("code_times", pa.binary()), ("common", pa.binary())])
+        return pa.concat_tables([_filled(t, schema) for t in (contexts, pa.table(single), pa.table(back))])
 
     def sort_contexts(table: pa.Table) -> pa.Table:
-        found = repeated_strings(table["before"].to_pylist(), table["after"].to_pylist(), table["times"].to_numpy(), length)
-        some = pa.array([bool(f.any()) for f in found])
-        # No bits at all: every string of the run is repeated.
-        marks = pa.array([b"" if f.all() else np.packbits(f).tobytes() for f in found], pa.binary())
-        return pa.table({"part": table["part"], "context": table["context"], "marks": marks}).filter(some)
+        contexts, single, back = (table.filter(pc.is_valid(table[c])) for c in ("context", "codes", "common"))
+        schema = pa.schema([("part", pa.int64()), ("context", pa.int64()), ("marks", pa.binary()), ("strings", pa.binary()),
+                            ("common", pa.binary())])
+        out = [_filled(back.select(["part", "common"]), schema)]
+        if len(contexts):
+            found = repeated_strings(contexts["before"].to_pylist(), contexts["after"].to_pylist(), contexts["times"].to_numpy(), length)
+            some = pa.array([bool(f.any()) for f in found])
+            # No bits at all: every string of the run is repeated.
+            marks = pa.array([b"" if f.all() else np.packbits(f).tobytes() for f in found], pa.binary())
+            marked = pa.table({"part": contexts["part"], "context": contexts["context"], "marks": marks})
+            out.append(_filled(marked.filter(some), schema))
+        if len(single):
+            own = _unpacked(single["codes"], "V16")
+            totals = _totals(own, _unpacked(single["code_times"], "u2"))
+            strings = pa.array([d[t > 1].tobytes() for d, t in zip(own, totals)], pa.binary())
+            out.append(_filled(pa.table({"part": single["part"], "strings": strings}), schema))
+        return pa.concat_tables(out)
 
     def remove(table: pa.Table, marks: pa.Table) -> pa.Table:
-        known = dict(zip(marks["context"].to_numpy().view(np.uint64).tolist(), marks["marks"].to_pylist()))
+        sorted_ones = marks.filter(pc.is_valid(marks["context"]))
+        known = dict(zip(sorted_ones["context"].to_numpy().view(np.uint64).tolist(), sorted_ones["marks"].to_pylist()))
+        singly = {a for own in _unpacked(marks["common"].drop_null(), "u8") for a in own.tolist()}
+        repeated = np.sort(np.frombuffer(b"".join(marks["strings"].drop_null().to_pylist()), dtype="V16"))
         removed, spans, digests, kept = [], [], [], []
         for data, ends, _ in _chunks(table):
             change = np.zeros(len(data) + 1, dtype=np.int32)
-            anchors, place, first, last = anchor_runs(data, ends, length) if known else ((),) * 4
-            for p, a, b in zip(*(np.asarray(x).tolist() for x in (place, first, last))):
-                found = known.get(_context_key(data, p, a, b, length)[0])
+            anchors, place, first, last = anchor_runs(data, ends, length) if known or len(repeated) else ((),) * 4
+            for anchor, p, a, b in zip(*(np.asarray(x).tolist() for x in (anchors, place, first, last))):
+                key, around = _context_key(data, p, a, b, length)
+                if anchor in singly and key not in known:
+                    same = _among(_digests(around, length), repeated)
+                    known[key] = (b"" if same.all() else np.packbits(same).tobytes()) if same.any() else None
+                found = known.get(key)
                 if found is None:
                     continue
                 if found:
@@ -228,10 +296,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, keep_bytes: bool = Fal
         return pa.table(out | ({"kept": pa.array(kept, pa.binary())} if keep_bytes else {}))
 
     by_part = rows.groupBy("part")
-    anchors = by_part.applyInArrow(list_anchors, "bucket long, part long, anchors binary, twice binary")
-    repeated = anchors.groupBy("bucket").applyInArrow(match_anchors, "part long, anchors binary")
+    anchors = by_part.applyInArrow(list_anchors, "bucket long, part long, codes binary, code_times binary")
+    repeated = anchors.groupBy("bucket").applyInArrow(match_anchors, "part long, anchors binary, common binary")
     contexts = by_part.cogroup(repeated.groupBy("part")).applyInArrow(
-        cut_contexts, "bucket long, part long, context long, before binary, after binary, times int")
-    marks = contexts.groupBy("bucket").applyInArrow(sort_contexts, "part long, context long, marks binary")
+        cut_contexts, "bucket long, part long, context long, before binary, after binary, times int, "
+        "codes binary, code_times binary, common binary")
+    marks = contexts.groupBy("bucket").applyInArrow(
+        sort_contexts, "part long, context long, marks binary, strings binary, common binary")
     return by_part.cogroup(marks.groupBy("part")).applyInArrow(
         remove, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * keep_bytes)
