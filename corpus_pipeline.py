@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revlens.llm import decontamination, packing, pii, quality_rules, simhash
 from revlens.session import storage_root
@@ -25,13 +26,19 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document, the one with the smallest id, of each group of near duplicates.
+    """Keeps one row, the one with the smallest id, of each group of near duplicates.
 
-    Rows that share the kept id all stay, and so do rows without an id.
+    Rows are told apart by a key of their own, so ids may be missing or shared.
+    The key is stored with the rows, as it could come out differently if computed again.
     """
-    groups = simhash.near_duplicates(docs)
-    copies = groups.where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    path = f"{storage_root(spark)}/corpus/{uuid.uuid4().hex}/rows"
+    docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*docs.columns).alias("row")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = simhash.near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text")).select(
+        F.col("doc_id").alias("key"), F.col("component_id").alias("group"))
+    order = F.struct(F.col("row.doc_id").isNull().alias("no_id"), F.col("row.doc_id").alias("doc_id"), "key")
+    kept = groups.join(rows.select("key", order.alias("order")), "key").groupBy("group").agg(F.min("order")["key"].alias("key"))
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -75,3 +75,11 @@ def test_stages_return_documents_as_they_came(spark, tables, tmp_path, stage):
         found = dict(corpus_pipeline.STAGES)[stage](spark, table, str(tmp_path))
         assert found.columns == docs.columns
         assert found.count() <= table.count()
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark, tmp_path):
+    copied, other, lone = ("the quick brown fox jumps over the lazy dog " * 5, "rain fell on the harbour all night long " * 5,
+                           "seven old maps hung in the narrow hall " * 5)
+    rows = [(1, copied), (1, copied), (2, copied), (2, other), (None, lone), (None, lone)]
+    found = corpus_pipeline.keep_distinct(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([(1, copied), (2, other), (None, lone)], key=str)
