@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import decontamination, packing, pii, quality_rules, secrets, simhash, substring_dedup, token_counts
+from revlens.llm import (decontamination, fill_in_middle, histogram_packing, packing, pii, quality_rules, secrets, simhash,
+                         source_divergence, substring_dedup, token_counts)
 from revlens.llm.quality_classifier import fit_quality
 from revlens.llm.subwords import SubwordModel, score_texts
 from revlens.llm.toxicity import fit_toxicity
@@ -82,3 +83,22 @@ def repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups documents whose SimHash fingerprints differ in at most two bits."""
     return simhash.near_duplicates(load(spark, tables_dir, "documents"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compares the vocabulary of every source with that of the others and of the whole language."""
+    return source_divergence.divergence(load(spark, tables_dir, "documents"))
+
+
+def middle_last_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moves the middle of every document to its end; digests stand for the output and for the text restored from it."""
+    found = fill_in_middle.fill_in_middle(load(spark, tables_dir, "documents"))
+    restored = fill_in_middle.original_text(F.col("output"), F.col("form"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def pack_by_length(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Tokenizes all documents and packs them into 4,096-token sequences by the histogram of their lengths."""
+    pieces = histogram_packing.token_pieces(load(spark, tables_dir, "documents"), tokenizer or _tokenizer("word_bpe_49k.json"))
+    return histogram_packing.pack(pieces)

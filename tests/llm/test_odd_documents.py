@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from revlens.llm import (decontamination, packing, pii, quality_rules, secrets, simhash, substring_dedup, subwords,
-                         token_counts)
+from revlens.llm import (decontamination, fill_in_middle, histogram_packing, packing, pii, quality_rules, secrets, simhash,
+                         source_divergence, substring_dedup, subwords, token_counts)
 
 SCHEMA = ("doc_id long, text string, lang string, source string, n_chars long, kept boolean, score double, row int, "
           "part int, bits string, rank int, share int, spans string, item_id string")
@@ -36,6 +36,9 @@ OPERATORS = {
     "benchmark": decontamination.contamination,
     "personal data": lambda docs, items: pii.personal_data(docs),
     "substrings": lambda docs, items: substring_dedup.remove_repeats(docs),
+    "differences": lambda docs, items: source_divergence.divergence(docs),
+    "middle last": lambda docs, items: fill_in_middle.fill_in_middle(docs),
+    "histogram packing": lambda docs, items: histogram_packing.pack(histogram_packing.token_pieces(docs, tokenizer("word_bpe_49k.json"))),
     "near duplicates": lambda docs, items: simhash.near_duplicates(docs),
 }
 
@@ -53,10 +56,12 @@ def tables(spark):
 def test_awkward_rows(tables, name):
     docs, items, rows = tables
     found = OPERATORS[name](docs, items).collect()
-    if name == "benchmark":
-        assert found == []
+    if name in ("benchmark", "differences"):  # all rows are of one source
+        assert [r for r in found if name == "benchmark" or r["part"] == "pair"] == []
     elif name == "packing":
         assert sum(r["piece"] == 0 for r in found) == len(rows)
+    elif name == "histogram packing":
+        assert sum(r["start"] == 0 for r in found) == len(rows)
     else:
         assert sorted(str(r["doc_id"]) for r in found) == sorted(str(r[0]) for r in rows)
 
