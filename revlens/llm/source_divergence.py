@@ -22,8 +22,8 @@ from revlens.llm.batches import buffer_of, slices, word_codes
 from revlens.session import storage_root
 
 SCALE = 1_000_000_000
-# Distinct words that one task counts before it hands them on.
-MAX_COUNTED = 1_000_000
+# Counts, one for each word and source, that one task brings together before it hands them on.
+MAX_COUNTED = 3_000_000
 # Word counts, words times sources, that one task holds at once.
 MAX_CELLS = 1 << 20
 
@@ -49,43 +49,51 @@ def _count_slice(batch: pa.RecordBatch) -> pa.Table:
     # Once per document and word, with its occurrences.
     key, times = np.unique(doc * kinds + codes, return_counts=True)
     doc, code = np.divmod(key, kinds)
-    return pa.table({"lang": batch["lang"].take(pa.array(doc)), "source": batch["source"].take(pa.array(doc)),
-                     "term": words.take(pa.array(code)), "n": times, "docs": np.ones(len(key), dtype=np.int64)})
+    return pa.table({"lang": batch["lang"].take(pa.array(doc)), "term": words.take(pa.array(code)), "source": batch["source"].take(pa.array(doc)),
+                     "n": times, "docs": np.ones(len(key), dtype=np.int64)})
 
 
 def _total(parts: list[pa.Table]) -> pa.Table:
-    found = pa.concat_tables(parts).group_by(["lang", "source", "term"]).aggregate([("n", "sum"), ("docs", "sum")])
-    return found.select(["lang", "source", "term", "n_sum", "docs_sum"]).rename_columns(["lang", "source", "term", "n", "docs"])
+    found = pa.concat_tables(parts).group_by(["lang", "term", "source"]).aggregate([("n", "sum"), ("docs", "sum")])
+    return found.select(["lang", "term", "source", "n_sum", "docs_sum"]).rename_columns(["lang", "term", "source", "n", "docs"])
+
+
+def _by_term(counts: pa.Table) -> list[pa.RecordBatch]:
+    found = counts.group_by(["lang", "term"]).aggregate([("docs", "sum"), ("source", "list"), ("n", "list")])
+    return found.select(["lang", "term", "docs_sum", "source_list", "n_list"]).rename_columns(
+        ["lang", "term", "docs", "source", "n"]).to_batches(65_536)
 
 
 def counted(batches: Iterator[pa.RecordBatch], most: int = MAX_COUNTED) -> Iterator[pa.RecordBatch]:
-    """Word counts of many documents, handed on whenever ``most`` distinct words have come together."""
+    """Word counts of many documents, handed on whenever ``most`` counts have come together."""
     parts: list[pa.Table] = []
     for part in slices(batches):
         parts.append(_count_slice(part))
         if sum(p.num_rows for p in parts) > most:
             parts = [_total(parts)]
             if parts[0].num_rows > most / 2:
-                yield from parts.pop().to_batches(65_536)
+                yield from _by_term(parts.pop())
     if parts:
-        yield from _total(parts).to_batches(65_536)
+        yield from _by_term(_total(parts))
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """Occurrences ``n`` of each word and documents ``docs`` with it by ``lang`` and ``source``, counted within each task.
+    """By ``lang`` and ``term`` the documents with the term, ``docs``, and its occurrences ``n`` in each ``source``, within each task.
 
     Words are runs of letters and of characters beyond ASCII; A to Z count as lower case.
+    ``source`` is a number.
     """
-    return docs.mapInArrow(counted, "lang string, source string, term string, n long, docs long")
+    return docs.mapInArrow(counted, "lang string, term string, docs long, source array<int>, n array<long>")
 
 
 def _kept(terms: DataFrame, min_docs: int) -> DataFrame:
     """Terms in at least ``min_docs`` documents of a language, with their counts in each source."""
+    key = ["lang", "digest", "part"]
     # One shuffle serves both groupings, as equal keys of the second lie together after it.
-    counts = terms.drop("term").repartition("lang", "digest", "part").groupBy("lang", "digest", "part", "source").agg(
-        F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-    counts = counts.groupBy("lang", "digest", "part").agg(F.sum("docs").alias("docs"), F.sum("n").alias("total"),
-                                                          F.collect_list(F.struct("source", "n")).alias("sources"))
+    cells = terms.drop("term").repartition(*key).select(*key, "docs", F.posexplode(F.arrays_zip("source", "n")).alias("i", "cell"))
+    counts = cells.groupBy(*key, "cell.source").agg(F.sum("cell.n").alias("n"), F.sum(F.when(F.col("i") == 0, F.col("docs"))).alias("docs"))
+    counts = counts.groupBy(*key).agg(F.sum("docs").alias("docs"), F.sum("n").alias("total"),
+                                      F.collect_list("source").alias("source"), F.collect_list("n").alias("n"))
     return _written(counts.where(F.col("docs") >= min_docs).drop("docs"))
 
 
@@ -114,33 +122,49 @@ def shares(count: np.ndarray, total: np.ndarray) -> np.ndarray:
 
 
 class Sources:
-    """Sources of each language in order, with the sum of counts and kept terms that shares refer to.
+    """The sources of each language, and the sums of counts and kept terms that shares refer to.
 
     The report has a row for each pair of sources, so they are few beside the terms.
     """
 
-    def __init__(self, kept: DataFrame, groups: DataFrame):
-        of_source = kept.select("lang", F.explode("sources").alias("s")).groupBy("lang", "s.source").agg(F.sum("s.n").alias("n"))
-        of_lang = kept.groupBy("lang").agg(F.count("*").alias("v"), F.sum("total").alias("total"))
-        rows = groups.join(of_source, ["lang", "source"], "left").join(of_lang, "lang").orderBy("lang", "source").toArrow()
-        self.of: dict[str, tuple[pa.Array, np.ndarray, int]] = {}
-        for lang in rows["lang"].unique().to_pylist():
-            own = rows.filter(pc.equal(rows["lang"], lang))
-            v, total = own["v"][0].as_py(), own["total"][0].as_py()
-            self.of[lang] = own["source"].combine_chunks(), pc.fill_null(own["n"], 0).to_numpy() + v, total + v
+    def __init__(self, docs: DataFrame):
+        rows = docs.select("lang", "source").distinct().toArrow().combine_chunks()
+        self.names = rows["source"].unique().sort()
+        self.of = {lang: pc.index_in(rows.filter(pc.equal(rows["lang"], lang))["source"], self.names).sort().to_numpy()
+                   for lang in rows["lang"].unique().to_pylist()}
+        self.scale: dict[str, np.ndarray] = {}
+        self.scale_of_all: dict[str, int] = {}
+
+    def numbered(self, docs: DataFrame) -> DataFrame:
+        """The documents with a number in place of the name of their source."""
+        names = docs.sparkSession.createDataFrame(list(enumerate(self.names.to_pylist())), "number int, source string")
+        return docs.join(F.broadcast(names), "source").select("lang", "text", F.col("number").alias("source"))
+
+    def add_up(self, kept: DataFrame) -> None:
+        """Takes the sums from the terms that count."""
+        cells = kept.select("lang", F.explode(F.arrays_zip("source", "n")).alias("cell"))
+        found = {(r[0], r[1]): r[2] for r in cells.groupBy("lang", "cell.source").agg(F.sum("cell.n")).collect()}
+        for lang, terms, total in kept.groupBy("lang").agg(F.count("*"), F.sum("total")).collect():
+            self.scale[lang] = np.array([found.get((lang, k), 0) + terms for k in self.of[lang].tolist()], dtype=np.int64)
+            self.scale_of_all[lang] = total + terms
+
+    def pairs(self) -> pa.Table:
+        """Each source of a language with each other one."""
+        parts = [(lang, own[a], own[b]) for lang, own in self.of.items() for a, b in [np.nonzero(~np.eye(len(own), dtype=bool))]]
+        return pa.table({"lang": pa.array([lang for lang, a, _ in parts for _ in a], pa.string()),
+                         **{c: self.names.take(pa.array(np.concatenate([p[k] for p in parts] or [[]]).astype(np.int64)))
+                            for k, c in ((1, "source"), (2, "item"))}})
 
     def blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch, np.ndarray]]:
         """Terms of one language at a time with their counts, a row for each term and a column for each source."""
         for batch in batches:
             for lang in batch["lang"].unique().to_pylist():
                 own = batch.filter(pc.equal(batch["lang"], lang))
-                names = self.of[lang][0]
-                step = max(1, MAX_CELLS // len(names))
+                step = max(1, MAX_CELLS // len(self.of[lang]))
                 for part in (own.slice(i, step) for i in range(0, own.num_rows, step)):
-                    cells, term = part["sources"].flatten(), pc.list_parent_indices(part["sources"]).to_numpy()
-                    names_of, n = cells.flatten()
-                    counts = np.zeros((part.num_rows, len(names)), dtype=np.int64)
-                    counts[term, pc.index_in(names_of, names).to_numpy()] = n.to_numpy()
+                    counts = np.zeros((part.num_rows, len(self.of[lang])), dtype=np.int64)
+                    column = np.searchsorted(self.of[lang], part["source"].flatten().to_numpy())
+                    counts[pc.list_parent_indices(part["source"]).to_numpy(), column] = part["n"].flatten().to_numpy()
                     yield lang, part, counts
 
 
@@ -148,25 +172,28 @@ def _gain(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return (p - q) ** 2 // q
 
 
-def source_pairs(kept: DataFrame, groups: DataFrame, sources: Sources) -> DataFrame:
+def _rows(lang: str, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+    n = len(next(iter(columns.values())))
+    return pa.RecordBatch.from_pydict({"lang": pa.array([lang] * n, pa.string()), **columns})
+
+
+def source_pairs(kept: DataFrame, sources: Sources) -> DataFrame:
     """(``lang``, ``source``, ``item``, ``value``): how far each source is from each other one of its language."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for lang, _, counts in sources.blocks(batches):
-            p = shares(counts + 1, sources.of[lang][1])
-            found = np.stack([_gain(p[:, k: k + 1], p).sum(axis=0) for k in range(p.shape[1])])
-            sums[lang] = sums.get(lang, 0) + found
+            p = shares(counts + 1, sources.scale[lang])
+            sums[lang] = sums.get(lang, 0) + np.stack([_gain(p[:, k: k + 1], p).sum(axis=0) for k in range(p.shape[1])])
         for lang, found in sums.items():
-            names = sources.of[lang][0]
-            own, other = np.divmod(np.arange(found.size), len(names))
-            yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * found.size, pa.string()), "source": names.take(pa.array(own)),
-                                              "item": names.take(pa.array(other)), "value": found.ravel()})
+            own, other = np.divmod(np.arange(found.size), len(found))
+            names = sources.names.take(pa.array(sources.of[lang]))
+            yield _rows(lang, source=names.take(pa.array(own)), item=names.take(pa.array(other)), value=found.ravel())
 
-    sums = kept.select("lang", "sources").mapInArrow(run, "lang string, source string, item string, value long").groupBy(
+    sums = kept.select("lang", "source", "n").mapInArrow(run, "lang string, source string, item string, value long").groupBy(
         "lang", "source", "item").agg(F.sum("value").alias("value"))
-    others = groups.join(groups.withColumnRenamed("source", "item"), "lang").where("source <> item")
-    return others.join(sums, ["lang", "source", "item"], "left").withColumn("value", F.coalesce("value", F.lit(0).cast("long")))
+    pairs = kept.sparkSession.createDataFrame(sources.pairs())
+    return pairs.join(sums, ["lang", "source", "item"], "left").withColumn("value", F.coalesce("value", F.lit(0).cast("long")))
 
 
 def leading_terms(kept: DataFrame, terms: DataFrame, sources: Sources, top: int) -> DataFrame:
@@ -174,21 +201,23 @@ def leading_terms(kept: DataFrame, terms: DataFrame, sources: Sources, top: int)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, part, counts in sources.blocks(batches):
-            names, scale, all_scale = sources.of[lang]
-            p, q = shares(counts + 1, scale), shares(part["total"].to_numpy()[:, None] + 1, np.array(all_scale))
+            p = shares(counts + 1, sources.scale[lang])
+            q = shares(part["total"].to_numpy()[:, None] + 1, np.array(sources.scale_of_all[lang]))
             term, source = np.nonzero((counts > 0) & (p > q))
-            yield pa.RecordBatch.from_pydict({
-                "lang": pa.array([lang] * len(term), pa.string()), "source": names.take(pa.array(source)), "value": _gain(p, q)[term, source],
-                "digest": part["digest"].take(pa.array(term)), "part": part["part"].take(pa.array(term))})
+            at = pa.array(term)
+            yield _rows(lang, source=sources.names.take(pa.array(sources.of[lang][source])), value=_gain(p, q)[term, source],
+                        digest=part["digest"].take(at), part=part["part"].take(at))
 
     found = kept.mapInArrow(run, "lang string, source string, value long, digest long, part int")
-    place = Window.partitionBy("lang", "source").orderBy(F.desc("value"))
+    place = Window.partitionBy("lang", "source")
     # Words level with the last rank all stay until their text decides.
-    found = _written(found.withColumn("rank", F.rank().over(place)).where(F.col("rank") <= top).drop("rank"))
+    rank = F.rank().over(place.orderBy(F.desc("value")))
+    found = _written(found.withColumn("rank", rank).where(F.col("rank") <= top).drop("rank"))
     names = terms.select("digest", "part", "term").join(found.select("digest", "part").distinct(), ["digest", "part"], "left_semi").groupBy(
         "digest", "part").agg(F.min("term").alias("item"))
-    return found.join(names, ["digest", "part"]).withColumn("rank", F.row_number().over(place.orderBy(F.desc("value"), "item"))).where(
-        F.col("rank") <= top).select("lang", "source", "item", "value", "rank")
+    rank = F.row_number().over(place.orderBy(F.desc("value"), "item"))
+    return found.join(names, ["digest", "part"]).withColumn("rank", rank).where(F.col("rank") <= top).select(
+        "lang", "source", "item", "value", "rank")
 
 
 def divergence(docs: DataFrame, min_docs: int = 3, top: int = 200, digest: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
@@ -202,11 +231,11 @@ def divergence(docs: DataFrame, min_docs: int = 3, top: int = 200, digest: Calla
     all the same; if its language has no word that counts, all distances are 0.
     """
     docs = docs.select(*(F.coalesce(docs[c].cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    groups = _written(docs.select("lang", "source").distinct())
-    terms = _written(term_counts(docs).withColumn("digest", digest(F.col("term"))))
+    sources = Sources(docs)
+    terms = _written(term_counts(sources.numbered(docs)).withColumn("digest", digest(F.col("term"))))
     kept, terms = kept_terms(terms, min_docs)
-    sources = Sources(kept, groups)
-    pairs = source_pairs(kept, groups, sources).withColumn("rank", F.row_number().over(
+    sources.add_up(kept)
+    pairs = source_pairs(kept, sources).withColumn("rank", F.row_number().over(
         Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")))
     words = leading_terms(kept, terms, sources, top)
     columns = ["lang", "source", "part", "item", "value", "rank"]

@@ -43,12 +43,12 @@ def test_source_differences_of_whole_tables(spark, odd_dir):
 
 
 def test_counts_are_handed_on_in_portions():
-    docs = pa.record_batch({"lang": ["x"] * 300, "source": ["y"] * 300, "text": [f"w{chr(97 + i % 26)} w{chr(97 + i % 7)} w" for i in range(300)]})
+    docs = pa.record_batch({"lang": ["x"] * 300, "source": [1, 2, 3] * 100, "text": [f"w{chr(97 + i % 26)} w{chr(97 + i % 7)} w" for i in range(300)]})
     portions = list(source_divergence.counted(iter([docs.slice(k, 10) for k in range(0, 300, 10)]), 20))
     assert len(portions) > 5
     total = Counter()
     for row in (r for p in portions for r in p.to_pylist()):
-        total[row["term"]] += row["n"]
+        total[row["term"]] += sum(row["n"])
     assert total == Counter(w for text in docs["text"].to_pylist() for w in text.split())
 
 
