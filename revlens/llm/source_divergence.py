@@ -90,7 +90,7 @@ def _kept(terms: DataFrame, min_docs: int) -> DataFrame:
     """Terms in at least ``min_docs`` documents of a language, with their counts in each source."""
     key = ["lang", "digest", "part"]
     # One shuffle serves both groupings, as equal keys of the second lie together after it.
-    cells = terms.drop("term").repartition(*key).select(*key, "docs", F.posexplode(F.arrays_zip("source", "n")).alias("i", "cell"))
+    cells = terms.drop("term").repartition("lang", "digest").select(*key, "docs", F.posexplode(F.arrays_zip("source", "n")).alias("i", "cell"))
     counts = cells.groupBy(*key, "cell.source").agg(F.sum("cell.n").alias("n"), F.sum(F.when(F.col("i") == 0, F.col("docs"))).alias("docs"))
     counts = counts.groupBy(*key).agg(F.sum("docs").alias("docs"), F.sum("n").alias("total"),
                                       F.collect_list("source").alias("source"), F.collect_list("n").alias("n"))
