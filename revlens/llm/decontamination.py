@@ -3,6 +3,8 @@
 A document holds a benchmark item if common word sequences (tiles) cover most
 of the item, in whatever order they stand in the document. Documents that
 share no seed of ``MIN_WORDS`` words with an item are never compared with it.
+In scripts that put no spaces between words, each character is a word. Items
+of fewer than ``MIN_WORDS`` words have no seed and are looked for as a whole.
 """
 
 from __future__ import annotations
@@ -12,19 +14,29 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.batches import map_slices, one_array, texts, word_codes
 
 MIN_WORDS = 5
+# Shorter items stand in ordinary text by chance, so they count only where they are the whole text.
+MIN_INSIDE = 3
 COVERAGE = 0.8
 # Benchmark text handled at once; a larger benchmark is worked off in blocks of about this size.
 BLOCK_CHARS = 8 << 20
 
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
+def spaced(text: pa.Array) -> pa.Array:
+    """The texts with spaces around each character of a script that is written without them."""
+    some = pc.match_substring_regex(text, _UNSPACED)
+    return pc.if_else(some, pc.replace_substring_regex(pc.if_else(some, text, ""), f"({_UNSPACED})", r" \1 "), text)
+
+
 def plain_words(words: list[str]) -> list[str]:
     """Words without case and without punctuation at their ends; nothing is left of pure punctuation."""
     out = []
@@ -85,24 +97,42 @@ class Benchmark:
         self.vocabulary: dict[str, int] = {}
         self.ids, self.items = ids, []
         places = defaultdict(list)
-        for text in texts:
+        self.short: dict[int, dict[tuple[int, ...], list[int]]] = defaultdict(lambda: defaultdict(list))
+        for text in spaced(pa.array(texts, pa.string())).to_pylist():
             words = [w for w in plain_words(text.split()) if w]
             codes = np.array([self.vocabulary.setdefault(w, len(self.vocabulary)) for w in words], dtype=np.int64)
             for i, seed in enumerate(_seeds(codes).tolist()):
                 places[seed].append((len(self.items), i))
+            if 0 < len(codes) < MIN_WORDS:
+                self.short[len(codes)][tuple(codes.tolist())].append(len(self.items))
             self.items.append(codes)
         self.places = dict(places)
+        self.short = {width: dict(own) for width, own in self.short.items()}
         self.seeds = np.array(sorted(places), dtype=np.uint64)
 
 
-def _seeds(codes: np.ndarray) -> np.ndarray:
-    n = max(0, len(codes) - MIN_WORDS + 1)
+def _seeds(codes: np.ndarray, width: int = MIN_WORDS) -> np.ndarray:
+    n = max(0, len(codes) - width + 1)
     seeds = np.zeros(n, dtype=np.uint64)
-    for k in range(MIN_WORDS):
+    for k in range(width):
         seeds = seeds * _BASE + (codes[k: k + n] + 3).astype(np.uint64)
     return seeds
 
 
+def _short_items(codes: np.ndarray, text_of: np.ndarray, benchmark: Benchmark) -> set[tuple[int, int]]:
+    """(text, item) for the items of fewer than ``MIN_WORDS`` words that stand in a text word for word."""
+    found = set()
+    sizes = np.bincount(text_of) if len(text_of) else []
+    for width, items in benchmark.short.items():
+        seeds = _seeds(codes, width)
+        wanted = _seeds(np.array([list(item) for item in items], dtype=np.int64).ravel(), width)[::width]
+        for j in np.flatnonzero(np.isin(seeds, wanted)).tolist():
+            own = text_of[j]
+            if own == text_of[j + width - 1] and (width >= MIN_INSIDE or sizes[own] == width):
+                found.update((int(own), item) for item in items.get(tuple(codes[j: j + width].tolist()), []))
+    return found
+
+
 def _covered(starts: np.ndarray, length: int) -> np.ndarray:
     """Words that lie in a seed at one of the places."""
     inside = np.zeros(length, dtype=bool)
@@ -113,7 +143,7 @@ def _covered(starts: np.ndarray, length: int) -> np.ndarray:
 
 def held_items(text: pa.Array, benchmark: Benchmark, coverage: float) -> list[list[tuple[int, float, int]]]:
     """For each text the benchmark items it holds: (position in the benchmark, share covered, number of tiles)."""
-    codes, offsets, words = word_codes(text)
+    codes, offsets, words = word_codes(spaced(text))
     plain = plain_words(words.to_pylist())
     known = np.array([benchmark.vocabulary.get(w, -1) if w else -2 for w in plain], dtype=np.int64)
     codes = known[codes] if len(codes) else np.zeros(0, dtype=np.int64)
@@ -127,6 +157,8 @@ def held_items(text: pa.Array, benchmark: Benchmark, coverage: float) -> list[li
     at = np.flatnonzero(whole)
     at = at[np.isin(seeds[at], benchmark.seeds)]
     out: list[list[tuple[int, float, int]]] = [[] for _ in range(len(text))]
+    for own, item in sorted(_short_items(codes, text_of, benchmark)):
+        out[own].append((item, 1.0, 1))
     for own in np.split(at, np.flatnonzero(np.diff(text_of[at])) + 1) if len(at) else []:
         shared = defaultdict(lambda: (set(), []))
         for j, seed in zip(own.tolist(), seeds[own].tolist()):
@@ -163,8 +195,9 @@ def _blocks(benchmark: DataFrame) -> Iterator[Benchmark]:
 def contamination(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """(``doc_id``, ``item_id``, ``coverage``, ``n_tiles``) for each benchmark item that a document holds.
 
-    Clean documents have no row. Missing or empty texts are clean; items of
-    fewer than ``MIN_WORDS`` words can't be told from chance and match nothing.
+    Clean documents have no row. Missing or empty texts are clean. Items of fewer than
+    ``MIN_WORDS`` words must stand in the document word for word, and those of fewer than
+    ``MIN_INSIDE`` words must be all of it, as they can't be told from chance otherwise.
     """
     kind = dict(benchmark.dtypes)["item_id"]
     found = docs.select("doc_id", F.lit(None).cast(kind).alias("item_id"), F.lit(0.0).alias("coverage"),

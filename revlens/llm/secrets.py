@@ -29,6 +29,7 @@ PATTERNS = {
 }
 KINDS = list(PATTERNS)
 BASE_KINDS = KINDS[:-1]
+OPEN, CLOSE = "\x01", "\x02"  # marks around random tokens in a working copy of the text
 CODES = 128  # the models cover ASCII
 # On held-out text: finds 97 % of random strings of 8 letters and over 99 % from 12 on, and takes 1 ordinary word in 4,000 for one.
 THRESHOLD = 12.0
@@ -79,26 +80,29 @@ def likelihood_ratio(token: Column, ratios: np.ndarray) -> Column:
         lambda x: x["total"])
 
 
-def _random_tokens(ratios: np.ndarray, threshold: float) -> Column:
-    """A pattern for just those tokens of a text that read like random strings; null if there are none."""
-    tokens = F.array_distinct(F.regexp_extract_all("text", F.lit(PATTERNS["random"][0]), F.lit(0)))
-    found = F.filter(tokens, lambda x: likelihood_ratio(x, ratios) > threshold)
-    return F.concat(F.lit(r"(?<![A-Za-z0-9+/_=-])(?:\Q"), F.array_join(F.nullif(found, F.array().cast("array<string>")), r"\E|\Q"),
-                    F.lit(r"\E)(?![A-Za-z0-9+/_=-])"))
+def _marked(ratios: np.ndarray, threshold: float) -> Column:
+    """The text with marks around each token that reads like a random string."""
+    text, pattern = F.translate("text", OPEN + CLOSE, "  "), F.lit(PATTERNS["random"][0])
+    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("token"))
+    return F.array_join(F.transform(parts, lambda x: F.concat(x["gap"], F.when(
+        likelihood_ratio(x["token"], ratios) > threshold, F.concat(F.lit(OPEN), x["token"], F.lit(CLOSE))).otherwise(
+        F.coalesce(x["token"], F.lit(""))))), "")
 
 
 def _matches(kind: str) -> Column:
     """All matches of a pattern in order: text length before each, its own length, and whether it counts."""
     pattern, group, least = PATTERNS[kind]
-    pattern = F.col("random_tokens") if kind == "random" else F.lit(pattern)
-    text = F.col("text")
+    text, marks = F.col("text"), 0
+    if kind == "random":
+        text, marks, pattern, group = F.col("marked"), 2, f"{OPEN}([^{CLOSE}]*+){CLOSE}", 1
+    pattern = F.lit(pattern)
     found = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                          F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
                          F.regexp_extract_all(text, pattern, F.lit(group)).alias("value"))
 
     def row(x: Column, i: Column) -> Column:
         return F.struct(F.lit(KINDS.index(kind)).alias("kind"), i.alias("i"), F.length(x["gap"]).alias("gap"),
-                        F.length(x["match"]).alias("size"), (F.length(x["value"]) >= least).alias("counts"))
+                        (F.length(x["match"]) - marks).alias("size"), (F.length(x["value"]) >= least).alias("counts"))
 
     rows = F.filter(F.transform(found, row), lambda x: x["size"].isNotNull())
     return F.when(F.regexp_like(text, pattern), rows).otherwise(F.array())
@@ -112,7 +116,7 @@ def secret_spans(docs: DataFrame, ratios: np.ndarray, threshold: float = THRESHO
     and rows without an id each get a row of their own.
     """
     found = F.concat(*map(_matches, KINDS))
-    rows = texts(docs).withColumn("row", F.monotonically_increasing_id()).withColumn("random_tokens", _random_tokens(ratios, threshold))
+    rows = texts(docs).withColumn("row", F.monotonically_increasing_id()).withColumn("marked", _marked(ratios, threshold))
     rows = rows.select("doc_id", "row", F.explode_outer(found).alias("m")).select("doc_id", "row", "m.*").repartition("row")
     place = Window.partitionBy("row", "kind").orderBy("i")
     rows = rows.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(place)).withColumn("start", F.col("end") - F.col("size"))

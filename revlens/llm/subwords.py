@@ -153,23 +153,31 @@ def train(text: pa.Array, labels: np.ndarray, share: float, settings: SubwordSet
                         float(bias[1] - bias[0] + prior))
 
 
+def constant_model(share: float, settings: SubwordSettings) -> SubwordModel:
+    """Gives every text the same score."""
+    return SubwordModel(settings, np.zeros(settings.buckets, dtype=np.float32), 0.0, float(np.log(share / (1 - share))))
+
+
 def fit_classifier(docs: DataFrame, labels: DataFrame, label_col: str, settings: SubwordSettings) -> SubwordModel:
     """Fits on at most ``settings.sample_rows`` labelled documents, chosen by a hash of their ids.
 
-    Rows with a missing id or label are left out. Both classes must occur.
+    Rows with a missing id or label are left out. Where nothing can be learned, as
+    labels of both classes are missing or have no documents, every text gets the
+    share of label 1, smoothed by one label of each class: 0.5 without any labels.
     """
     named = labels.where(labels[label_col].isin(0, 1) & labels["doc_id"].isNotNull()).select(
         "doc_id", labels[label_col].cast("int").alias("label"))
-    counts = {r["label"]: r["n"] for r in named.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    if set(counts) != {0, 1}:
-        raise ValueError(f"training needs documents with {label_col} 0 and 1")
+    counts = {0: 0, 1: 0} | {r["label"]: r["n"] for r in named.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    share = (counts[1] + 1) / (counts[0] + counts[1] + 2)
+    if not all(counts.values()):
+        return constant_model(share, settings)
     key, half = F.xxhash64("doc_id"), settings.sample_rows // 2
     chosen = [named.where(F.col("label") == label).orderBy(key, "doc_id").limit(half) for label in (0, 1)]
     # At most sample_rows ids are broadcast.
     sample = texts(docs).join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("doc_id", "text", "label")
     rows = sample.toArrow().sort_by("doc_id")
-    if not rows.num_rows:
-        raise ValueError("none of the labelled documents are in the table")
+    if len(rows["label"].unique()) < 2:
+        return constant_model(share, settings)
     return train(one_array(rows["text"]), rows["label"].to_numpy(), counts[1] / (counts[0] + counts[1]), settings)
 
 

@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from revlens.llm import (decontamination, fill_in_middle, histogram_packing, packing, pii, quality_rules, secrets, simhash,
-                         source_divergence, substring_dedup, subwords, token_counts)
+from revlens.llm import (decontamination, fill_in_middle, histogram_packing, jobs, packing, pii, quality_classifier,
+                         quality_rules, secrets, simhash, source_divergence, substring_dedup, subwords, token_counts)
 
 SCHEMA = ("doc_id long, text string, lang string, source string, n_chars long, kept boolean, score double, row int, "
           "part int, bits string, rank int, share int, spans string, item_id string")
@@ -88,3 +88,22 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark, tmp_path):
     rows = [(1, copied), (1, copied), (2, copied), (2, other), (None, lone), (None, lone)]
     found = corpus_pipeline.keep_distinct(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
     assert sorted(map(tuple, found.collect()), key=str) == sorted([(1, copied), (2, other), (None, lone)], key=str)
+
+
+@pytest.mark.parametrize("job", [jobs.document_toxicity, jobs.document_quality])
+@pytest.mark.parametrize("labels, score", [([], 0.5), ([(i, 1, 1) for i in range(9)], None), ([(i, i % 2, i % 2) for i in range(90, 140)], None),
+                                           ([(None, 1, 0), (1, None, None)], 0.5)])
+def test_labels_that_teach_nothing(spark, tables, tmp_path, job, labels, score):
+    docs, _, rows = tables
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = job(spark, str(tmp_path)).collect()
+    assert len(found) == len(rows) and len({r.score for r in found}) == 1
+    assert all(0 < r.score < 1 for r in found) and score in (None, found[0].score)
+
+
+def test_quality_learns_from_repeats_and_words(spark):
+    texts = [" ".join(f"word{(i * k) % 97}" for k in range(1, 60)) if i % 2 else f"word{i % 97} " * 60 for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = quality_classifier.fit_quality(docs, docs.where("doc_id < 200").selectExpr("doc_id", "doc_id % 2 AS quality"))
+    assert np.mean([r.predicted == r.doc_id % 2 for r in subwords.score_texts(docs.where("doc_id >= 200"), model).collect()]) > 0.95
