@@ -18,7 +18,7 @@ def parse_rating(c: str | Column = "star_rating") -> Column:
     while '0' and '6' stay numbers.
     """
     trimmed = F.trim(_col(c), F.lit(" \t"))
-    return F.when(trimmed.rlike("^[0-9]+$"), trimmed.try_cast("int"))
+    return F.when(trimmed.rlike(r"^[0-9]+\z"), trimmed.try_cast("int"))
 
 
 def sentiment(rating: str | Column, negative_max: int | Column = 3) -> Column:
