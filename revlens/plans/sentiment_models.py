@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.ratings import negative_label
 from revlens.functions.split import is_training
-from revlens.operators import classify
+from revlens.operators import classify, counted_bayes
 from revlens.operators.voting import members_by_order
 from revlens.plans import landing as landing_jobs
 from revlens.plans.inputs import category_rows, stops
@@ -33,14 +33,19 @@ def _model_dir(spark: SparkSession, tables_dir: str, algorithm: str) -> str:
     return workspace(spark, tables_dir, "models", algorithm)
 
 
+def counts_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where the word counts behind the naive Bayes models lie."""
+    return workspace(spark, tables_dir, "models", "nb_counts")
+
+
 def labelled_rows(spark: SparkSession, tables_dir: str, role: str, algorithm: str,
-                  category_cutoff: bool = True) -> DataFrame:
-    """Rated cleaned reviews of a role with label and split side.
+                  category_cutoff: bool = True, reviews: DataFrame | None = None) -> DataFrame:
+    """Rated cleaned reviews of a role with label and split side; ``reviews`` defaults to the stored rows.
 
     Naive Bayes uses the category cutoff when ``category_cutoff``; otherwise,
     and for logistic regression, the cutoff is 3.
     """
-    rows = category_rows(spark, tables_dir, role)
+    rows = category_rows(spark, tables_dir, role, reviews=reviews)
     cutoff = F.col("negative_max") if (algorithm == "nb" and category_cutoff) else F.lit(3)
     return rows.select("category", "review_id", "product_id", "product_title", "review_body",
                        negative_label("rating", cutoff).alias("label"),
@@ -53,12 +58,21 @@ def _training_categories(spark: SparkSession, tables_dir: str) -> list[str]:
 
 
 def train_category_models(spark: SparkSession, tables_dir: str, algorithm: str) -> dict[str, PipelineModel]:
-    """Fits, stores (overwriting) and returns one pipeline per training category."""
+    """Fits, stores (overwriting) and returns one pipeline per training category.
+
+    Naive Bayes models come from one aggregate over all categories, which is stored
+    beside them so that later deliveries can be added to it.
+    """
     categories = _training_categories(spark, tables_dir)
     staged = classify.stage_rows(labelled_rows(spark, tables_dir, "train", algorithm),
                                  workspace(spark, tables_dir, "staging", f"{algorithm}_train_rows"))
-    models = classify.fit_per_category(staged, categories, algorithm, stops(spark, tables_dir))
-    root = _model_dir(spark, tables_dir, algorithm)
+    words, root = stops(spark, tables_dir), _model_dir(spark, tables_dir, algorithm)
+    if algorithm == "nb":
+        path = counts_path(spark, tables_dir)
+        counted_bayes.label_counts(staged.where("is_train"), words).write.mode("overwrite").parquet(path)
+        models = counted_bayes.models_from_counts(spark.read.parquet(path), categories, words)
+    else:
+        models = classify.fit_per_category(staged, categories, algorithm, words)
     classify.save_models(models, root)
     if algorithm == "nb":
         _TRAINED[(root, algorithm)] = models
