@@ -10,9 +10,11 @@ row per task before the shuffle.
 from __future__ import annotations
 
 from pyspark.ml.feature import HashingTF, StopWordsRemover, Tokenizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revlens.operators.ranking import with_positions
+
 NUM_FEATURES = 262144
 
 
@@ -81,10 +83,6 @@ def word_totals(words: DataFrame, doc: str = "review_id", col: str = "words") ->
 
 def vocabulary(words: DataFrame, doc: str = "review_id", col: str = "words",
                size: int = NUM_FEATURES) -> DataFrame:
-    """The ``size`` most frequent words: (index, word, total, docs), ties by word.
-
-    The limit is a top-k, so only ``size`` rows ever meet in one task.
-    """
-    top = word_totals(words, doc, col).orderBy(F.col("total").desc(), F.col("word")).limit(size)
-    w = Window.orderBy(F.col("total").desc(), F.col("word"))
-    return top.select((F.row_number().over(w) - 1).cast("int").alias("index"), "word", "total", "docs")
+    """The ``size`` most frequent words: (index, word, total, docs), ties by word. No task ranks them all."""
+    ranked = with_positions(word_totals(words, doc, col), [F.col("total").desc(), F.col("word")])
+    return ranked.where(F.col("index") < size).select(F.col("index").cast("int").alias("index"), "word", "total", "docs")

@@ -86,20 +86,15 @@ def equal_width_histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
     all values are equal, bin 0 holds them all and every width is 0. The bin of
     a value is computed in integer arithmetic, so edges are exact.
     """
-    vals = df.select(F.col(col).cast("long").alias("v")).where(F.col("v").isNotNull())
-    lo = vals.select(F.min("v")).scalar()
-    hi = vals.select(F.max("v")).scalar()
-    span = hi - lo
-    b = F.when(span > 0, F.least(F.lit(bins - 1), F.floor(F.lit(bins) * (F.col("v") - lo) / span))) \
-        .otherwise(F.lit(0)).cast("int")
-    counts = vals.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
-    spark = df.sparkSession
-    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
-    width = span.cast("double") / F.lit(float(bins))
-    out = grid.join(counts, "bin", "left")
-    return out.select(
-        "bin",
-        (lo + F.col("bin") * width).alias("lower"),
-        (lo + (F.col("bin") + 1) * width).alias("upper"),
-        F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
-    )
+    lengths = df.select(F.col(col).cast("long").alias("v")).where(F.col("v").isNotNull()).groupBy("v").agg(F.count("*").alias("n"))
+    # From here on there is one row for each distinct value, not for each text.
+    every = Window.partitionBy()
+    ranged = lengths.select("v", "n", F.min("v").over(every).alias("lo"), F.max("v").over(every).alias("hi"))
+    span = F.col("hi") - F.col("lo")
+    place = F.when(span > 0, F.least(F.lit(bins - 1), F.floor(F.lit(bins) * (F.col("v") - F.col("lo")) / span))).otherwise(F.lit(0))
+    counts = ranged.groupBy(place.cast("int").alias("bin")).agg(F.sum("n").alias("n"), F.first("lo").alias("lo"), F.first("hi").alias("hi"))
+    grid = df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin")).join(counts, "bin", "left")
+    lo, hi = F.max("lo").over(every), F.max("hi").over(every)
+    width = (hi - lo).cast("double") / F.lit(float(bins))
+    return grid.select("bin", (lo + F.col("bin") * width).alias("lower"), (lo + (F.col("bin") + 1) * width).alias("upper"),
+                       F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("count"))

@@ -1,60 +1,46 @@
-"""Reading landed review files by path with Spark's CSV reader.
+"""Reading landed review files by path, however many, in one plan.
 
-Each file is read with its own header, so files whose columns come in a
-different order, or that carry extra columns, line up by name. Compressed
-files (``.tsv.gz``) are read transparently. For a very large number of files
-the line-table reader in ``revlens.sources.landing`` scales better, since it
-parses all files in one plan.
+Every line knows the file it came from and is joined to that file's own header
+line, so columns in another order, or extra ones, line up by name. Spark's text
+source reads compressed files (``.tsv.gz``) as they are, and ends lines at a
+newline, a carriage return or both.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-CORRUPT = "_corrupt_record"
+from revlens.sources.landing import REVIEW_FIELDS
+
+# With a tab before every field: a quoted field and what follows it up to the next tab, a quote that is never
+# closed and takes the rest of the line, or a plain field.
+_FIELD = r'\t("[^"]*+"[^\t]*|"[^"]*\z|[^\t]*)'
 
 
-def file_header(spark: SparkSession, path: str) -> list[str]:
-    """Column names from the first line of a tab-separated file, trailing carriage return removed."""
-    first = spark.read.text(path).limit(1).collect()
-    return first[0][0].rstrip("\r").split("\t") if first else []
+def split_fields(line: str | Column) -> Column:
+    """The fields of a line. Tabs inside double quotes belong to the field, whose quotes go."""
+    text = F.concat(F.lit("\t"), F.col(line) if isinstance(line, str) else line)
+    return F.transform(F.regexp_extract_all(text, F.lit(_FIELD), F.lit(1)), lambda f: F.regexp_replace(f, r'\A"([^"]*)"?', "$1"))
 
 
-def read_review_file(spark: SparkSession, path: str, category: str | None = None, skip_long: bool = False,
-                     quote: str = '"') -> DataFrame:
-    """One landed file as string columns named by its header.
+def read_review_files(spark: SparkSession, paths: str | list[str], skip_long: bool = False) -> DataFrame:
+    """Review columns, all text, of every data line with visible text, and the ``path`` of its file.
 
-    Permissive by default: short lines are padded with NULLs and surplus fields
-    dropped. ``skip_long`` instead skips lines with more fields than the
-    header. Empty fields are NULL; ``NA`` stays text. ``quote=""`` reads
-    double quotes literally.
+    ``paths`` are files, folders or patterns. Empty fields, fields that a line lacks and
+    columns that a file lacks are NULL; ``NA`` stays text. Lines with more fields than
+    their header lose the surplus ones; ``skip_long`` leaves such lines out.
     """
-    names = file_header(spark, path)
-    fields = [StructField(n, StringType()) for n in names]
-    if skip_long:
-        fields.append(StructField(CORRUPT, StringType()))
-    reader = (spark.read.schema(StructType(fields)).option("sep", "\t").option("header", True)
-              .option("quote", quote).option("mode", "PERMISSIVE").option("nullValue", "")
-              .option("enforceSchema", True))
-    if skip_long:
-        reader = reader.option("columnNameOfCorruptRecord", CORRUPT)
-    df = reader.csv(path)
+    source = spark.read.option("recursiveFileLookup", True).text(paths)
+    lines = source.select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+                          F.monotonically_increasing_id().alias("place"))
+    # The first line of a file is the first of its first block.
+    headers = lines.where("block = 0").groupBy("path").agg(F.min_by("value", "place").alias("header"), F.min("place").alias("header_place"))
+    headers = headers.withColumn("header", split_fields("header"))
+    rows = lines.where(F.col("value").rlike(r"\S")).join(headers, "path").where(F.col("place") != F.col("header_place"))
+    rows = rows.withColumn("fields", split_fields("value"))
     if skip_long:
-        # The reader flags short and long lines alike; only lines with surplus fields are skipped.
-        n_fields = F.size(F.split(F.regexp_replace(F.col(CORRUPT), "\r$", ""), "\t", -1))
-        df = df.where(F.col(CORRUPT).isNull() | (n_fields <= len(names))).drop(CORRUPT)
-    if category is not None:
-        df = df.withColumn("category", F.lit(category))
-    return df
-
-
-def read_review_files(spark: SparkSession, files: dict[str, str], skip_long: bool = False,
-                      quote: str = '"') -> DataFrame:
-    """Several landed files, {path: category}, lined up by column name; a column a file lacks is NULL."""
-    frames = [read_review_file(spark, p, c, skip_long, quote).withColumn("source_path", F.lit(p))
-              for p, c in files.items()]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+        rows = rows.where(F.size("fields") <= F.size("header"))
+    place = {name: F.array_position("header", F.lit(name)).cast("int") for name in REVIEW_FIELDS}
+    found = {name: F.when(at > 0, F.try_element_at("fields", at)) for name, at in place.items()}
+    return rows.select("path", *(F.nullif(value, F.lit("")).alias(name) for name, value in found.items()))

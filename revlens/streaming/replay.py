@@ -11,17 +11,21 @@ from revlens.session import storage_root, stored_paths
 def replay_files(df: DataFrame, order: str, folder: str, slices: int = 4) -> str:
     """Writes ``df`` into ``folder`` as ``slices`` consecutive ranges of ``order``, oldest first.
 
-    Each range is its own write, so file times follow the order and a file
-    stream source reads the ranges in sequence. Rows that the folder already
-    holds are not written again: a stopped replay goes on with the rest, and
-    rows that arrived since the last one follow.
+    Each range is its own write, so file times follow the order and a file stream source
+    reads the ranges in sequence. A later call adds what the folder lacks, late rows too:
+    it counts the rows of each ``order`` value on both sides, which reads that column
+    alone, and compares whole rows only where the numbers differ.
     """
     spark = df.sparkSession
     if stored_paths(spark, f"{folder}/*.parquet"):
         storage_root(spark)
-        df = df.exceptAll(spark.read.schema(df.schema).parquet(folder)).checkpoint()
-        if df.isEmpty():
+        held = spark.read.schema(df.schema).parquet(folder)
+        counts = [rows.groupBy(order).count() for rows in (df, held)]
+        changed = counts[0].exceptAll(counts[1]).select(order).checkpoint()
+        if changed.isEmpty():
             return folder
+        here, there = (rows.join(changed, order, "left_semi").select(df.columns) for rows in (df, held))
+        df = here.exceptAll(there).checkpoint()
     key = F.col(order).cast("double")
     probs = [i / slices for i in range(1, slices)]
     cuts = df.select(F.percentile_approx(key, probs, 10000).alias("q")).first()["q"] or []

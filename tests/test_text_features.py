@@ -72,6 +72,16 @@ def test_histogram_all_equal(spark):
     assert all(r.lower == r.upper == 5.0 for r in got)
 
 
+def test_histogram_reads_the_reviews_once(spark, mid_dir):
+    plan = tf.review_length_histogram(spark, mid_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 1
+
+
+def test_histogram_without_values(spark):
+    got = text_profile.equal_width_histogram(spark.createDataFrame([(None,)], "len int"), "len").collect()
+    assert [(r["count"], r.lower) for r in got] == [(0, None)] * 10
+
+
 def test_collocations_find_planted_phrase(spark):
     from revlens.functions.text import cloud_words
     # Made-up review text with one phrase repeated far above chance.

@@ -2,58 +2,92 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from revlens.plans import landing as lp
+from revlens.sources.catalog import extract_table
+from revlens.sources.landing import REVIEW_FIELDS
+from revlens.sources.tables import load
 from revlens.sources.tsv import read_review_files
 from tests.compare import duck, rows
 
-COLS = ["category", "review_id", "product_title", "star_rating", "review_body", "review_date"]
+COLS = ["file_id", *REVIEW_FIELDS]
 
 
 @pytest.fixture(scope="module")
 def landed_files(mid_dir):
     con = duck(mid_dir)
     folder = tempfile.mkdtemp(prefix="revlens-files-")
-    files = {}
-    for fid, cat in con.execute(
-            "SELECT DISTINCT file_id, category FROM deliveries WHERE NOT loaded ORDER BY file_id").fetchall():
-        lines = [r[0] for r in con.execute(
-            "SELECT line FROM review_lines WHERE file_id = ? ORDER BY line_no", [fid]).fetchall()]
-        path = os.path.join(folder, f"{fid}.tsv")
-        with open(path, "w", encoding="utf-8", newline="") as fh:
+    for (fid,) in con.execute("SELECT DISTINCT file_id FROM deliveries WHERE NOT loaded ORDER BY file_id").fetchall():
+        lines = [r[0] for r in con.execute("SELECT line FROM review_lines WHERE file_id = ? ORDER BY line_no", [fid]).fetchall()]
+        with open(os.path.join(folder, f"{fid}.tsv"), "w", encoding="utf-8", newline="") as fh:
             fh.write("\n".join(lines) + "\n")
-        files[path] = cat
-    return files
+    return folder
+
+
+def read(spark, paths, skip_long=False):
+    return read_review_files(spark, paths, skip_long).withColumn("file_id", F.regexp_extract("path", r"(\d+)\.tsv", 1).cast("long"))
 
 
 @pytest.mark.parametrize("skip_long", [False, True])
 def test_files_match_line_reader(spark, mid_dir, landed_files, skip_long):
-    got = read_review_files(spark, landed_files, skip_long=skip_long).toPandas()
+    got = read(spark, landed_files, skip_long=skip_long).toPandas()
     job = lp.read_review_tsv_skip_long if skip_long else lp.read_review_tsv
     want = job(spark, mid_dir).toPandas()
     assert rows(got, COLS) == rows(want, COLS)
 
 
-def test_gzipped_file_reads_like_plain(spark, landed_files, tmp_path):
-    import gzip
-    path, category = next(iter(landed_files.items()))
-    gz = tmp_path / "file.tsv.gz"
-    with open(path, "rb") as src, gzip.open(gz, "wb") as dst:
-        dst.write(src.read())
-    plain = read_review_files(spark, {path: category}).drop("source_path").toPandas()
-    packed = read_review_files(spark, {str(gz): category}).drop("source_path").toPandas()
-    assert rows(plain, COLS) == rows(packed, COLS)
+def test_large_files_are_read_in_parts(spark, landed_files):
+    want = read(spark, landed_files).toPandas()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000b")
+    try:
+        got = read(spark, landed_files)
+        assert got.rdd.getNumPartitions() > 10
+        assert rows(got.toPandas(), COLS) == rows(want, COLS)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
-def test_extract_table_keeps_matching_rows(spark, odd_dir):
-    from pyspark.sql import functions as F
+def test_gzipped_files_read_like_plain_ones(spark, landed_files, tmp_path):
+    for name in os.listdir(landed_files):
+        with open(f"{landed_files}/{name}", "rb") as src, gzip.open(tmp_path / f"{name}.gz", "wb") as dst:
+            dst.write(src.read())
+    assert rows(read(spark, str(tmp_path)).toPandas(), COLS) == rows(read(spark, landed_files).toPandas(), COLS)
+
+
+def test_plan_does_not_grow_with_the_number_of_files(spark, landed_files):
+    paths = [os.path.join(landed_files, name) for name in sorted(os.listdir(landed_files))]
+
+    def size(some):
+        return read(spark, some)._jdf.queryExecution().sparkPlan().treeString().count("\n")
+
+    assert len(paths) > 1 and size(paths) == size(paths[:1])
 
-    from revlens.sources.catalog import extract_table
-    from revlens.sources.tables import load
+
+def test_quoted_fields(spark, tmp_path):
+    # Made-up lines: quoted fields with tabs, a quote never closed, line ends of three kinds, another column order.
+    (tmp_path / "1.tsv").write_bytes(b'review_id\tproduct_title\tstar_rating\r\nR1\t"one\ttwo"\t"5"\r\n  \t\nR2\ta "b" c\t4\textra\r'
+                                     b'\tNA\t\n"R4"\t"open\t3\nR5\n')
+    (tmp_path / "2.tsv").write_bytes(b'other\tstar_rating\treview_id\nx\t1\tR6')
+    (tmp_path / "3.tsv").write_bytes(b"review_id\n")
+    (tmp_path / "4.tsv").write_bytes(b"")
+
+    def found(skip_long):
+        return {(r.file_id, r.review_id, r.product_title, r.star_rating) for r in read(spark, str(tmp_path), skip_long).collect()}
+
+    long = {(1, "R2", 'a "b" c', "4")}
+    assert found(False) == long | {(1, "R1", "one\ttwo", "5"), (1, None, "NA", None), (1, "R4", "open\t3", None), (1, "R5", None, None),
+                                   (2, "R6", None, "1")}
+    assert found(True) == found(False) - long
+
+
+def test_extract_table_keeps_matching_rows(spark, odd_dir):
     reviews = load(spark, odd_dir, "reviews")
     kept = extract_table(reviews, F.col("vine") == "Y", odd_dir, "vine_rows", partition_by=["category"])
     assert kept.count() == reviews.where(F.col("vine") == "Y").count()
