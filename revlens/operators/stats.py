@@ -78,3 +78,16 @@ def first_rows(df: DataFrame, n: int, order: str) -> DataFrame:
     """The n rows with the smallest ``order`` value, with ``rank`` 1..n."""
     top = df.orderBy(order).limit(n)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(order)))
+
+
+def mean_before(df: DataFrame, key: str, day: str, value: str) -> DataFrame:
+    """Adds ``earlier`` and ``earlier_avg``: number and mean of the key's values on earlier days.
+
+    Values are first summed per key and day, so the running sums go over days and even the
+    most frequent key has few; its rows then meet their day's sums on many tasks.
+    """
+    daily = df.groupBy(key, day).agg(F.count("*").alias("n"), F.sum(value).alias("total"))
+    past = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = daily.select(key, day, F.coalesce(F.sum("n").over(past), F.lit(0)).alias("earlier"),
+                           (F.sum("total").over(past) / F.sum("n").over(past)).alias("earlier_avg"))
+    return df.join(earlier, [key, day])

@@ -119,3 +119,22 @@ def rank_member_sets(rows: DataFrame, n: int) -> DataFrame:
         *(F.avg(F.when(F.col("role") == role, hit)).alias(f"{role}_accuracy") for role in ("train", "unseen")))
     best_first = Window.partitionBy("algorithm").orderBy(F.col("train_accuracy").desc_nulls_last())
     return sums.withColumn("rank", F.when(F.col("train_accuracy").isNotNull(), F.rank().over(best_first)))
+
+
+def threshold_tradeoff(votes: DataFrame, by: list[str]) -> DataFrame:
+    """For each threshold of 0 to 100 percent what a vote flagged above it finds, per group.
+
+    Votes are counted once by the number of thresholds below them; the report is made of those counts.
+    """
+    level = F.size(F.filter(F.transform(F.sequence(F.lit(0), F.lit(100)), lambda t: t / F.lit(100)),
+                            lambda t: F.round("avg_probability", 12) > t))
+    counts = votes.groupBy(*by, F.col("label").alias("label"), level.alias("level")).agg(F.count("*").alias("n"))
+    rows = counts.withColumn("threshold", F.explode(F.sequence(F.lit(0), F.lit(100))))
+    flagged, negative = F.col("level") > F.col("threshold"), F.col("label") == 1.0
+
+    def total(which):
+        return F.sum(F.when(which, F.col("n")).otherwise(0))
+
+    report = rows.groupBy(*by, "threshold").agg(F.sum("n").alias("reviews"), total(negative).alias("negatives"), total(flagged).alias("flagged"),
+                                                total(flagged & negative).alias("found"))
+    return report.select("*", F.try_divide("found", "flagged").alias("precision"), F.try_divide("found", "negatives").alias("recall"))

@@ -145,6 +145,16 @@ def vote_member_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return voting.rank_member_sets(rows, len(members))
 
 
+def vote_threshold_tradeoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many negative reviews the stored vote finds at each threshold, and how many of its alarms are false.
+
+    The three-member vote on training categories and the eight-member vote on unseen ones.
+    """
+    votes = _votes(spark, tables_dir, THREE, "train", True).withColumn("role", F.lit("train")).union(
+        _votes(spark, tables_dir, EIGHT, "unseen", False).withColumn("role", F.lit("unseen")))
+    return voting.threshold_tradeoff(votes.dropna(subset=["avg_probability", "label"]), ["algorithm", "role"])
+
+
 # --- DuckDB statements of the expected results ---
 
 _LATEST = """latest AS (
@@ -247,3 +257,15 @@ a AS (SELECT algorithm, array_to_string(list_filter(range(1, 9), lambda k: ((s >
 SELECT algorithm, members, train_accuracy, unseen_accuracy,
        CASE WHEN train_accuracy IS NOT NULL THEN rank() OVER (
          PARTITION BY algorithm ORDER BY train_accuracy DESC NULLS LAST) END::INTEGER AS rank FROM a"""
+
+VOTE_THRESHOLD_TRADEOFF_SQL = f"""
+WITH votes AS (
+  SELECT algorithm, 'train' AS role, avg_probability, label FROM ({MEMBER_SOFT_VOTE_THREE_SQL})
+  UNION ALL SELECT algorithm, 'unseen', avg_probability, label FROM ({MEMBER_SOFT_VOTE_EIGHT_SQL})),
+counted AS (
+  SELECT *, round(avg_probability, 12) > threshold / 100 AS flagged
+  FROM votes, (SELECT range::INT AS threshold FROM range(101)) WHERE avg_probability IS NOT NULL AND label IS NOT NULL)
+SELECT algorithm, role, threshold, count(*) AS reviews, count(*) FILTER (label = 1) AS negatives, count(*) FILTER (flagged) AS flagged,
+  count(*) FILTER (flagged AND label = 1) AS found, count(*) FILTER (flagged AND label = 1) / nullif(count(*) FILTER (flagged), 0) AS precision,
+  count(*) FILTER (flagged AND label = 1) / nullif(count(*) FILTER (label = 1), 0) AS recall
+FROM counted GROUP BY algorithm, role, threshold"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from revlens.functions.ratings import negative_label, parse_rating, sentiment
 from revlens.functions.split import is_training, split_side
 from revlens.functions.text import strip_punctuation, text_length
+from revlens.functions.validation import valid_date
 from revlens.operators import stats
 from revlens.operators.current import clean_reviews, current_reviews, drop_incomplete
 from revlens.plans.common_sql import CLEAN_CTE, CURRENT_CTE, RATING_SQL, TRAIN_SQL
@@ -293,3 +294,22 @@ STRIP_REVIEW_PUNCTUATION_SQL = f"""
 WITH {CURRENT_CTE}
 SELECT review_id, regexp_replace(review_body, '[!-/:-@\\[-`{{-~]', '', 'g') AS clean_body FROM cur
 """
+
+
+def rating_before_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each review's rating beside the mean rating that its product had on earlier days, which the buyer saw.
+
+    Reviews of the same day don't count, and those without a rating or a valid date are left out.
+    """
+    rows = _clean(spark, tables_dir).where(F.col("rating").isNotNull() & valid_date("review_date"))
+    rows = rows.select("review_id", "product_id", F.to_date("review_date").alias("review_day"), "rating")
+    found = stats.mean_before(rows, "product_id", "review_day", "rating")
+    return found.select("review_id", "product_id", "review_day", "rating", F.col("earlier").alias("earlier_reviews"), "earlier_avg")
+
+
+RATING_BEFORE_REVIEW_SQL = f"""WITH {CLEAN_CTE},
+dated AS (
+  SELECT review_id, product_id, TRY_CAST(review_date AS DATE) AS review_day, rating FROM clean
+  WHERE rating IS NOT NULL AND regexp_full_match(review_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(review_date AS DATE) IS NOT NULL)
+SELECT *, count(*) OVER past AS earlier_reviews, avg(rating) OVER past AS earlier_avg FROM dated
+WINDOW past AS (PARTITION BY product_id ORDER BY review_day RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)"""

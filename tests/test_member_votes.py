@@ -18,6 +18,7 @@ CASES = [
     (mv.member_unseen_accuracy, mv.MEMBER_UNSEEN_ACCURACY_SQL),
     (mv.member_transfer_matrix, mv.MEMBER_TRANSFER_MATRIX_SQL),
     (mv.soft_vote_gain, mv.SOFT_VOTE_GAIN_SQL),
+    (mv.vote_threshold_tradeoff, mv.VOTE_THRESHOLD_TRADEOFF_SQL),
     (mv.vote_member_selection, mv.VOTE_MEMBER_SELECTION_SQL),
 ]
 

@@ -25,6 +25,7 @@ CASES = [
     (rs.sentiment_balance_by_category, rs.SENTIMENT_BALANCE_BY_CATEGORY_SQL),
     (rs.train_test_split, rs.TRAIN_TEST_SPLIT_SQL),
     (rs.sentiment_label_index, rs.SENTIMENT_LABEL_INDEX_SQL),
+    (rs.rating_before_review, rs.RATING_BEFORE_REVIEW_SQL),
     (rs.review_text_lengths, rs.REVIEW_TEXT_LENGTHS_SQL),
     (rs.strip_review_punctuation, rs.STRIP_REVIEW_PUNCTUATION_SQL),
 ]
