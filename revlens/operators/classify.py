@@ -21,11 +21,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import IDF
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions.scores import class_probability, mean_of, threshold_label
 from revlens.operators import features
+from revlens.sources.copies import mark_finished, new_copy, newest_copy, store_copy
 
 ALGORITHMS = ("nb", "lr")
 
@@ -51,9 +52,8 @@ def sentiment_pipeline(algorithm: str, stops: list[str], num_features: int = fea
 
 
 def stage_rows(df: DataFrame, path: str) -> DataFrame:
-    """Writes ``df`` partitioned by category to ``path`` and reads it back."""
-    df.write.mode("overwrite").partitionBy("category").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Writes ``df`` partitioned by category as the next copy below ``path`` and reads it back."""
+    return store_copy(df, path, "category")
 
 
 # Training rows per task when fitting: about 100-200 MB of review text.
@@ -111,15 +111,22 @@ def fit_per_category(staged: DataFrame, categories: list[str], algorithm: str, s
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    """Stores a model as the next copy below ``path``; an earlier one stays as it is."""
+    folder = new_copy(path)
+    model.save(folder)
+    mark_finished(SparkSession.builder.getOrCreate(), folder)
 
 
 def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+    """The newest model below ``path`` whose saving has finished."""
+    folder = newest_copy(SparkSession.builder.getOrCreate(), path)
+    if folder is None:
+        raise FileNotFoundError(f"no finished model is stored below {path}")
+    return PipelineModel.load(folder)
 
 
 def save_models(models: dict[str, PipelineModel], root: str) -> None:
-    """Stores every model below ``root`` (one folder per name), overwriting, concurrently."""
+    """Stores every model below ``root`` (one folder per name), concurrently."""
     with ThreadPoolExecutor(max_workers=max(1, len(models))) as pool:
         list(pool.map(lambda kv: save_model(kv[1], f"{root}/{kv[0]}"), models.items()))
 
@@ -227,12 +234,12 @@ def soft_vote_staged(members: list[tuple[str, PipelineModel]], df: DataFrame, ke
     """The soft vote of ``members`` on ``df``, one scoring job per member.
 
     Each member scores the rows in its own job, so a task carries one model
-    instead of all of them, and writes (keys, member, probability) to
-    ``path``, partitioned by member. The vote is then one grouped aggregate of
+    instead of all of them, and writes (keys, member, probability) to a new
+    folder below ``path``, partitioned by member. The vote is then one grouped aggregate of
     those narrow rows: ``avg_probability`` and ``predicted_label`` per key,
     for keys every member scored.
     """
-    spark = df.sparkSession
+    spark, path = df.sparkSession, new_copy(path)
 
     def score(name: str, model: PipelineModel) -> None:
         one = score_members([(name, model)], df, "_p")

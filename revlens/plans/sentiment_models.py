@@ -21,7 +21,8 @@ from revlens.operators import classify, counted_bayes
 from revlens.operators.voting import members_by_order
 from revlens.plans import landing as landing_jobs
 from revlens.plans.inputs import category_rows, stops
-from revlens.session import stored_paths, workspace
+from revlens.session import workspace
+from revlens.sources.copies import new_copy, newest_copy, read_copy, store_copy
 from revlens.sources.tables import load
 
 # Naive Bayes models trained in this process, by (model folder, algorithm): the in-memory side of
@@ -58,7 +59,7 @@ def _training_categories(spark: SparkSession, tables_dir: str) -> list[str]:
 
 
 def train_category_models(spark: SparkSession, tables_dir: str, algorithm: str) -> dict[str, PipelineModel]:
-    """Fits, stores (overwriting) and returns one pipeline per training category.
+    """Fits, stores and returns one pipeline per training category.
 
     Naive Bayes models come from one aggregate over all categories, which is stored
     beside them so that later deliveries can be added to it.
@@ -68,9 +69,8 @@ def train_category_models(spark: SparkSession, tables_dir: str, algorithm: str)
                                  workspace(spark, tables_dir, "staging", f"{algorithm}_train_rows"))
     words, root = stops(spark, tables_dir), _model_dir(spark, tables_dir, algorithm)
     if algorithm == "nb":
-        path = counts_path(spark, tables_dir)
-        counted_bayes.label_counts(staged.where("is_train"), words).write.mode("overwrite").parquet(path)
-        models = counted_bayes.models_from_counts(spark.read.parquet(path), categories, words)
+        counts = store_copy(counted_bayes.label_counts(staged.where("is_train"), words), counts_path(spark, tables_dir))
+        models = counted_bayes.models_from_counts(counts, categories, words)
     else:
         models = classify.fit_per_category(staged, categories, algorithm, words)
     classify.save_models(models, root)
@@ -87,14 +87,14 @@ def stored_models(spark: SparkSession, tables_dir: str, algorithm: str,
     """
     names = names or _training_categories(spark, tables_dir)
     root = _model_dir(spark, tables_dir, algorithm)
-    if not all(stored_paths(spark, f"{root}/{name}/metadata") for name in names):
+    if not all(newest_copy(spark, f"{root}/{name}") for name in names):
         train_category_models(spark, tables_dir, algorithm)
     return classify.load_models(root, names)
 
 
 def _category_report(spark: SparkSession, tables_dir: str, algorithm: str) -> DataFrame:
     models = train_category_models(spark, tables_dir, algorithm)
-    staged = spark.read.parquet(workspace(spark, tables_dir, "staging", f"{algorithm}_train_rows"))
+    staged = read_copy(spark, workspace(spark, tables_dir, "staging", f"{algorithm}_train_rows"))
     return classify.holdout_accuracy(models, staged)
 
 
@@ -188,8 +188,8 @@ def classifier_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     models = _TRAINED.get((root, "nb")) or train_category_models(spark, tables_dir, "nb")
     classify.save_models(models, root)
     reloaded = classify.load_models(root, list(models))
-    staged = spark.read.parquet(workspace(spark, tables_dir, "staging", "nb_train_rows"))
-    out_path = workspace(spark, tables_dir, "tables", "classifier_round_trip")
+    staged = read_copy(spark, workspace(spark, tables_dir, "staging", "nb_train_rows"))
+    out_path = new_copy(workspace(spark, tables_dir, "tables", "classifier_round_trip"))
 
     def compare(cat: str, model: PipelineModel) -> None:
         rows = staged.where((F.col("category") == cat) & ~F.col("is_train")).select("review_id", "review_body")
@@ -206,8 +206,8 @@ def classifier_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_new_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingests landed files, then scores every new review with the stored eight-member naive Bayes vote.
 
-    Scores are stored per file with partition overwrite, and files already in
-    the score table are skipped, so a restart scores no line twice.
+    Scores are stored one partition a file, each put in place whole, and files already
+    in the score table are skipped, so a restart scores no line twice.
     """
     landed = landing_jobs.ingest_review_files(spark, tables_dir).where(F.col("review_body").isNotNull())
     path = workspace(spark, tables_dir, "tables", "review_scores")

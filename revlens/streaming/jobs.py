@@ -19,14 +19,13 @@ from revlens.session import table_name, workspace
 from revlens.sources.tables import load
 from revlens.streaming.replay import replay_files
 from revlens.streaming.upsert import (
-    BUCKET,
     append_versions,
-    bucket_of,
     compact,
+    current_versions,
     default_buckets,
+    ensure_version_table,
     merge_latest,
     read_or_none,
-    stored_buckets,
 )
 
 REVIEW_KEY = ["review_id"]
@@ -77,7 +76,7 @@ def streaming_review_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _contribution(df: DataFrame, sign: int) -> DataFrame:
     """Per-category figures a set of current rows adds (sign 1) or takes away (sign -1)."""
-    complete = df.where(~any_null(df.drop(BUCKET)))
+    complete = df.where(~any_null(df))
     rating = parse_rating("star_rating")
     return complete.select("category", F.lit(sign).alias("reviews"),
                            F.when(rating.isNotNull(), sign).otherwise(0).alias("rated"),
@@ -92,7 +91,7 @@ def streaming_category_rating_stats(spark: SparkSession, tables_dir: str) -> Dat
     current-version table is updated; a replayed batch whose change is
     already logged only repeats the idempotent table update.
     """
-    table = workspace(spark, tables_dir, "tables", "stats_current_reviews")
+    name, path = table_name(tables_dir, "stats_reviews"), workspace(spark, tables_dir, "tables", "stats_reviews")
     log = workspace(spark, tables_dir, "tables", "stats_changes")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -100,24 +99,17 @@ def streaming_category_rating_stats(spark: SparkSession, tables_dir: str) -> Dat
         logged = read_or_none(s, log)
         if logged is None or logged.where(F.col("batch_id") == batch_id).limit(1).count() == 0:
             incoming = latest_per_key(batch, REVIEW_KEY, "received_at")
-            stored = read_or_none(s, table)
-            if stored is None:
-                winners, replaced = incoming, None
-            else:
-                ids = incoming.select("review_id", bucket_of(REVIEW_KEY, stored_buckets(s, table)).alias(BUCKET))
-                old = stored.join(ids, [BUCKET, "review_id"], "inner").drop(BUCKET)
-                newer = incoming.alias("n").join(
-                    old.select("review_id", F.col("received_at").alias("_old_at")), "review_id", "left")
-                winners = newer.where(F.col("_old_at").isNull() | (F.col("received_at") > F.col("_old_at"))) \
-                    .drop("_old_at")
-                replaced = old.join(winners.select("review_id"), "review_id", "left_semi")
-            change = _contribution(winners, 1)
-            if replaced is not None:
-                change = change.unionByName(_contribution(replaced, -1))
+            ensure_version_table(s, name, path, batch.schema, REVIEW_KEY, default_buckets(s))
+            old = current_versions(s, name, path, REVIEW_KEY, "received_at").join(
+                incoming.select("review_id"), "review_id", "left_semi")
+            newer = incoming.join(old.select("review_id", F.col("received_at").alias("_old_at")), "review_id", "left")
+            winners = newer.where(F.col("_old_at").isNull() | (F.col("received_at") > F.col("_old_at"))).drop("_old_at")
+            replaced = old.join(winners.select("review_id"), "review_id", "left_semi")
+            change = _contribution(winners, 1).unionByName(_contribution(replaced, -1))
             totals = change.groupBy("category").agg(*[F.sum(c).alias(c) for c in ("reviews", "rated", "rating_sum")])
             (totals.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(log))
-        merge_latest(batch, table, REVIEW_KEY, "received_at")
+        merge_latest(batch, name, path, REVIEW_KEY, "received_at")
 
     stream = _stream(spark, tables_dir, "reviews", "received_at", "category_stats")
     _run(stream.writeStream.foreachBatch(apply), spark, tables_dir, "category_stats")
@@ -130,25 +122,23 @@ def streaming_category_rating_stats(spark: SparkSession, tables_dir: str) -> Dat
 
 def streaming_member_vote(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three-member soft vote per review, recomputed for the reviews each batch of scores touches."""
-    scores_path = workspace(spark, tables_dir, "tables", "stream_latest_scores")
-    votes_path = workspace(spark, tables_dir, "tables", "stream_votes")
+    scores, votes = ((table_name(tables_dir, t), workspace(spark, tables_dir, "tables", t)) for t in ("stream_scores", "stream_votes"))
     members = voting.members_by_order(load(spark, tables_dir, "categories"), [3, 4, 5])
-    key = ["review_id", "member", "algorithm"]
+    score_key, vote_key = ["review_id", "member", "algorithm"], ["algorithm", "review_id"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        merge_latest(batch, scores_path, key, "scored_at")
+        merge_latest(batch, *scores, score_key, "scored_at")
         touched = batch.select("review_id").distinct()
-        latest = s.read.parquet(scores_path).drop(BUCKET).join(touched, "review_id", "left_semi")
-        votes = voting.soft_vote(latest, members).withColumn("_batch", F.lit(batch_id))
-        merge_latest(votes, votes_path, ["algorithm", "review_id"], "_batch")
+        latest = current_versions(s, *scores, score_key, "scored_at").join(touched, "review_id", "left_semi")
+        voted = voting.soft_vote(latest, members).withColumn("_batch", F.lit(batch_id))
+        merge_latest(voted, *votes, vote_key, "_batch")
 
     stream = _stream(spark, tables_dir, "member_scores", "scored_at", "member_vote")
     _run(stream.writeStream.foreachBatch(apply), spark, tables_dir, "member_vote")
     cats = load(spark, tables_dir, "categories")
     labels = voting.review_labels(load(spark, tables_dir, "reviews"), cats).where(F.col("role") == "train")
-    votes = spark.read.parquet(votes_path).drop(BUCKET, "_batch")
-    out = votes.join(labels, "review_id", "inner")
+    out = current_versions(spark, *votes, vote_key, "_batch").drop("_batch").join(labels, "review_id", "inner")
     return out.select("algorithm", "review_id", "category", "avg_probability", "predicted_label",
                       voting.label_for(F.col("algorithm"), F.col("negative_max")).alias("label"))
 

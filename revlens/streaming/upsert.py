@@ -1,11 +1,10 @@
 """Keyed latest-version tables maintained batch by batch.
 
-A table is stored as Parquet partitioned by a hash bucket of its key. Merging
-a batch rewrites only the buckets the batch touches: the stored rows of those
-buckets and the batch are reduced to the latest version per key, staged in the
-checkpoint folder, and written back with dynamic partition overwrite. Merging
-keeps the greatest ordering value per key, so replaying a batch, or merging
-batches in another order, gives the same table.
+A table is stored as Parquet bucketed on its key and holds versions. A batch is
+appended, so it costs a write of its own rows only; readers take the greatest
+ordering value per key, which the buckets allow without a shuffle. Replaying a
+batch, or merging batches in another order, therefore gives the same table.
+Compaction writes the current versions to a folder of their own.
 """
 
 from __future__ import annotations
@@ -19,9 +18,6 @@ from pyspark.sql import functions as F
 from revlens.operators.current import latest_per_key
 from revlens.session import stored_paths
 
-BUCKET = "_bucket"
-
-
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -29,46 +25,34 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def bucket_of(keys: list[str], buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-
-
 def default_buckets(spark: SparkSession) -> int:
     """Bucket count of keyed tables: the session's shuffle partition count."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def merge_latest(batch: DataFrame, path: str, keys: list[str], order: str, buckets: int | None = None) -> None:
-    """Upserts ``batch`` into the table at ``path``: one row per key, the greatest ``order`` wins.
+def merge_latest(batch: DataFrame, name: str, path: str, keys: list[str], order: str, buckets: int | None = None) -> None:
+    """Adds the rows of ``batch`` that are newer than the stored version of their key.
 
-    The bucket count is fixed when the table is first written (``buckets``,
-    else the session's shuffle partitions); later merges read it back from
-    the stored table.
+    Of the stored rows only the key and ``order`` are read. ``buckets``, else the
+    session's shuffle partitions, counts when the table is first written.
     """
     spark = batch.sparkSession
-    buckets = stored_buckets(spark, path) or buckets or default_buckets(spark)
-    incoming = latest_per_key(batch, keys, order).withColumn(BUCKET, bucket_of(keys, buckets))
-    stored = read_or_none(spark, path)
-    if stored is not None:
-        touched = incoming.select(BUCKET).distinct()
-        old = stored.join(F.broadcast(touched), BUCKET, "left_semi")
-        incoming = latest_per_key(old.unionByName(incoming), keys, order)
-    record_buckets(spark, path, buckets)
-    staged = incoming.checkpoint(eager=True)
-    # One file per bucket: each bucket's rows are brought to one task first.
-    (staged.repartition(buckets, BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
+    buckets = ensure_version_table(spark, name, path, batch.schema, keys, buckets or default_buckets(spark))
+    held = spark.table(latest_generation(spark, name, path)[0]).groupBy(*keys).agg(F.max(order).alias("_held"))
+    newer = (latest_per_key(batch, keys, order).join(held, keys, "left")
+             .where(F.col("_held").isNull() | (F.col(order) > F.col("_held"))).select(*batch.columns))
+    append_versions(newer, name, path, keys, buckets)
 
 
 def stored_buckets(spark: SparkSession, path: str) -> int | None:
     """Bucket count recorded beside a keyed table, if the table exists."""
     meta = read_or_none(spark, path + "_buckets")
-    return None if meta is None else int(meta.first()["buckets"])
+    return None if meta is None else meta.agg(F.min("buckets")).first()[0]
 
 
 def record_buckets(spark: SparkSession, path: str, buckets: int) -> None:
     if stored_buckets(spark, path) is None:
-        spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(path + "_buckets")
+        spark.createDataFrame([(buckets,)], "buckets int").write.mode("append").parquet(path + "_buckets")
 
 
 def latest_generation(spark: SparkSession, name: str, path: str) -> tuple[str, str]:
@@ -126,19 +110,19 @@ def current_versions(spark: SparkSession, name: str, path: str, keys: list[str],
 
 
 def compact(spark: SparkSession, name: str, path: str, keys: list[str], order: str, buckets: int,
-            schema) -> DataFrame:
-    """Reduces a version table to its current versions, if it holds others, and returns it.
+            schema, spare: float = 0.0) -> DataFrame:
+    """Reduces a version table to its current versions, if it holds others, and returns those.
 
     They are written to a new folder, and the table moves there only when that
-    write has committed; a stop before leaves the table as it was.
+    write has committed; a stop before leaves the table as it was. Replaced
+    versions may stay while they are at most ``spare`` times the current ones,
+    so that a small batch doesn't rewrite a large table.
     """
     n = ensure_version_table(spark, name, path, schema, keys, buckets)
     latest = current_versions(spark, name, path, keys, order)
     table, folder = latest_generation(spark, name, path)
-    if latest.count() < spark.table(table).count():
+    if latest.count() * (1 + spare) < spark.table(table).count():
         new = next_generation(folder)
         (latest.repartition(n, *keys).write.format("parquet").option("path", f"{path}/{new}")
          .bucketBy(n, *keys).saveAsTable(f"{name}_{new}"))
-        table, _ = latest_generation(spark, name, path)
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
+    return current_versions(spark, name, path, keys, order)

@@ -40,7 +40,7 @@ def test_one_class_fails_clearly(spark):
 
 def test_updated_models_equal_models_trained_anew(spark, mid_dir):
     report = {r.category: r for r in model_updates.update_category_models(spark, mid_dir).collect()}
-    saved = stored_paths(spark, workspace(spark, mid_dir, "models", "nb_updated", "*", "*", "model", "metadata", "*"))
+    saved = stored_paths(spark, workspace(spark, mid_dir, "models", "nb_updated", "*", "*", "*", "_SUCCESS"))
     after, words = review_tables.update_review_table(spark, mid_dir), stops(spark, mid_dir)
     rows = sm.labelled_rows(spark, mid_dir, "train", "nb", reviews=after).cache()
     anew = counted_bayes.label_counts(rows.where("is_train"), words)
@@ -52,13 +52,13 @@ def test_updated_models_equal_models_trained_anew(spark, mid_dir):
         assert (r.train_after, r.holdout) == (sizes[name, True], sizes[name, False])
         assert 0 <= r.accuracy_before <= 1 and 0 <= r.accuracy_after <= 1
     name = next(n for n, r in report.items() if r.train_before != r.train_after)
-    folder = next(p for p in saved if f"/{name}/" in p).split("/metadata")[0]
+    folder = next(p for p in saved if f"/{name}/" in p).rsplit("/", 2)[0]
     own = rows.where(F.col("category") == name).select("review_id", "review_body")
     want = counted_bayes.models_from_counts(anew, [name], words)[name]
     found, wanted = negative_scores(classify.load_model(folder), own), negative_scores(want, own)
     assert all(abs(found[i] - wanted[i]) < 1e-9 for i in wanted)
     assert {r.category: r for r in model_updates.update_category_models(spark, mid_dir).collect()} == report
-    assert stored_paths(spark, workspace(spark, mid_dir, "models", "nb_updated", "*", "*", "model", "metadata", "*")) == saved
+    assert stored_paths(spark, workspace(spark, mid_dir, "models", "nb_updated", "*", "*", "*", "_SUCCESS")) == saved
 
 
 def test_category_report(spark, mid_dir):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import re
 from collections import Counter
@@ -14,6 +15,7 @@ from revlens.operators.features import tokenizer
 from revlens.operators.text_profile import collocations
 from revlens.plans.review_stats import vine_rating_by_category
 from revlens.session import dataset_key, stored_paths
+from revlens.sources.copies import new_copy, newest_copy, read_copy, store_copy
 from revlens.streaming.replay import replay_files
 from revlens.streaming.upsert import append_versions, compact, current_versions, latest_generation, merge_latest
 
@@ -47,10 +49,31 @@ def test_stopped_compaction_loses_nothing(spark, versions, tmp_path):
     assert latest_generation(spark, name, path) == moved
 
 
-def test_merge_writes_one_file_per_bucket(spark, versions, tmp_path):
-    merge_latest(versions.repartition(8), f"{tmp_path}/merged", ["review_id"], "received_at", buckets=4)
-    files = stored_paths(spark, f"{tmp_path}/merged/*/*.parquet")
-    assert len(files) == len({os.path.dirname(f) for f in files})
+def test_merge_adds_only_newer_rows(spark, versions, tmp_path):
+    table = ("merged_versions", f"{tmp_path}/merged", ["review_id"], "received_at")
+    merge_latest(versions.repartition(8), *table, buckets=4)
+    before = {f: os.path.getmtime(f) for f in glob.glob(f"{tmp_path}/merged/*/*.parquet")}
+    assert before and len(before) <= 4
+    small = spark.createDataFrame([("R1", 500), ("R2", 1), ("new", 7)], versions.schema)
+    for _ in range(2):  # the second time nothing is newer
+        merge_latest(small, *table)
+        assert spark.table(latest_generation(spark, *table[:2])[0]).count() == 42
+    assert all(os.path.getmtime(f) == t for f, t in before.items())
+    found = dict(current_versions(spark, *table).collect())
+    assert len(found) == 41 and (found["R1"], found["R2"], found["new"]) == (500, 82, 7)
+    assert compact(spark, *table, 4, versions.schema, spare=0.25).count() == 41
+    assert latest_generation(spark, *table[:2])[1].endswith("g0000")
+
+
+def test_earlier_copies_stay_and_unfinished_ones_are_not_read(spark, tmp_path):
+    path = str(tmp_path / "numbers")
+    assert newest_copy(spark, path) is None
+    first = store_copy(spark.range(3), path)
+    store_copy(spark.range(5), path)
+    unfinished = new_copy(path)
+    spark.range(9).write.parquet(unfinished)
+    os.remove(f"{unfinished}/_SUCCESS")
+    assert (first.count(), read_copy(spark, path).count()) == (3, 5)
 
 
 def test_names_of_stored_state_are_stable(tmp_path):
