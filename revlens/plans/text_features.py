@@ -166,16 +166,16 @@ _STRIPPED = f"regexp_replace(lower(review_body), '{_WS}+$', '')"
 # character, trailing empty tokens dropped.
 _TOKENS = (f"CASE WHEN {_STRIPPED} = '' AND review_body <> '' THEN []::VARCHAR[] "
            f"ELSE string_split_regex({_STRIPPED}, '{_WS}') END")
-_STOPS = "stops AS (SELECT list(DISTINCT lower(trim(word))) AS s FROM stop_words)"
+STOPS_CTE = "stops AS (SELECT list(DISTINCT lower(trim(word))) AS s FROM stop_words)"
 _WORDS = f"list_filter({_TOKENS}, lambda t: NOT list_contains(stops.s, lower(t)))"
 
 TOKENIZE_REVIEWS_SQL = f"""WITH {CURRENT_CTE}
 SELECT review_id, {_TOKENS} AS tokens FROM cur WHERE review_body IS NOT NULL"""
 
-REMOVE_REVIEW_STOP_WORDS_SQL = f"""WITH {CURRENT_CTE}, {_STOPS}
+REMOVE_REVIEW_STOP_WORDS_SQL = f"""WITH {CURRENT_CTE}, {STOPS_CTE}
 SELECT review_id, {_WORDS} AS words FROM cur, stops WHERE review_body IS NOT NULL"""
 
-_TRAIN_WORDS = f"""{CLEAN_CTE}, {_STOPS},
+_TRAIN_WORDS = f"""{CLEAN_CTE}, {STOPS_CTE},
 tr AS (SELECT clean.*, c.negative_max FROM clean JOIN categories c USING (category)
        WHERE c.role = 'train' AND rating IS NOT NULL AND {TRAIN_SQL}),
 w AS (SELECT category, review_id, rating, negative_max, unnest({_WORDS}) AS word FROM tr, stops),
@@ -203,23 +203,23 @@ SELECT g.category, g.label::DOUBLE AS label, g.word,
 FROM grid g LEFT JOIN s USING (category, label, word) LEFT JOIN st USING (category, label)
 LEFT JOIN nc USING (category, label) JOIN n USING (category) JOIN v USING (category)"""
 
-VOCABULARY_BY_COUNT_SQL = f"""WITH {CLEAN_CTE}, {_STOPS},
+VOCABULARY_BY_COUNT_SQL = f"""WITH {CLEAN_CTE}, {STOPS_CTE},
 m AS (SELECT review_id, review_body FROM clean JOIN categories c USING (category) WHERE c.role = 'topic_train'),
 w AS (SELECT review_id, unnest({_WORDS}) AS word FROM m, stops),
 s AS (SELECT word, count(*) AS total, count(DISTINCT review_id) AS docs FROM w GROUP BY word)
 SELECT CAST(row_number() OVER (ORDER BY total DESC, word) - 1 AS INTEGER) AS index, word, total, docs
 FROM s ORDER BY total DESC, word LIMIT 262144"""
 
-_CLOUD = """list_filter(list_transform(list_filter(regexp_extract_all(lower(review_body), '[\\p{L}\\p{N}'']+'),
+CLOUD_WORDS_SQL = """list_filter(list_transform(list_filter(regexp_extract_all(lower(review_body), '[\\p{L}\\p{N}'']+'),
     lambda t: NOT regexp_full_match(t, '[0-9]+') AND NOT list_contains(stops.s, t)),
     lambda t: regexp_replace(t, '''s$', '')), lambda t: length(t) > 0)"""
 
-WORD_FREQUENCIES_BY_CATEGORY_SQL = f"""WITH {CURRENT_CTE}, {_STOPS},
-w AS (SELECT category, unnest({_CLOUD}) AS word FROM cur, stops WHERE review_body IS NOT NULL)
+WORD_FREQUENCIES_BY_CATEGORY_SQL = f"""WITH {CURRENT_CTE}, {STOPS_CTE},
+w AS (SELECT category, unnest({CLOUD_WORDS_SQL}) AS word FROM cur, stops WHERE review_body IS NOT NULL)
 SELECT category, word, count(*) AS count FROM w GROUP BY category, word"""
 
-WORD_CLOUD_COUNTS_SQL = f"""WITH {CURRENT_CTE}, {_STOPS},
-w AS (SELECT category, unnest({_CLOUD}) AS word FROM cur JOIN categories c USING (category) CROSS JOIN stops
+WORD_CLOUD_COUNTS_SQL = f"""WITH {CURRENT_CTE}, {STOPS_CTE},
+w AS (SELECT category, unnest({CLOUD_WORDS_SQL}) AS word FROM cur JOIN categories c USING (category) CROSS JOIN stops
       WHERE review_body IS NOT NULL AND c.word_cloud),
 cnt AS (SELECT category, word, count(*) AS count FROM w GROUP BY category, word),
 r AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY count DESC, word) AS rank,
