@@ -1,4 +1,4 @@
-"""Product jobs: what else its buyers reviewed, and what they complain about."""
+"""Product jobs: what else its buyers reviewed, what they complain about, and when they all write at once."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions.text import cloud_words
+from revlens.functions.validation import valid_date
 from revlens.operators.complaints import complaint_words
 from revlens.operators.current import clean_reviews, current_reviews
 from revlens.operators.together import products_together
@@ -27,8 +28,30 @@ def product_complaints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return complaint_words(rated.select("product_id", (F.col("rating") <= 3).alias("is_negative"), words), "product_id")
 
 
+def review_bursts(spark: SparkSession, tables_dir: str, least: int = 5) -> DataFrame:
+    """Runs of consecutive days on which a product was reviewed, with ``least`` or more reviews, to find campaigns.
+
+    Reviews without a rating or a valid date are left out. Days are summed first, so even a
+    product with very many reviews brings at most one row a day to its sessions.
+    """
+    rows = clean_reviews(load(spark, tables_dir, "reviews")).where(F.col("rating").isNotNull() & valid_date("review_date"))
+    days = rows.groupBy("product_id", F.to_date("review_date").alias("day")).agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
+    # A day lasts up to 25 hours where clocks change, and two days at least 47.
+    runs = days.groupBy("product_id", F.session_window(F.col("day").cast("timestamp"), "36 hours")).agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.sum("n").alias("reviews"),
+        (F.sum("stars") / F.sum("n")).alias("avg_rating"))
+    return runs.where(F.col("reviews") >= least).drop("session_window")
+
+
 # --- DuckDB statements of the expected results ---
 
+REVIEW_BURSTS_SQL = f"""WITH {CLEAN_CTE},
+d AS (SELECT product_id, TRY_CAST(review_date AS DATE) AS day, rating FROM clean
+      WHERE rating IS NOT NULL AND regexp_full_match(review_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(review_date AS DATE) IS NOT NULL),
+r AS (SELECT *, day - CAST(dense_rank() OVER (PARTITION BY product_id ORDER BY day) AS INTEGER) AS run FROM d)
+SELECT product_id, min(day) AS first_day, max(day) AS last_day, count(*) AS reviews, avg(rating) AS avg_rating
+FROM r GROUP BY product_id, run HAVING count(*) >= 5"""
+
 PRODUCTS_REVIEWED_TOGETHER_SQL = f"""WITH {CURRENT_CTE},
 b AS (SELECT DISTINCT customer_id, product_id FROM cur WHERE customer_id IS NOT NULL AND product_id IS NOT NULL),
 n AS (SELECT product_id, count(*) AS n FROM b GROUP BY product_id),

@@ -1,4 +1,4 @@
-"""Products reviewed together and product complaints, against DuckDB statements of the expected results."""
+"""Products reviewed together, product complaints and bursts of reviews, against DuckDB statements of the expected results."""
 
 from __future__ import annotations
 
@@ -11,7 +11,8 @@ from revlens.plans import products
 from tests.compare import assert_same, duck
 
 CASES = [(products.products_reviewed_together, products.PRODUCTS_REVIEWED_TOGETHER_SQL),
-         (products.product_complaints, products.PRODUCT_COMPLAINTS_SQL)]
+         (products.product_complaints, products.PRODUCT_COMPLAINTS_SQL),
+         (products.review_bursts, products.REVIEW_BURSTS_SQL)]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
