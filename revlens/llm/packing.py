@@ -30,6 +30,7 @@ from revlens.llm.batches import map_slices, saved, texts
 CAPACITY = 2048
 END_ID = 0
 TOGETHER = 512
+PER_SHARE = 500_000
 # Two white-space characters around or before a cut at a space would be read differently apart.
 _ENTANGLED = r"[\t-\r \x{85}\p{Z}] ([\t-\r \x{85}\p{Z}]|$)|<\|endoftext\|>"
 
@@ -186,26 +187,31 @@ def best_fit(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int
     return runs
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY, shares: int = 16) -> DataFrame:
-    """Adds ``sequence_id`` and ``offset`` to pieces that have ``doc_id``, ``piece`` and ``length``.
+def pack(pieces: DataFrame, capacity: int = CAPACITY, per_share: int = PER_SHARE) -> DataFrame:
+    """Adds ``sequence_id`` and ``offset`` to pieces that have a ``length``.
 
-    Pieces of one length are ranked in ``shares`` parts, so that no length,
-    however common, is ranked by one task.
+    A full piece is a sequence by itself and needs no place. The others are
+    ranked within their length, in shares of about ``per_share`` pieces, so that
+    no length, however common, is ranked by one task.
     """
     spark = pieces.sparkSession
-    pieces = saved(pieces.withColumn("share", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shares))))
-    parts = pieces.groupBy("length", "share").agg(F.count("*").alias("n"))
-    # At most capacity * shares rows, and capacity counts for the driver.
+    columns = [*pieces.columns, "sequence_id", "offset"]
+    pieces = saved(pieces.withColumn("row", F.monotonically_increasing_id()))
+    alone = pieces.where(F.col("length") == capacity).withColumns({"sequence_id": -1 - F.col("row"), "offset": F.lit(0).cast("long")})
+    # At most one count per length for the driver, and one row per length and share to every task.
+    counts = {r["length"]: r["count"] for r in pieces.where(F.col("length") < capacity).groupBy("length").count().collect()}
+    shares = spark.createDataFrame([(length, n // per_share + 1) for length, n in counts.items()], "length long, shares long")
+    shared = pieces.join(F.broadcast(shares), "length").withColumn("share", F.pmod("row", "shares"))
+    parts = shared.groupBy("length", "share").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("length").orderBy("share")) - F.col("n")
-    parts = parts.select("length", "share", before.alias("before"), "n")
-    counts = {r["length"]: r["n"] for r in parts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    runs = spark.createDataFrame(best_fit(counts, capacity) or [],
+    runs = spark.createDataFrame(best_fit(counts, capacity),
                                  "run_length long, first_rank long, n_pieces long, first_sequence long, offset long")
-    own = F.row_number().over(Window.partitionBy("length", "share").orderBy("doc_id", "piece"))
-    ranked = (pieces.withColumn("own_rank", own - 1).join(F.broadcast(parts.drop("n")), ["length", "share"])
+    own = F.row_number().over(Window.partitionBy("length", "share").orderBy("row")) - 1
+    ranked = (shared.withColumn("own_rank", own)
+              .join(F.broadcast(parts.select("length", "share", before.alias("before"))), ["length", "share"])
               .withColumn("rank", F.col("own_rank") + F.col("before")))
     rank = F.col("rank")
     placed = ranked.join(F.broadcast(runs), (F.col("length") == F.col("run_length")) & (rank >= F.col("first_rank"))
                          & (rank < F.col("first_rank") + F.col("n_pieces")))
-    return placed.select(*[c for c in pieces.columns if c != "share"],
-                         (F.col("first_sequence") + rank - F.col("first_rank")).alias("sequence_id"), "offset")
+    placed = placed.withColumn("sequence_id", F.col("first_sequence") + rank - F.col("first_rank"))
+    return placed.select(columns).union(alone.select(columns))
