@@ -31,6 +31,8 @@ CAPACITY = 2048
 END_ID = 0
 TOGETHER = 512
 PER_SHARE = 500_000
+# Words whose ids one Python worker remembers, about 200 MB.
+REMEMBERED = 1_000_000
 # Two white-space characters around or before a cut at a space would be read differently apart.
 _ENTANGLED = r"[\t-\r \x{85}\p{Z}] ([\t-\r \x{85}\p{Z}]|$)|<\|endoftext\|>"
 
@@ -75,11 +77,39 @@ def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np
     return out, size
 
 
+class _KnownWords:
+    """Ids of the words seen so far, end to end, and their number for each word."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self.forget()
+
+    def forget(self) -> None:
+        self.number: dict[str, int] = {}
+        self.ids, self.size = np.zeros(0, dtype=np.uint32), np.zeros(0, dtype=np.int64)
+
+    def numbers(self, words: pa.Array) -> np.ndarray:
+        """The number of each of these distinct words; only new ones are encoded."""
+        if len(self.number) > REMEMBERED:
+            self.forget()
+        listed = words.to_pylist()
+        new = [w for w in listed if w not in self.number]
+        ids, size = _encode_words(self.tokenizer, pa.array(new, pa.string()))
+        self.number.update(zip(new, range(len(self.size), len(self.size) + len(new))))
+        self.ids, self.size = np.append(self.ids, ids), np.append(self.size, size)
+        return np.fromiter(map(self.number.__getitem__, listed), dtype=np.int64, count=len(listed))
+
+
+@lru_cache(maxsize=2)
+def _known_words(tokenizer: Tokenizer) -> _KnownWords:
+    return _KnownWords(tokenizer)
+
+
 def token_ids(text: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of each text followed by ``END_ID``, end to end, and the offsets of the texts.
 
     The byte-level vocabulary keeps a single space with the word after it, so
-    distinct words are encoded once for the whole array.
+    distinct words are encoded once and remembered for later arrays.
     """
     n = len(text)
     words = pc.split_pattern(text, " ")
@@ -91,13 +121,14 @@ def token_ids(text: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndar
     first = ends[:-1]
     # The first word of a text has no space before it; an entangled text is one unit.
     own = [text[i].as_py() if not plain[i] else distinct[codes[first[i]]].as_py() for i in range(n)]
-    word_ids, word_size = _encode_words(tokenizer, distinct)
+    known = _known_words(tokenizer)
+    numbers = known.numbers(distinct)
     own_ids, own_size = _encode(tokenizer, own)
-    flat = np.concatenate([word_ids, own_ids, [END_ID]]).astype(np.uint32)
-    size = np.concatenate([word_size, own_size, [1]])
+    flat = np.concatenate([known.ids, own_ids, [END_ID]]).astype(np.uint32)
+    size = np.concatenate([known.size, own_size, [1]])
     at = np.cumsum(size) - size
-    units = codes.copy()
-    units[first] = len(distinct) + np.arange(n)
+    units = numbers[codes]
+    units[first] = len(known.size) + np.arange(n)
     text_of = np.repeat(np.arange(n), np.diff(ends))
     keep = plain[text_of]
     keep[first] = True
