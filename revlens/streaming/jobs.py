@@ -17,7 +17,7 @@ from revlens.operators.current import latest_per_key
 from revlens.operators.quality import any_null
 from revlens.session import table_name, workspace
 from revlens.sources.tables import load
-from revlens.streaming.replay import replay_files
+from revlens.streaming.replay import files_per_range, replay_files
 from revlens.streaming.upsert import (
     append_versions,
     compact,
@@ -34,20 +34,27 @@ REVIEW_KEY = ["review_id"]
 def _stream(spark: SparkSession, tables_dir: str, table: str, order: str, name: str) -> DataFrame:
     src = load(spark, tables_dir, table)
     folder = replay_files(src, order, workspace(spark, tables_dir, "streams", name, "input"))
-    return spark.readStream.schema(src.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    # A batch for each range: the number of batches, each of which reads the stored state, doesn't grow with the files.
+    return spark.readStream.schema(src.schema).option("maxFilesPerTrigger", files_per_range(spark, folder)).parquet(folder)
 
 
-def _run(stream_writer, spark: SparkSession, tables_dir: str, name: str, state_partitions: int | None = None) -> None:
+def _state_partitions(spark: SparkSession, tables_dir: str, table: str) -> int:
+    """Partitions of a job's state, which grows with its input: sized like that, at most the session's shuffle partitions."""
+    splits = load(spark, tables_dir, table).rdd.getNumPartitions()
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(1, 4 * splits))
+
+
+def _run(stream_writer, spark: SparkSession, tables_dir: str, name: str, state_partitions: int) -> None:
     """Runs a stream to the end of the available input from its checkpoint.
 
-    ``state_partitions`` sets the stateful operators' partition count, which
-    Structured Streaming fixes at a query's first start and keeps in its
-    checkpoint; the session setting is restored once the query has started.
+    ``state_partitions`` sets the shuffle partitions of the stream's session, and so the
+    buckets of tables first written by a batch. Structured Streaming fixes the number for
+    stateful operators at a query's first start and keeps it in its checkpoint; the
+    caller's setting is restored once the query has started.
     """
     location = workspace(spark, tables_dir, "streams", name, "checkpoint")
     previous = spark.conf.get("spark.sql.shuffle.partitions")
-    if state_partitions:
-        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     try:
         q = stream_writer.option("checkpointLocation", location).trigger(availableNow=True).start()
     finally:
@@ -65,11 +72,11 @@ def streaming_review_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     name = table_name(tables_dir, "review_versions")
     path = workspace(spark, tables_dir, "tables", "review_versions")
-    buckets = default_buckets(spark)
+    buckets = _state_partitions(spark, tables_dir, "reviews")
     stream = _stream(spark, tables_dir, "reviews", "received_at", "review_ingest")
     writer = stream.writeStream.foreachBatch(
         lambda b, _: append_versions(b, name, path, REVIEW_KEY, buckets))
-    _run(writer, spark, tables_dir, "review_ingest")
+    _run(writer, spark, tables_dir, "review_ingest", buckets)
     schema = load(spark, tables_dir, "reviews").schema
     return compact(spark, name, path, REVIEW_KEY, "received_at", buckets, schema).select(*schema.names)
 
@@ -112,7 +119,8 @@ def streaming_category_rating_stats(spark: SparkSession, tables_dir: str) -> Dat
         merge_latest(batch, name, path, REVIEW_KEY, "received_at")
 
     stream = _stream(spark, tables_dir, "reviews", "received_at", "category_stats")
-    _run(stream.writeStream.foreachBatch(apply), spark, tables_dir, "category_stats")
+    _run(stream.writeStream.foreachBatch(apply), spark, tables_dir, "category_stats",
+         _state_partitions(spark, tables_dir, "reviews"))
     sums = spark.read.parquet(log).groupBy("category").agg(
         F.sum("reviews").alias("reviews"), F.sum("rated").alias("rated"), F.sum("rating_sum").alias("rating_sum"))
     return sums.where(F.col("reviews") > 0).select(
@@ -135,7 +143,8 @@ def streaming_member_vote(spark: SparkSession, tables_dir: str) -> DataFrame:
         merge_latest(voted, *votes, vote_key, "_batch")
 
     stream = _stream(spark, tables_dir, "member_scores", "scored_at", "member_vote")
-    _run(stream.writeStream.foreachBatch(apply), spark, tables_dir, "member_vote")
+    _run(stream.writeStream.foreachBatch(apply), spark, tables_dir, "member_vote",
+         _state_partitions(spark, tables_dir, "member_scores"))
     cats = load(spark, tables_dir, "categories")
     labels = voting.review_labels(load(spark, tables_dir, "reviews"), cats).where(F.col("role") == "train")
     out = current_versions(spark, *votes, vote_key, "_batch").drop("_batch").join(labels, "review_id", "inner")
@@ -168,11 +177,7 @@ def streaming_daily_review_counts(spark: SparkSession, tables_dir: str, lateness
     out = workspace(spark, tables_dir, "tables", "daily_review_counts")
     stream = _stream(spark, tables_dir, "reviews", "received_at", "daily_counts")
     writer = daily_counts(stream, lateness).writeStream.outputMode("append").format("parquet").option("path", out)
-    # State grows with the reviews inside the lateness allowance: size its
-    # partitions like the input, at most the session's shuffle partitions.
-    splits = load(spark, tables_dir, "reviews").rdd.getNumPartitions()
-    state = min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(1, 4 * splits))
-    _run(writer, spark, tables_dir, "daily_counts", state_partitions=state)
+    _run(writer, spark, tables_dir, "daily_counts", _state_partitions(spark, tables_dir, "reviews"))
     return spark.read.parquet(out)
 
 

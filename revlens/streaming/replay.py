@@ -2,17 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections import Counter
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.session import storage_root, stored_paths
 
 
+ROWS_PER_FILE = 100_000
+
+
+def files_per_range(spark: SparkSession, folder: str) -> int:
+    """The number of files that each range in ``folder`` has: a stream that takes so many at a time takes one range.
+
+    The files of one write have the same name but for their number.
+    """
+    writes = Counter(path.rsplit("/", 1)[1].split("-", 2)[-1] for path in stored_paths(spark, f"{folder}/*.parquet"))
+    return max(writes.values(), default=1)
+
+
 def replay_files(df: DataFrame, order: str, folder: str, slices: int = 4) -> str:
     """Writes ``df`` into ``folder`` as ``slices`` consecutive ranges of ``order``, oldest first.
 
     Each range is its own write, so file times follow the order and a file stream source
-    reads the ranges in sequence. A later call adds what the folder lacks, late rows too:
+    reads the ranges in sequence. All ranges of a call have equally many files, however the
+    input was split. A later call adds what the folder lacks, late rows too:
     it counts the rows of each ``order`` value on both sides, which reads that column
     alone, and compares whole rows only where the numbers differ.
     """
@@ -28,13 +43,14 @@ def replay_files(df: DataFrame, order: str, folder: str, slices: int = 4) -> str
         df = here.exceptAll(there).checkpoint()
     key = F.col(order).cast("double")
     probs = [i / slices for i in range(1, slices)]
-    cuts = df.select(F.percentile_approx(key, probs, 10000).alias("q")).first()["q"] or []
-    edges = [None, *cuts, None]
-    for i in range(slices):
+    found = df.select(F.percentile_approx(key, probs, 10000).alias("q"), F.min(key).alias("least"), F.count("*").alias("n")).first()
+    files = max(1, -(-found["n"] // (slices * ROWS_PER_FILE)))
+    edges = [None, *sorted(set(found["q"] or []) - {found["least"]}), None]  # no range is empty
+    for i in range(len(edges) - 1):
         part = df
         if edges[i] is not None:
             part = part.where(key >= F.lit(edges[i]))
         if edges[i + 1] is not None:
             part = part.where(key < F.lit(edges[i + 1]))
-        part.write.mode("append").parquet(folder)
+        part.repartition(files).write.mode("append").parquet(folder)
     return folder
