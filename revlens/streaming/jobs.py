@@ -81,42 +81,45 @@ def streaming_review_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compact(spark, name, path, REVIEW_KEY, "received_at", buckets, schema).select(*schema.names)
 
 
-def _contribution(df: DataFrame, sign: int) -> DataFrame:
-    """Per-category figures a set of current rows adds (sign 1) or takes away (sign -1)."""
-    complete = df.where(~any_null(df))
-    rating = parse_rating("star_rating")
-    return complete.select("category", F.lit(sign).alias("reviews"),
-                           F.when(rating.isNotNull(), sign).otherwise(0).alias("rated"),
-                           (F.coalesce(rating, F.lit(0)) * sign).alias("rating_sum"))
+FIGURES = ("reviews", "rated", "rating_sum")
+
+
+def _figures(reviews: DataFrame) -> DataFrame:
+    """What each version of a review adds to its category's figures while it is current; nothing if it is incomplete."""
+    rating, complete = parse_rating("star_rating"), ~any_null(reviews)
+    adds = F.lit(1), rating.isNotNull().cast("int"), F.coalesce(rating, F.lit(0))
+    return reviews.select("review_id", "received_at", "category",
+                          *(F.when(complete, v).otherwise(0).alias(c) for c, v in zip(FIGURES, adds)))
 
 
 def streaming_category_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-category counts and mean rating over current complete reviews, kept up to date per batch.
 
-    Each batch writes the change it makes to the figures (new versions in,
+    The state holds the figures of each review's current version, not its text.
+    Each batch writes the change it makes to the sums (new versions in,
     the versions they replace out) to a log partitioned by batch, before the
-    current-version table is updated; a replayed batch whose change is
+    state is updated; a replayed batch whose change is
     already logged only repeats the idempotent table update.
     """
     name, path = table_name(tables_dir, "stats_reviews"), workspace(spark, tables_dir, "tables", "stats_reviews")
     log = workspace(spark, tables_dir, "tables", "stats_changes")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
+        s, incoming = batch.sparkSession, _figures(batch)
         logged = read_or_none(s, log)
         if logged is None or logged.where(F.col("batch_id") == batch_id).limit(1).count() == 0:
-            incoming = latest_per_key(batch, REVIEW_KEY, "received_at")
-            ensure_version_table(s, name, path, batch.schema, REVIEW_KEY, default_buckets(s))
-            old = current_versions(s, name, path, REVIEW_KEY, "received_at").join(
-                incoming.select("review_id"), "review_id", "left_semi")
-            newer = incoming.join(old.select("review_id", F.col("received_at").alias("_old_at")), "review_id", "left")
-            winners = newer.where(F.col("_old_at").isNull() | (F.col("received_at") > F.col("_old_at"))).drop("_old_at")
-            replaced = old.join(winners.select("review_id"), "review_id", "left_semi")
-            change = _contribution(winners, 1).unionByName(_contribution(replaced, -1))
-            totals = change.groupBy("category").agg(*[F.sum(c).alias(c) for c in ("reviews", "rated", "rating_sum")])
+            ensure_version_table(s, name, path, incoming.schema, REVIEW_KEY, default_buckets(s))
+            old = current_versions(s, name, path, REVIEW_KEY, "received_at").select(
+                "review_id", F.struct("received_at", "category", *FIGURES).alias("old"))
+            winners = latest_per_key(incoming, REVIEW_KEY, "received_at").join(old, "review_id", "left").where(
+                F.col("old").isNull() | (F.col("received_at") > F.col("old.received_at")))
+            both = F.array(F.struct("category", *FIGURES),
+                           F.struct(F.col("old.category").alias("category"), *((-F.col(f"old.{c}")).alias(c) for c in FIGURES)))
+            totals = (winners.select(F.inline(both)).where(F.col("category").isNotNull())
+                      .groupBy("category").agg(*(F.sum(c).alias(c) for c in FIGURES)))
             (totals.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(log))
-        merge_latest(batch, name, path, REVIEW_KEY, "received_at")
+        merge_latest(incoming, name, path, REVIEW_KEY, "received_at")
 
     stream = _stream(spark, tables_dir, "reviews", "received_at", "category_stats")
     _run(stream.writeStream.foreachBatch(apply), spark, tables_dir, "category_stats",

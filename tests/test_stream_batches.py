@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from revlens.session import stored_paths, workspace
+from revlens.session import stored_paths, table_name, workspace
 from revlens.streaming import jobs
+from revlens.streaming.upsert import latest_generation
 
 TEXT = ("marketplace", "customer_id", "product_id", "product_parent", "product_title", "product_category", "helpful_votes",
         "total_votes", "vine", "verified_purchase", "review_headline", "review_body")
@@ -36,3 +37,13 @@ def test_votes_take_few_batches(spark, tmp_path):
     folder = tables(spark, str(tmp_path), 6)
     assert jobs.streaming_member_vote(spark, folder).count() == 400
     assert batches(spark, folder, "member_vote") == 4
+
+
+def test_category_figures_keep_no_text(spark, tmp_path):
+    folder = tables(spark, str(tmp_path), 6)
+    stats = jobs.streaming_category_rating_stats(spark, folder).first()
+    # Reviews 50 to 399 have their first version, 0 to 49 the one of 400 to 449: all ratings come equally often.
+    assert (stats.reviews, stats.rated, stats.avg_rating) == (400, 400, 3.0)
+    assert batches(spark, folder, "category_stats") == 4
+    state, _ = latest_generation(spark, table_name(folder, "stats_reviews"), workspace(spark, folder, "tables", "stats_reviews"))
+    assert "review_body" not in spark.table(state).columns
