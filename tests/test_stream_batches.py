@@ -47,3 +47,10 @@ def test_category_figures_keep_no_text(spark, tmp_path):
     assert batches(spark, folder, "category_stats") == 4
     state, _ = latest_generation(spark, table_name(folder, "stats_reviews"), workspace(spark, folder, "tables", "stats_reviews"))
     assert "review_body" not in spark.table(state).columns
+
+
+def test_ingest_takes_few_batches(spark, tmp_path):
+    folder = tables(spark, str(tmp_path), 6)
+    stored = jobs.streaming_review_ingest(spark, folder)
+    assert stored.count() == 400 and stored.where("file_id >= 400").count() == 50
+    assert batches(spark, folder, "review_ingest") == 4
