@@ -54,3 +54,10 @@ def test_ingest_takes_few_batches(spark, tmp_path):
     stored = jobs.streaming_review_ingest(spark, folder)
     assert stored.count() == 400 and stored.where("file_id >= 400").count() == 50
     assert batches(spark, folder, "review_ingest") == 4
+
+
+def test_daily_counts_do_not_depend_on_files(spark, tmp_path):
+    """A batch that held a part of a range would close days whose reviews are in the other parts."""
+    found = [{(r.review_day, r.reviews) for r in jobs.streaming_daily_review_counts(spark, tables(spark, f"{tmp_path}/{n}", n)).collect()}
+             for n in (1, 6)]
+    assert found[0] == found[1] and len(found[0]) > 300
