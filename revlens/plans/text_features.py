@@ -69,17 +69,21 @@ def tfidf_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _word_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (category, word) over training rows: df, per-class term totals, N, n_c and idf.
 
-    Two grouped aggregates (per review and word, then per word) with map-side
-    partial steps; the per-category row counts are a tiny broadcast side.
+    A word's occurrences and its presence are told apart within each review, so that one
+    grouped aggregate with a map-side partial step does for both: no task holds more than
+    the distinct words. The per-category row counts are a tiny broadcast side.
     """
     train = training_rows(spark, tables_dir).select(
-        "category", "review_id", "review_body",
+        "category", "review_body",
         negative_label("rating", F.col("negative_max")).alias("label"))
     words = features.words_of(train, _stops(spark, tables_dir))
-    per_review = (words.select("category", "review_id", "label", F.explode("words").alias("word"))
-                  .groupBy("category", "review_id", "label", "word").agg(F.count(F.lit(1)).alias("tf")))
-    per_word = per_review.groupBy("category", "word").agg(
-        F.count(F.lit(1)).alias("df"),
+
+    def cells(found: F.Column, tf: int, df: int) -> F.Column:
+        return F.transform(found, lambda w: F.struct(w.alias("word"), F.lit(tf).alias("tf"), F.lit(df).alias("df")))
+
+    both = F.concat(cells(F.col("words"), 1, 0), cells(F.array_distinct("words"), 0, 1))
+    per_word = words.select("category", "label", F.inline(both)).groupBy("category", "word").agg(
+        F.sum("df").alias("df"),
         F.sum(F.when(F.col("label") == 0.0, F.col("tf")).otherwise(0)).alias("tf0"),
         F.sum(F.when(F.col("label") == 1.0, F.col("tf")).otherwise(0)).alias("tf1"))
     docs = train.groupBy("category").agg(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from revlens.functions.split import is_training
 from revlens.operators import features, text_profile
 from revlens.plans import text_features as tf
+from revlens.plans.common_sql import REVIEW_COLUMNS
 from revlens.plans.inputs import category_rows
 from tests.compare import assert_same, duck
 
@@ -161,3 +162,18 @@ def test_tfidf_weights_computed_by_hand(spark, odd_dir):
     got = {(r.category, r.review_id, r.bucket): r.weight for r in tf.tfidf_vectors(spark, odd_dir).collect()}
     assert got and set(got) == {k for k, w in want.items() if w}
     assert all(math.isclose(w, want[k], abs_tol=1e-9) for k, w in got.items())
+
+
+def test_word_statistics_hold_no_row_per_review_and_word(spark, tmp_path):
+    """Grouping by review and word would take memory for every word of every review; the rows are made up."""
+    row = {c: "x" for c in REVIEW_COLUMNS} | {"star_rating": "5", "category": "Toys", "review_body": "the ball ball bounces"}
+    rows = spark.range(40).select(*(F.lit(v).alias(c) for c, v in row.items() if c != "review_id"), F.col("id").cast("string").alias("review_id"))
+    rows = rows.withColumn("received_at", F.timestamp_seconds(F.lit(0)))
+    rows.write.parquet(f"{tmp_path}/reviews.parquet")
+    spark.createDataFrame([("Toys", "train", 3)], "category string, role string, negative_max int").write.parquet(f"{tmp_path}/categories.parquet")
+    spark.createDataFrame([("the", "english")], "word string, list_name string").write.parquet(f"{tmp_path}/stop_words.parquet")
+    found = tf.idf_by_category(spark, str(tmp_path))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not any("review_id" in line for line in plan.splitlines() if "Aggregate(key" in line)
+    counts = {r.word: r.df for r in found.collect()}
+    assert set(counts) == {"ball", "bounces"} and counts["ball"] == counts["bounces"] <= 40
