@@ -173,7 +173,8 @@ def test_word_statistics_hold_no_row_per_review_and_word(spark, tmp_path):
     spark.createDataFrame([("Toys", "train", 3)], "category string, role string, negative_max int").write.parquet(f"{tmp_path}/categories.parquet")
     spark.createDataFrame([("the", "english")], "word string, list_name string").write.parquet(f"{tmp_path}/stop_words.parquet")
     found = tf.idf_by_category(spark, str(tmp_path))
-    plan = found._jdf.queryExecution().executedPlan().toString()
-    assert not any("review_id" in line for line in plan.splitlines() if "Aggregate(key" in line)
+    for report in (found, tf.naive_bayes_term_weights(spark, str(tmp_path))):
+        plan = report._jdf.queryExecution().executedPlan().toString()
+        assert not any("review_id" in line for line in plan.splitlines() if "Aggregate(key" in line)
     counts = {r.word: r.df for r in found.collect()}
     assert set(counts) == {"ball", "bounces"} and counts["ball"] == counts["bounces"] <= 40
