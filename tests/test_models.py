@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IDF, CountVectorizerModel
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from revlens.functions.scores import class_probability
@@ -217,3 +218,17 @@ def test_topic_ratings(spark, mid_dir):
     inferred = tm.digital_music_topic_inference(spark, mid_dir).where("topic IS NOT NULL").count()
     assert inferred in got.groupby("category").reviews.sum().tolist()
     assert got[got.rated == 0].avg_rating.isna().all() and got.negative_share.dropna().between(0, 1).all()
+
+
+def test_topics_are_inferred_once_a_review(spark):
+    """The mixture may take long to infer, so no column names it twice."""
+    mixtures = spark.createDataFrame([(Vectors.dense(0.2, 0.4, 0.4),), (Vectors.dense(0.0, 0.0, 0.0),)], ["mixture"])
+    topic, share = topics.dominant_topic("mixture")
+    assert [tuple(r) for r in mixtures.select(topic, share).collect()] == [(1, 0.4), (None, None)]
+    assert mixtures.select(topic.alias("topic"))._jdf.queryExecution().optimizedPlan().toString().count("UDF(") == 1
+
+
+def test_topic_ratings_join_figures_not_reviews(spark, small_dir):
+    """A condition of the join with the topics' terms can't move down to the reviews, where it would infer topics anew."""
+    plan = tm.music_topic_ratings(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan and "review_body" not in plan and "UDF(" not in plan
