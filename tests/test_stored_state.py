@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revlens.functions.text import cloud_words
+from revlens.operators.current import latest_of_mostly_single
 from revlens.operators.features import tokenizer
 from revlens.operators.text_profile import collocations
 from revlens.plans.review_stats import vine_rating_by_category
@@ -100,3 +101,12 @@ def test_category_with_one_distinct_word_has_no_collocation_error(spark):
     rows = spark.createDataFrame([("c", "same same same")], "category string, review_body string")
     tokens = tokenizer("review_body", "tokens").transform(rows)
     assert collocations(tokens, "tokens", [], "category").collect() == []
+
+
+@pytest.mark.parametrize("most", [0, 100])
+def test_rows_that_came_once_are_not_ranked(spark, most):
+    rows = spark.range(50).select((F.col("id") % 45).alias("key"), F.col("id").alias("at"), F.lit("text").alias("body"))
+    found = latest_of_mostly_single(rows, ["key"], "at", most)
+    assert {(r.key, r.at) for r in found.collect()} == {(k, k + 45 if k < 5 else k) for k in range(45)}
+    ranked = found._jdf.queryExecution().optimizedPlan().toString().split("Window [")[1]
+    assert ("LeftSemi" in ranked) == (most > 0)
