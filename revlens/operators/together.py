@@ -44,23 +44,30 @@ def products_together(bought: DataFrame, k: int = 10, least: int = 2, active: in
     marks = by_busy.groupBy("product_id").agg(F.count("*").alias("busy"), F.sum(digest.cast("decimal(38,0)")).alias("sum"),
                                               F.bit_xor(digest).alias("xor"))
     kind = F.when(F.col("busy").isNotNull(), F.concat_ws("_", "n", "busy", F.col("sum").cast("string"), "xor"))
+    # Numbers stand for products in the pairs. They are odd for products with a kind.
+    number = F.monotonically_increasing_id() * 2 + F.col("kind").isNotNull().cast("long")
     products = (bought.groupBy("product_id").agg(F.count("*").alias("n")).join(marks, "product_id", "left")
-                .select("product_id", "n", kind.alias("kind")).checkpoint())
+                .select("product_id", "n", kind.alias("kind")).withColumn("number", number).checkpoint())
     held = by_busy.join(products, "product_id").select("customer_id", "kind", "n").distinct()
     other_held = held.select("customer_id", F.col("kind").alias("other_kind"), F.col("n").alias("other_n"))
     kinds = (held.join(other_held, "customer_id").groupBy("kind", "n", "other_kind", "other_n")
              .agg(F.count("*").alias("busy_shared")).checkpoint())
 
-    # Pairs with an ordinary customer in common: exact figures.
-    baskets = (bought.join(busy, "customer_id", "left_anti").groupBy("customer_id")
-               .agg(F.collect_list("product_id").alias("basket")).where(F.size("basket") > 1))
-    pairs = (baskets.select("basket", F.explode("basket").alias("product_id"))
-             .select("product_id", F.explode("basket").alias("other_product_id")).where("product_id <> other_product_id")
-             .groupBy("product_id", "other_product_id").agg(F.count("*").alias("shared")))
-    others = products.select(F.col("product_id").alias("other_product_id"), F.col("n").alias("other_n"), F.col("kind").alias("other_kind"))
-    exact = (pairs.join(products, "product_id").join(others, "other_product_id")
-             .join(kinds.select("kind", "other_kind", "busy_shared"), ["kind", "other_kind"], "left")
-             .withColumn("shared", F.col("shared") + F.coalesce("busy_shared", F.lit(0))))
+    # Pairs with an ordinary customer in common: exact figures. Each pair is counted once, for both of its products,
+    # and most end here: with too few such customers, only very active ones that both products have can add to them.
+    baskets = (bought.join(busy, "customer_id", "left_anti").join(products.select("product_id", "number"), "product_id")
+               .groupBy("customer_id").agg(F.collect_list("number").alias("basket")).where(F.size("basket") > 1))
+    pairs = (baskets.select("basket", F.explode("basket").alias("number"))
+             .select("number", F.explode("basket").alias("other_number")).where("number < other_number")
+             .groupBy("number", "other_number").agg(F.count("*").alias("shared"))
+             .where((F.col("shared") >= least) | ((F.col("number") % 2 == 1) & (F.col("other_number") % 2 == 1))))
+    others = products.select(*(F.col(c).alias(f"other_{c}") for c in products.columns))
+    counted = (pairs.join(products, "number").join(others, "other_number")
+               .join(kinds.select("kind", "other_kind", "busy_shared"), ["kind", "other_kind"], "left")
+               .withColumn("shared", F.col("shared") + F.coalesce("busy_shared", F.lit(0))).where(F.col("shared") >= least))
+    sides = ("product_id", "other_product_id", "n", "other_n"), ("other_product_id", "product_id", "other_n", "n")
+    exact = counted.select(F.inline(F.array(*(
+        F.struct(*(F.col(c).alias(name) for c, name in zip(side, sides[0])), "shared") for side in sides))))
 
     # Pairs through very active customers alone. One of them that also has an ordinary customer in common
     # is rated too low here, never too high, so the best of these and of the exact ones hold the best of all.

@@ -36,3 +36,11 @@ def test_very_active_customers_count_in_full(spark, active):
         want |= {(p, k, q, -n) for k, (_, n, q) in enumerate(found[:10], 1)}
     rows = spark.createDataFrame([*bought, *list(bought)[:9], ("c1", None), (None, "p01")], "customer_id string, product_id string")
     assert {tuple(r)[:4] for r in products_together(rows, active=active).collect()} == want and want
+
+
+def test_pairs_are_counted_by_number(spark):
+    """Each pair of products is shuffled once, as two numbers, and not as two texts in either order."""
+    rows = spark.createDataFrame([(f"c{c}", f"p{p}") for c in range(3) for p in range(3)], "customer_id string, product_id string")
+    found = products_together(rows)
+    assert found.count() == 6
+    assert "(number#" in found._jdf.queryExecution().optimizedPlan().toString().split("Aggregate [number#")[1]
