@@ -31,8 +31,9 @@ from revlens.streaming.upsert import (
 REVIEW_KEY = ["review_id"]
 
 
-def _stream(spark: SparkSession, tables_dir: str, table: str, order: str, name: str) -> DataFrame:
-    src = load(spark, tables_dir, table)
+def _stream(spark: SparkSession, tables_dir: str, table: str, order: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """The rows of a table as a stream by ``order``, with ``columns`` (default: all)."""
+    src = load(spark, tables_dir, table).select(*(columns or ["*"]))
     folder = replay_files(src, order, workspace(spark, tables_dir, "streams", name, "input"))
     # A batch for each range: the number of batches, each of which reads the stored state, doesn't grow with the files.
     return spark.readStream.schema(src.schema).option("maxFilesPerTrigger", files_per_range(spark, folder)).parquet(folder)
@@ -178,7 +179,7 @@ def daily_counts(reviews: DataFrame, lateness: str = "30 days") -> DataFrame:
 def streaming_daily_review_counts(spark: SparkSession, tables_dir: str, lateness: str = "30 days") -> DataFrame:
     """Reviews per category and review day as rows stream in by arrival, days closed after ``lateness``."""
     out = workspace(spark, tables_dir, "tables", "daily_review_counts")
-    stream = _stream(spark, tables_dir, "reviews", "received_at", "daily_counts")
+    stream = _stream(spark, tables_dir, "reviews", "received_at", "daily_counts", ["review_id", "review_date", "category", "received_at"])
     writer = daily_counts(stream, lateness).writeStream.outputMode("append").format("parquet").option("path", out)
     _run(writer, spark, tables_dir, "daily_counts", _state_partitions(spark, tables_dir, "reviews"))
     return spark.read.parquet(out)

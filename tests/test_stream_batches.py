@@ -61,3 +61,10 @@ def test_daily_counts_do_not_depend_on_files(spark, tmp_path):
     found = [{(r.review_day, r.reviews) for r in jobs.streaming_daily_review_counts(spark, tables(spark, f"{tmp_path}/{n}", n)).collect()}
              for n in (1, 6)]
     assert found[0] == found[1] and len(found[0]) > 300
+
+
+def test_daily_counts_replay_no_text(spark, tmp_path):
+    folder = tables(spark, str(tmp_path), 2)
+    assert jobs.streaming_daily_review_counts(spark, folder).count() > 300
+    replayed = spark.read.parquet(workspace(spark, folder, "streams", "daily_counts", "input"))
+    assert sorted(replayed.columns) == ["category", "received_at", "review_date", "review_id"] and replayed.count() == 450
