@@ -17,7 +17,7 @@ from revlens.operators.current import latest_per_key
 from revlens.operators.quality import any_null
 from revlens.session import table_name, workspace
 from revlens.sources.tables import load
-from revlens.streaming.replay import files_per_range, replay_files
+from revlens.streaming.replay import files_per_range, replay_files, replay_ranges
 from revlens.streaming.upsert import (
     append_versions,
     compact,
@@ -69,17 +69,18 @@ def streaming_review_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     Merge-on-read: each batch is appended to a table bucketed on review_id,
     so a batch costs only its own rows; current versions are read with a
     shuffle-free bucketed dedupe, and the table is compacted to one row per
-    review when the available input is done.
+    review when the available input is done. Each range of arrival is ingested
+    when it has been written, as a batch of however many files it has.
     """
     name = table_name(tables_dir, "review_versions")
     path = workspace(spark, tables_dir, "tables", "review_versions")
     buckets = _state_partitions(spark, tables_dir, "reviews")
-    stream = _stream(spark, tables_dir, "reviews", "received_at", "review_ingest")
-    writer = stream.writeStream.foreachBatch(
-        lambda b, _: append_versions(b, name, path, REVIEW_KEY, buckets))
-    _run(writer, spark, tables_dir, "review_ingest", buckets)
-    schema = load(spark, tables_dir, "reviews").schema
-    return compact(spark, name, path, REVIEW_KEY, "received_at", buckets, schema).select(*schema.names)
+    reviews, folder = load(spark, tables_dir, "reviews"), workspace(spark, tables_dir, "streams", "review_ingest", "input")
+    for _ in replay_ranges(reviews, "received_at", folder):
+        writer = spark.readStream.schema(reviews.schema).parquet(folder).writeStream.foreachBatch(
+            lambda b, _: append_versions(b, name, path, REVIEW_KEY, buckets))
+        _run(writer, spark, tables_dir, "review_ingest", buckets)
+    return compact(spark, name, path, REVIEW_KEY, "received_at", buckets, reviews.schema).select(*reviews.columns)
 
 
 FIGURES = ("reviews", "rated", "rating_sum")

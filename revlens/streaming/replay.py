@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +26,22 @@ def files_per_range(spark: SparkSession, folder: str) -> int:
 def replay_files(df: DataFrame, order: str, folder: str, slices: int = 4) -> str:
     """Writes ``df`` into ``folder`` as ``slices`` consecutive ranges of ``order``, oldest first.
 
+    All ranges of a call have equally many files, however the input was split, so that
+    a stream can take them one at a time.
+    """
+    for _ in replay_ranges(df, order, folder, slices, even=True):
+        pass
+    return folder
+
+
+def replay_ranges(df: DataFrame, order: str, folder: str, slices: int = 4, even: bool = False) -> Iterator[None]:
+    """Writes ``df`` into ``folder`` range by range of ``order``, and stops after each for whoever reads it.
+
     Each range is its own write, so file times follow the order and a file stream source
-    reads the ranges in sequence. All ranges of a call have equally many files, however the
-    input was split. A later call adds what the folder lacks, late rows too:
+    reads the ranges in sequence. A later call adds what the folder lacks, late rows too:
     it counts the rows of each ``order`` value on both sides, which reads that column
-    alone, and compares whole rows only where the numbers differ.
+    alone, and compares whole rows only where the numbers differ. If nothing lacks, it stops once,
+    for files that a stopped reader left. Rows are shuffled only for ``even`` numbers of files.
     """
     spark = df.sparkSession
     if stored_paths(spark, f"{folder}/*.parquet"):
@@ -38,7 +50,8 @@ def replay_files(df: DataFrame, order: str, folder: str, slices: int = 4) -> str
         counts = [rows.groupBy(order).count() for rows in (df, held)]
         changed = counts[0].exceptAll(counts[1]).select(order).checkpoint()
         if changed.isEmpty():
-            return folder
+            yield
+            return
         here, there = (rows.join(changed, order, "left_semi").select(df.columns) for rows in (df, held))
         df = here.exceptAll(there).checkpoint()
     key = F.col(order).cast("double")
@@ -52,5 +65,5 @@ def replay_files(df: DataFrame, order: str, folder: str, slices: int = 4) -> str
             part = part.where(key >= F.lit(edges[i]))
         if edges[i + 1] is not None:
             part = part.where(key < F.lit(edges[i + 1]))
-        part.repartition(files).write.mode("append").parquet(folder)
-    return folder
+        (part.repartition(files) if even else part).write.mode("append").parquet(folder)
+        yield

@@ -116,13 +116,16 @@ def compact(spark: SparkSession, name: str, path: str, keys: list[str], order: s
     They are written to a new folder, and the table moves there only when that
     write has committed; a stop before leaves the table as it was. Replaced
     versions may stay while they are at most ``spare`` times the current ones,
-    so that a small batch doesn't rewrite a large table.
+    so that a small batch doesn't rewrite a large table. A table without any is
+    returned as it is, with no rows sorted to look for them again.
     """
     n = ensure_version_table(spark, name, path, schema, keys, buckets)
     latest = current_versions(spark, name, path, keys, order)
     table, folder = latest_generation(spark, name, path)
-    if latest.count() * (1 + spare) < spark.table(table).count():
+    current, held = latest.count(), spark.table(table).count()
+    if current * (1 + spare) < held:
         new = next_generation(folder)
         (latest.repartition(n, *keys).write.format("parquet").option("path", f"{path}/{new}")
          .bucketBy(n, *keys).saveAsTable(f"{name}_{new}"))
-    return current_versions(spark, name, path, keys, order)
+        return spark.table(f"{name}_{new}")
+    return latest if current < held else spark.table(table)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from revlens.session import stored_paths, table_name, workspace
 from revlens.streaming import jobs
+from revlens.streaming.replay import replay_ranges
 from revlens.streaming.upsert import latest_generation
 
 TEXT = ("marketplace", "customer_id", "product_id", "product_parent", "product_title", "product_category", "helpful_votes",
@@ -56,6 +57,25 @@ def test_ingest_takes_few_batches(spark, tmp_path):
     assert batches(spark, folder, "review_ingest") == 4
 
 
+def test_ingest_shuffles_no_range_and_sorts_no_compacted_row(spark, tmp_path):
+    """Ranges keep the files that their input's splits give; the compacted table is returned without a search for versions."""
+    folder = tables(spark, str(tmp_path), 6)
+    stored = jobs.streaming_review_ingest(spark, folder)
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "Sort" not in plan
+    replayed = stored_paths(spark, workspace(spark, folder, "streams", "review_ingest", "input", "*.parquet"))
+    assert len(replayed) > 4
+    assert jobs.streaming_review_ingest(spark, folder).count() == stored.count() == 400
+
+
+def test_stopped_ingest_takes_what_was_written(spark, tmp_path):
+    folder = tables(spark, str(tmp_path), 2)
+    reviews = spark.read.parquet(f"{folder}/reviews.parquet")
+    stops = replay_ranges(reviews, "received_at", workspace(spark, folder, "streams", "review_ingest", "input"))
+    assert len(list(stops)) == 4  # all ranges are written, and none was read
+    assert jobs.streaming_review_ingest(spark, folder).count() == 400
+
+
 def test_daily_counts_do_not_depend_on_files(spark, tmp_path):
     """A batch that held a part of a range would close days whose reviews are in the other parts."""
     found = [{(r.review_day, r.reviews) for r in jobs.streaming_daily_review_counts(spark, tables(spark, f"{tmp_path}/{n}", n)).collect()}
