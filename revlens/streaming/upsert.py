@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.operators.current import latest_per_key
@@ -117,12 +117,13 @@ def compact(spark: SparkSession, name: str, path: str, keys: list[str], order: s
     write has committed; a stop before leaves the table as it was. Replaced
     versions may stay while they are at most ``spare`` times the current ones,
     so that a small batch doesn't rewrite a large table. A table without any is
-    returned as it is, with no rows sorted to look for them again.
+    returned as it is. One pass over the keys counts both.
     """
     n = ensure_version_table(spark, name, path, schema, keys, buckets)
     latest = current_versions(spark, name, path, keys, order)
     table, folder = latest_generation(spark, name, path)
-    current, held = latest.count(), spark.table(table).count()
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
+    current, held = spark.table(table).select(place.alias("place")).agg(F.count_if(F.col("place") == 1), F.count("*")).first()
     if current * (1 + spare) < held:
         new = next_generation(folder)
         (latest.repartition(n, *keys).write.format("parquet").option("path", f"{path}/{new}")

@@ -66,6 +66,21 @@ def test_merge_adds_only_newer_rows(spark, versions, tmp_path):
     assert latest_generation(spark, *table[:2])[1].endswith("g0000")
 
 
+def test_compaction_counts_all_and_current_rows_in_one_pass(spark, versions, tmp_path, monkeypatch):
+    """With and without replaced versions, and for an empty table."""
+    def counted(df):
+        raise AssertionError("the table was read for one count alone")
+
+    for i, (rows, expected) in enumerate(((versions, 40), (versions.where("received_at < 40"), 40), (versions.limit(0), 0))):
+        table = (f"compacted_{i}", f"{tmp_path}/{i}", ["review_id"])
+        append_versions(rows, *table, 4)
+        with monkeypatch.context() as patched:
+            patched.setattr(type(rows), "count", counted)
+            found = compact(spark, *table, "received_at", 4, versions.schema)
+        assert found.count() == found.select("review_id").distinct().count() == expected
+        assert latest_generation(spark, *table[:2])[1].endswith("g0000") == (i > 0)
+
+
 def test_earlier_copies_stay_and_unfinished_ones_are_not_read(spark, tmp_path):
     path = str(tmp_path / "numbers")
     assert newest_copy(spark, path) is None
