@@ -22,8 +22,6 @@ from revlens.streaming.upsert import (
     append_versions,
     compact,
     current_versions,
-    default_buckets,
-    ensure_version_table,
     merge_latest,
     read_or_none,
 )
@@ -107,21 +105,17 @@ def streaming_category_rating_stats(spark: SparkSession, tables_dir: str) -> Dat
     log = workspace(spark, tables_dir, "tables", "stats_changes")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        s, incoming = batch.sparkSession, _figures(batch)
-        logged = read_or_none(s, log)
-        if logged is None or logged.where(F.col("batch_id") == batch_id).limit(1).count() == 0:
-            ensure_version_table(s, name, path, incoming.schema, REVIEW_KEY, default_buckets(s))
-            old = current_versions(s, name, path, REVIEW_KEY, "received_at").select(
-                "review_id", F.struct("received_at", "category", *FIGURES).alias("old"))
-            winners = latest_per_key(incoming, REVIEW_KEY, "received_at").join(old, "review_id", "left").where(
-                F.col("old").isNull() | (F.col("received_at") > F.col("old.received_at")))
+        def log_change(newer: DataFrame) -> None:
             both = F.array(F.struct("category", *FIGURES),
                            F.struct(F.col("old.category").alias("category"), *((-F.col(f"old.{c}")).alias(c) for c in FIGURES)))
-            totals = (winners.select(F.inline(both)).where(F.col("category").isNotNull())
+            totals = (newer.select(F.inline(both)).where(F.col("category").isNotNull())
                       .groupBy("category").agg(*(F.sum(c).alias(c) for c in FIGURES)))
             (totals.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(log))
-        merge_latest(incoming, name, path, REVIEW_KEY, "received_at")
+
+        logged = read_or_none(batch.sparkSession, log)
+        is_new = logged is None or logged.where(F.col("batch_id") == batch_id).limit(1).count() == 0
+        merge_latest(_figures(batch), name, path, REVIEW_KEY, "received_at", before=log_change if is_new else None)
 
     stream = _stream(spark, tables_dir, "reviews", "received_at", "category_stats")
     _run(stream.writeStream.foreachBatch(apply), spark, tables_dir, "category_stats",

@@ -10,7 +10,9 @@ Compaction writes the current versions to a folder of their own.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,18 +32,30 @@ def default_buckets(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def merge_latest(batch: DataFrame, name: str, path: str, keys: list[str], order: str, buckets: int | None = None) -> None:
+def merge_latest(batch: DataFrame, name: str, path: str, keys: list[str], order: str, buckets: int | None = None,
+                 before: Callable[[DataFrame], None] | None = None) -> None:
     """Adds the rows of ``batch`` that are newer than the stored version of their key.
 
     Of the stored rows only the key and ``order`` are read. ``buckets``, else the
     session's shuffle partitions, counts when the table is first written.
+    ``before`` gets the newer rows before they are added, each with the whole version that
+    it replaces as ``old``. They are kept on disk meanwhile, so batch and table are read once for both.
     """
     spark = batch.sparkSession
     buckets = ensure_version_table(spark, name, path, batch.schema, keys, buckets or default_buckets(spark))
-    held = spark.table(latest_generation(spark, name, path)[0]).groupBy(*keys).agg(F.max(order).alias("_held"))
+    if before is None:
+        held = spark.table(latest_generation(spark, name, path)[0]).groupBy(*keys).agg(F.max(order).alias("_held"))
+        newer = (latest_per_key(batch, keys, order).join(held, keys, "left")
+                 .where(F.col("_held").isNull() | (F.col(order) > F.col("_held"))).select(*batch.columns))
+        append_versions(newer, name, path, keys, buckets)
+        return
+    stored = current_versions(spark, name, path, keys, order)
+    held = stored.select(*keys, F.col(order).alias("_held"), F.struct(*stored.columns).alias("old"))
     newer = (latest_per_key(batch, keys, order).join(held, keys, "left")
-             .where(F.col("_held").isNull() | (F.col(order) > F.col("_held"))).select(*batch.columns))
-    append_versions(newer, name, path, keys, buckets)
+             .where(F.col("_held").isNull() | (F.col(order) > F.col("_held"))).persist(StorageLevel.DISK_ONLY))
+    before(newer.drop("_held"))
+    append_versions(newer.select(*batch.columns), name, path, keys, buckets)
+    newer.unpersist()
 
 
 def stored_buckets(spark: SparkSession, path: str) -> int | None:

@@ -66,6 +66,24 @@ def test_merge_adds_only_newer_rows(spark, versions, tmp_path):
     assert latest_generation(spark, *table[:2])[1].endswith("g0000")
 
 
+def test_replaced_versions_are_told_before_the_newer_are_stored(spark, versions, tmp_path):
+    """The batch is read once, also when the replaced versions are asked for."""
+    table = ("told_versions", f"{tmp_path}/told", ["review_id"], "received_at")
+    merge_latest(versions, *table, buckets=4)
+    reads, told = spark.sparkContext.accumulator(0), []
+
+    def read(row):
+        reads.add(1)
+        return row
+
+    sent = [("R1", 500), ("R1", 400), ("R2", 1), ("new", 7)]
+    batch = spark.createDataFrame(spark.sparkContext.parallelize(sent, 1).map(read), versions.schema)
+    merge_latest(batch, *table, before=lambda newer: told.extend(
+        (r.review_id, r.received_at, r.old and r.old.received_at) for r in newer.collect()))
+    assert sorted(told) == [("R1", 500, 81), ("new", 7, None)] and reads.value == len(sent)
+    assert spark.table(latest_generation(spark, *table[:2])[0]).count() == 42
+
+
 def test_compaction_counts_all_and_current_rows_in_one_pass(spark, versions, tmp_path, monkeypatch):
     """With and without replaced versions, and for an empty table."""
     def counted(df):
